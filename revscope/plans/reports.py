@@ -17,7 +17,7 @@ from revscope.sources.report_files import read_csv, write_wide_csv
 # Categories of the wide distinct-editor report, in column order.
 WIDE_CATEGORIES = ("Biographies_of_the_living", "Geopolitics", "Stub_articles", "Disputed_boundaries")
 
-_PAIRS_CTE = REVISIONS_CTE + """
+REPORT_CTES = REVISIONS_CTE + """
 , pairs AS (
     SELECT DISTINCT editor, category
     FROM (SELECT editor, unnest(categories) AS category FROM revisions)
@@ -38,36 +38,36 @@ _PAIRS_CTE = REVISIONS_CTE + """
 )
 """
 
-EDITOR_CATEGORY_PAIRS_SQL = _PAIRS_CTE + "SELECT editor, category FROM pairs"
-CATEGORIES_PER_EDITOR_SQL = _PAIRS_CTE + "SELECT editor, n_categories FROM per_editor"
-EDITORS_PER_CATEGORY_SQL = _PAIRS_CTE + "SELECT category, n_editors FROM per_category"
-TOP_CATEGORIES_SQL = _PAIRS_CTE + """
+EDITOR_CATEGORY_PAIRS_SQL = REPORT_CTES + "SELECT editor, category FROM pairs"
+CATEGORIES_PER_EDITOR_SQL = REPORT_CTES + "SELECT editor, n_categories FROM per_editor"
+EDITORS_PER_CATEGORY_SQL = REPORT_CTES + "SELECT category, n_editors FROM per_category"
+TOP_CATEGORIES_SQL = REPORT_CTES + """
 SELECT category, n_editors FROM per_category ORDER BY n_editors DESC, category LIMIT 20
 """
-EDITOR_BREADTH_SHARE_SQL = _PAIRS_CTE + """
+EDITOR_BREADTH_SHARE_SQL = REPORT_CTES + """
 SELECT CAST(count(*) FILTER (WHERE n_categories <= 3) AS DOUBLE) / nullif(count(*), 0) AS narrow_share,
        1 - CAST(count(*) FILTER (WHERE n_categories <= 3) AS DOUBLE) / nullif(count(*), 0) AS broad_share
 FROM per_editor
 """
-EDITOR_CATEGORY_LISTS_SQL = _PAIRS_CTE + """
+EDITOR_CATEGORY_LISTS_SQL = REPORT_CTES + """
 SELECT editor, array_to_string(list_sort(list(category)), ' ') AS categories FROM pairs GROUP BY editor
 """
-EDITS_PER_ARTICLE_SQL = _PAIRS_CTE + "SELECT title, n_edits FROM per_title"
-TOP_ARTICLES_SQL = _PAIRS_CTE + "SELECT title, n_edits FROM top_titles"
-ARTICLE_CATEGORIES_SQL = _PAIRS_CTE + """
+EDITS_PER_ARTICLE_SQL = REPORT_CTES + "SELECT title, n_edits FROM per_title"
+TOP_ARTICLES_SQL = REPORT_CTES + "SELECT title, n_edits FROM top_titles"
+ARTICLE_CATEGORIES_SQL = REPORT_CTES + """
 SELECT title,
        coalesce(list_sort(list(DISTINCT category) FILTER (WHERE category IS NOT NULL)), []) AS categories
 FROM (SELECT title, unnest(CASE WHEN len(categories) = 0 THEN [NULL] ELSE categories END) AS category
       FROM revisions)
 GROUP BY title
 """
-TOP_ARTICLE_CATEGORIES_SQL = _PAIRS_CTE + """
+TOP_ARTICLE_CATEGORIES_SQL = REPORT_CTES + """
 SELECT category, count(*) AS n_articles
 FROM (SELECT DISTINCT r.title, unnest(r.categories) AS category
       FROM revisions r SEMI JOIN top_titles t ON r.title = t.title)
 GROUP BY category
 """
-TOP_ARTICLE_CATEGORIES_LEGACY_SQL = _PAIRS_CTE + """
+TOP_ARTICLE_CATEGORIES_LEGACY_SQL = REPORT_CTES + """
 , lists AS (
     SELECT t.title, unnest(r.categories) AS category
     FROM top_titles t JOIN revisions r ON r.title = t.title WHERE t.n_edits = 1
@@ -79,14 +79,14 @@ TOP_ARTICLE_CATEGORIES_LEGACY_SQL = _PAIRS_CTE + """
 )
 SELECT category, count(*) AS n_articles FROM lists GROUP BY category
 """
-EDITS_PER_EDITOR_SQL = _PAIRS_CTE + "SELECT editor, n_edits FROM per_registered"
-TOP_EDITORS_SQL = _PAIRS_CTE + "SELECT editor, n_edits FROM top_registered"
-MEAN_EDITS_PER_EDITOR_SQL = _PAIRS_CTE + """
+EDITS_PER_EDITOR_SQL = REPORT_CTES + "SELECT editor, n_edits FROM per_registered"
+TOP_EDITORS_SQL = REPORT_CTES + "SELECT editor, n_edits FROM top_registered"
+MEAN_EDITS_PER_EDITOR_SQL = REPORT_CTES + """
 SELECT count(*) AS n_editors, CAST(coalesce(sum(n_edits), 0) AS BIGINT) AS n_edits,
        CAST(sum(n_edits) AS DOUBLE) / nullif(count(*), 0) AS mean_edits
 FROM per_registered
 """
-_BANDS_SQL = """
+BAND_COUNTS_FRAGMENT = """
        count(*) FILTER (WHERE n_edits BETWEEN 1 AND 5) AS edits_1_5,
        count(*) FILTER (WHERE n_edits BETWEEN 6 AND 10) AS edits_6_10,
        count(*) FILTER (WHERE n_edits BETWEEN 11 AND 15) AS edits_11_15,
@@ -95,35 +95,35 @@ _BANDS_SQL = """
        count(*) FILTER (WHERE n_edits BETWEEN 26 AND 30) AS edits_26_30,
        count(*) FILTER (WHERE n_edits > 30) AS edits_31_plus,
        CAST(sum(n_edits) AS DOUBLE) / nullif(count(*), 0) AS mean_edits"""
-EDITOR_ACTIVITY_SUMMARY_SQL = _PAIRS_CTE + f"""
-SELECT CAST(2015 AS INTEGER) AS year, {_BANDS_SQL}
+EDITOR_ACTIVITY_SUMMARY_SQL = REPORT_CTES + f"""
+SELECT CAST(2015 AS INTEGER) AS year, {BAND_COUNTS_FRAGMENT}
 FROM per_registered
 """
-EDITOR_ACTIVITY_BUCKETS_SQL = _PAIRS_CTE + """
+EDITOR_ACTIVITY_BUCKETS_SQL = REPORT_CTES + """
 SELECT editor, n_edits,
        CASE WHEN n_edits <= 5 THEN '1-5' WHEN n_edits <= 10 THEN '6-10' WHEN n_edits <= 15 THEN '11-15'
             WHEN n_edits <= 20 THEN '16-20' WHEN n_edits <= 25 THEN '21-25' WHEN n_edits <= 30 THEN '26-30'
             ELSE '31+' END AS bucket
 FROM per_registered
 """
-ANONYMOUS_SHARE_SQL = _PAIRS_CTE + """
+ANONYMOUS_SHARE_SQL = REPORT_CTES + """
 SELECT CAST(2015 AS INTEGER) AS year,
        CAST(count(*) FILTER (WHERE is_anonymous) AS DOUBLE) / nullif(count(*), 0) AS anonymous_share,
        1 - CAST(count(*) FILTER (WHERE is_anonymous) AS DOUBLE) / nullif(count(*), 0) AS registered_share
 FROM revisions
 """
-DAILY_EDITS_SQL = _PAIRS_CTE + "SELECT edit_date, count(*) AS n_edits FROM registered GROUP BY edit_date"
-TOPIC_DAILY_EDITS_SQL = _PAIRS_CTE + """
+DAILY_EDITS_SQL = REPORT_CTES + "SELECT edit_date, count(*) AS n_edits FROM registered GROUP BY edit_date"
+TOPIC_DAILY_EDITS_SQL = REPORT_CTES + """
 SELECT edit_date, count(*) AS n_edits FROM revisions
 WHERE len(list_filter(categories, lambda c: contains(c, 'politic'))) > 0
 GROUP BY edit_date
 """
-TOP_EDITOR_DAILY_EDITS_SQL = _PAIRS_CTE + """
+TOP_EDITOR_DAILY_EDITS_SQL = REPORT_CTES + """
 SELECT edit_date, editor, count(*) AS n_edits
 FROM registered SEMI JOIN top_registered USING (editor)
 GROUP BY edit_date, editor
 """
-COUNTS_WIDE_SQL = _PAIRS_CTE + """
+COUNTS_WIDE_SQL = REPORT_CTES + """
 SELECT CAST(2015 AS INTEGER) AS year,
        coalesce(max(n_editors) FILTER (WHERE category = 'Biographies_of_the_living'), 0) AS Biographies_of_the_living,
        coalesce(max(n_editors) FILTER (WHERE category = 'Geopolitics'), 0) AS Geopolitics,
