@@ -36,9 +36,14 @@ def tuple_text(*cols: Column) -> Column:
     return F.concat(F.lit("("), F.concat_ws(",", *[_text(c) for c in cols]), F.lit(")"))
 
 
-def nested_tuple_text(left: Sequence[Column], right: Sequence[Column]) -> Column:
-    """``((a,b),(c,d))``: the layout of paired validation rows."""
-    return F.concat(F.lit("("), tuple_text(*left), F.lit(","), tuple_text(*right), F.lit(")"))
+def tuple_of(*parts: Column) -> Column:
+    """``(p1,p2,...)`` around parts that are already text, such as inner tuples."""
+    return F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")"))
+
+
+def nested_tuple_text(*groups: Sequence[Column]) -> Column:
+    """``((a,b),(c,d))``: one inner tuple per group of columns."""
+    return tuple_of(*[tuple_text(*g) for g in groups])
 
 
 def write_tuple_text(df: DataFrame, path: str, line: Column | None = None, partitions: int | None = None) -> None:
