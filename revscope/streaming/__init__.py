@@ -1,0 +1,37 @@
+"""Streaming versions of the reports, fed by dump files landing in a folder."""
+
+from revscope.streaming.reports import (
+    read_daily,
+    read_editors_per_category,
+    read_ingested,
+    read_share,
+    read_top_editors,
+    read_weekly_edits,
+    start_anonymous_share,
+    start_daily_edits,
+    start_dedup_revisions,
+    start_editors_per_category,
+    start_revision_ingest,
+    start_top_editors,
+    start_topic_daily_edits,
+    start_weekly_edits,
+)
+from revscope.streaming.sources import landing_stream
+
+__all__ = [
+    "landing_stream",
+    "read_daily",
+    "read_editors_per_category",
+    "read_ingested",
+    "read_share",
+    "read_top_editors",
+    "read_weekly_edits",
+    "start_anonymous_share",
+    "start_daily_edits",
+    "start_dedup_revisions",
+    "start_editors_per_category",
+    "start_revision_ingest",
+    "start_top_editors",
+    "start_topic_daily_edits",
+    "start_weekly_edits",
+]
