@@ -4,6 +4,7 @@ from revscope.functions.columns import (
     activity_band,
     band_labels,
     carries_needle,
+    first_lines,
     header_tokens,
     is_anonymous,
     normalized_record,
@@ -12,12 +13,14 @@ from revscope.functions.columns import (
     record_lines,
     tag_tokens,
     well_formed,
+    without_leading_newlines,
 )
 
 __all__ = [
     "activity_band",
     "band_labels",
     "carries_needle",
+    "first_lines",
     "header_tokens",
     "is_anonymous",
     "normalized_record",
@@ -26,4 +29,5 @@ __all__ = [
     "record_lines",
     "tag_tokens",
     "well_formed",
+    "without_leading_newlines",
 ]

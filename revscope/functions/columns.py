@@ -33,11 +33,48 @@ def _col(c: Column | str) -> Column:
 
 
 def normalized_record(record: Column | str) -> Column:
-    """The record with CRLF line ends turned into LF and leading newlines removed."""
+    """The record with CRLF line ends turned into LF and leading newlines removed.
+
+    This rewrites the whole text; ``first_lines`` gets the two lines the reports need
+    without touching the rest of a long record.
+    """
     text = F.regexp_replace(_col(record), "\r\n", "\n")
     return F.regexp_replace(text, "^\n+", "")
 
 
+def without_leading_newlines(record: Column | str) -> Column:
+    """The record without leading LF or CRLF line ends.
+
+    Only the few records that start with a line end pay for the regular expression; the
+    test is a byte comparison.
+    """
+    r = _col(record)
+    return F.when(
+        r.startswith("\n") | r.startswith("\r\n"), F.regexp_replace(r, "^(\r?\n)+", "")
+    ).otherwise(r)
+
+
+def _drop_cr(line: Column, ended: Column) -> Column:
+    """Remove the CR of a CRLF line end from a line that a LF ended."""
+    return F.when(ended & line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def first_lines(record: Column | str) -> tuple[Column, Column]:
+    """Lines 0 and 1 of a record whose leading line ends are already removed.
+
+    CRLF counts as LF. Only the bytes up to the second line end are scanned, so a record
+    with a long comment or link list costs no more than a short one. Line 1 is NULL when
+    the record has a single line.
+    """
+    rec = _col(record)
+    two = F.substring_index(rec, "\n", 2)
+    raw0 = F.substring_index(two, "\n", 1)
+    ended0 = F.octet_length(raw0) < F.octet_length(rec)
+    raw1 = F.when(ended0, F.substring_index(two, "\n", -1))
+    ended1 = F.octet_length(two) < F.octet_length(rec)
+    return _drop_cr(raw0, ended0), _drop_cr(raw1, ended1)
+
+
 def record_lines(record: Column | str, limit: int = -1) -> Column:
     """The lines of a normalized record; with ``limit`` the last element keeps the rest."""
     return F.split(_col(record), "\n", limit)
@@ -60,7 +97,7 @@ def tag_tokens(line: Column | str) -> Column:
     """
     parts = F.split(F.coalesce(_col(line), F.lit("")), " ")
     rest = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
-    return F.filter(rest, lambda t: t != "")
+    return F.array_remove(rest, "")
 
 
 def parse_timestamp(token: Column | str) -> Column:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.functions.columns import (
+    first_lines,
     header_tokens,
-    normalized_record,
     parse_edit_date,
-    record_lines,
     well_formed,
+    without_leading_newlines,
 )
 from revscope.sources.dump import parse_revisions
 
@@ -20,15 +20,14 @@ FILE_MONTH_RE = r"revdump_([0-9]{6})_"
 
 def _record_facts(dump: DataFrame) -> DataFrame:
     """Per record: well-formed flag, header-only flag and edit date, from one split."""
-    lines = record_lines(normalized_record("record"), 2)
-    staged = dump.select("source_file", "landed_at", "record", lines.alias("_lines"))
-    tok = header_tokens(F.get(F.col("_lines"), 0))
-    return staged.select(
+    line0, line1 = first_lines(without_leading_newlines("record"))
+    tok = header_tokens(line0)
+    return dump.select(
         "source_file",
         "landed_at",
         "record",
         well_formed(tok).alias("ok"),
-        (F.size("_lines") < 2).alias("header_only"),
+        line1.isNull().alias("header_only"),
         parse_edit_date(F.get(tok, 4)).alias("edit_date"),
     )
 

@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.functions.columns import (
+    first_lines,
     header_tokens,
     is_anonymous,
-    normalized_record,
     parse_edit_date,
     parse_timestamp,
     record_lines,
     tag_tokens,
     well_formed,
+    without_leading_newlines,
 )
 
 DUMP_SCHEMA = "record string, source_file string, landed_at timestamp_ntz"
@@ -80,12 +81,14 @@ def read_dump_text(spark: SparkSession, path: str, newline: str = "\n") -> DataF
     ).where(F.regexp_replace("record", "[\r\n]", "") != "")
 
 
-def _staged(dump: DataFrame, n_lines: int, carry: Sequence[str]) -> DataFrame:
-    """Split each record once into its first lines and header tokens."""
-    lines = record_lines(normalized_record("record"), n_lines)
-    return dump.select(*carry, lines.alias("_lines")).select(
-        *carry, "_lines", header_tokens(F.get(F.col("_lines"), 0)).alias("_tok")
-    )
+def _staged(dump: DataFrame, carry: Sequence[str], full: bool = False) -> DataFrame:
+    """Each record's header tokens and category line (and with ``full`` all its lines)."""
+    rec = without_leading_newlines("record")
+    line0, line1 = first_lines(rec)
+    cols = [*carry, line1.alias("_l1"), header_tokens(line0).alias("_tok")]
+    if full:
+        cols.append(record_lines(rec, 14).alias("_lines"))
+    return dump.select(*cols)
 
 
 def _header_fields(tok: Column) -> list[Column]:
@@ -131,18 +134,16 @@ def parse_revisions(
     give repeated rows. ``full=True`` also reads lines 2-12 (links, templates, comment,
     minor flag and word count). Text is kept byte for byte.
     """
-    n_lines = 14 if full else 3
-    staged = _staged(dump, n_lines, carry).where(well_formed("_tok"))
-    tok, lines = F.col("_tok"), F.col("_lines")
-    fields = _header_fields(tok) + [tag_tokens(F.get(lines, 1)).alias("categories")]
+    staged = _staged(dump, carry, full).where(well_formed("_tok"))
+    fields = _header_fields(F.col("_tok")) + [tag_tokens("_l1").alias("categories")]
     if full:
-        fields += _tagged_fields(lines)
+        fields += _tagged_fields(F.col("_lines"))
     return staged.select(*fields, *carry)
 
 
 def malformed_records(dump: DataFrame, carry: Sequence[str] = ("source_file", "landed_at")) -> DataFrame:
     """Records the well-formedness guard rejects, unchanged, with their header token count."""
-    staged = _staged(dump, 2, tuple(carry) + ("record",))
+    staged = _staged(dump, tuple(carry) + ("record",))
     return staged.where(~well_formed("_tok")).select(
         *carry, "record", F.size("_tok").cast("int").alias("n_header_tokens")
     )
