@@ -120,8 +120,18 @@ def is_anonymous(editor: Column | str, prefix: str = ANONYMOUS_PREFIX) -> Column
 
 
 def carries_needle(categories: Column | str, needle: str) -> Column:
-    """True when some category contains ``needle`` as a case-sensitive substring."""
-    return F.exists(_col(categories), lambda c: c.contains(needle))
+    """True when some category contains ``needle`` as a case-sensitive substring.
+
+    Categories hold no spaces, so for a needle without spaces the test runs on the
+    space-joined categories, which stays in generated code; other needles test each
+    category with a lambda.
+    """
+    cats = _col(categories)
+    if needle == "":
+        return F.size(cats) > 0
+    if " " in needle:
+        return F.exists(cats, lambda c: c.contains(needle))
+    return F.array_join(cats, " ").contains(needle)
 
 
 def band_labels(bounds: Sequence[int] = ACTIVITY_BOUNDS) -> list[str]:

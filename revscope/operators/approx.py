@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.operators.ranking import TOP_K, top_k
+from revscope.operators.tokens import each_token
 
 # log2 of the sketch's register count; 14 gives about 0.8% relative standard error.
 SKETCH_LG_K = 14
@@ -28,7 +29,7 @@ def _estimate(value: str, lg_k: int):
 
 def approx_editors_per_category(revisions: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """``category, n_editors_est``: estimated distinct editors per category."""
-    carried = revisions.select("editor", F.explode("categories").alias("category"))
+    carried = each_token(revisions, ["editor"], "categories", "category")
     return carried.groupBy("category").agg(_estimate("editor", lg_k).alias("n_editors_est"))
 
 

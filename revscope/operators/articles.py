@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.operators.ranking import TOP_K, top_k, top_k_per_group
+from revscope.operators.tokens import each_token
 
 
 def edits_per_article(revisions: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def top_articles(revisions: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def title_category_pairs(revisions: DataFrame) -> DataFrame:
     """Distinct (title, category) pairs over all revisions."""
-    return revisions.select("title", F.explode("categories").alias("category")).distinct()
+    return each_token(revisions, ["title"], "categories", "category").distinct()
 
 
 def article_categories(revisions: DataFrame) -> DataFrame:
@@ -57,9 +58,7 @@ def top_article_categories_legacy(revisions: DataFrame, k: int = TOP_K) -> DataF
     """
     top = top_articles(revisions, k).select("title", "n_edits")
     theirs = revisions.join(F.broadcast(top), "title", "inner")
-    single = theirs.where(F.col("n_edits") == 1).select(
-        "title", F.explode("categories").alias("category")
-    )
+    single = each_token(theirs.where(F.col("n_edits") == 1), ["title"], "categories", "category")
     several = title_category_pairs(theirs.where(F.col("n_edits") > 1))
     phantom = top.select("title", F.lit("").alias("category"))
     return (
@@ -89,9 +88,7 @@ def distinct_editors_per_article(revisions: DataFrame) -> DataFrame:
 
 def article_category_history(revisions: DataFrame) -> DataFrame:
     """Per (title, category): first and last non-null edit date and revisions carrying it."""
-    carried = revisions.select(
-        "title", "edit_date", F.explode(F.array_distinct("categories")).alias("category")
-    )
+    carried = each_token(revisions, ["title", "edit_date"], F.array_distinct("categories"), "category")
     return carried.groupBy("title", "category").agg(
         F.min("edit_date").alias("first_date"),
         F.max("edit_date").alias("last_date"),
@@ -101,7 +98,7 @@ def article_category_history(revisions: DataFrame) -> DataFrame:
 
 def top_articles_per_category(revisions: DataFrame, k: int = TOP_K) -> DataFrame:
     """For each category, its ``k`` most edited titles among revisions carrying it."""
-    carried = revisions.select("title", F.explode(F.array_distinct("categories")).alias("category"))
+    carried = each_token(revisions, ["title"], F.array_distinct("categories"), "category")
     counts = carried.groupBy("category", "title").agg(F.count("*").alias("n_edits"))
     ranked = top_k_per_group(counts, ["category"], "n_edits", "title", k)
     return ranked.select("category", F.col("rank").cast("int"), "title", "n_edits")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.operators.ranking import TOP_K, top_k
+from revscope.operators.tokens import each_token
 
 # Editors with at most this many distinct categories are "narrow".
 BREADTH_THRESHOLD = 3
@@ -22,10 +23,7 @@ def editor_category_pairs(revisions: DataFrame) -> DataFrame:
     The distinct is a partial aggregate on each task before the shuffle, so repeated
     revisions of a busy editor collapse early.
     """
-    return (
-        revisions.select("editor", F.explode("categories").alias("category"))
-        .distinct()
-    )
+    return each_token(revisions, ["editor"], "categories", "category").distinct()
 
 
 def categories_per_editor(pairs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.plans import tables
+from revscope.operators.tokens import each_token
 
 DAMPING = 0.85
 
@@ -63,14 +64,14 @@ def latest_links(revisions_full: DataFrame) -> DataFrame:
     latest = revisions_full.groupBy("title").agg(
         F.max_by(F.coalesce("main_links", F.array().cast("array<string>")), "rev_id").alias("links")
     )
-    links = latest.select(F.col("title").alias("src"), F.explode("links").alias("dst")).distinct()
+    links = each_token(latest.withColumnRenamed("title", "src"), ["src"], "links", "dst").distinct()
     nodes = link_nodes(revisions_full).withColumnRenamed("title", "dst")
     return links.where(F.col("src") != F.col("dst")).join(nodes, "dst", "left_semi")
 
 
 def all_links(revisions_full: DataFrame) -> DataFrame:
     """Undirected edges ``a < b`` between titles linked from any revision of either one."""
-    links = revisions_full.select(F.col("title").alias("src"), F.explode("main_links").alias("dst"))
+    links = each_token(revisions_full.withColumnRenamed("title", "src"), ["src"], "main_links", "dst")
     nodes = link_nodes(revisions_full).withColumnRenamed("title", "dst")
     linked = links.where(F.col("src") != F.col("dst")).join(nodes, "dst", "left_semi")
     return linked.select(

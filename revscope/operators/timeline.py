@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from revscope.functions.columns import carries_needle
 from revscope.operators.editors import registered, top_editors
 from revscope.operators.ranking import TOP_K
+from revscope.operators.tokens import each_token
 
 # Case-sensitive substring that marks a politics-related category.
 TOPIC_NEEDLE = "politic"
@@ -72,7 +73,5 @@ def monthly_edits_by_kind(revisions: DataFrame) -> DataFrame:
 def topic_category_daily_edits(revisions: DataFrame, needle: str = TOPIC_NEEDLE) -> DataFrame:
     """Per day and category containing ``needle``: revisions carrying that category."""
     matching = F.filter(F.array_distinct("categories"), lambda c: c.contains(needle))
-    carried = revisions.where(carries_needle("categories", needle)).select(
-        "edit_date", F.explode(matching).alias("category")
-    )
+    carried = each_token(revisions.where(carries_needle("categories", needle)), ["edit_date"], matching, "category")
     return carried.groupBy("edit_date", "category").agg(F.count("*").alias("n_edits"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,9 @@ TUPLE_REPORTS = (
 )
 CSV_REPORTS = ("anonymous_share", "editor_activity_summary", "daily_edits", "top_editor_daily_edits")
 
+# Report writes the report job runs at the same time.
+REPORT_WRITERS = 4
+
 # Reports whose size is fixed (top-k or one row) are written as a single file.
 _SMALL_REPORTS = {
     "editor_breadth_share", "top_categories", "top_articles", "top_editors",
@@ -152,10 +156,16 @@ def run_report_job(
         revisions = spark.read.parquet(staging)
         builders = _report_builders()
         out = out_dir.rstrip("/")
-        for name in TUPLE_REPORTS:
-            write_tuple_text(builders[name](revisions), f"{out}/{name}", partitions=1 if name in _SMALL_REPORTS else None)
-        for name in CSV_REPORTS:
-            write_csv(builders[name](revisions), f"{out}/{name}", partitions=1 if name in _SMALL_REPORTS else None)
+
+        def write(name: str) -> None:
+            writer = write_tuple_text if name in TUPLE_REPORTS else write_csv
+            writer(builders[name](revisions), f"{out}/{name}", partitions=1 if name in _SMALL_REPORTS else None)
+
+        # The ten writes are independent jobs over the staged table; running a few at once
+        # keeps the cluster busy while small reports finish their last stages.
+        with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+            for done in [pool.submit(write, name) for name in TUPLE_REPORTS + CSV_REPORTS]:
+                done.result()
     finally:
         tables.remove_own_folder(spark, staging)
     counts = [_written_rows(spark, name, f"{out}/{name}") for name in TUPLE_REPORTS + CSV_REPORTS]
