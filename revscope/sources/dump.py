@@ -78,7 +78,7 @@ def read_dump_text(spark: SparkSession, path: str, newline: str = "\n") -> DataF
         F.col("value").alias("record"),
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-    ).where(F.regexp_replace("record", "[\r\n]", "") != "")
+    ).where(F.ltrim("record", F.lit("\r\n")) != "")
 
 
 def _staged(dump: DataFrame, carry: Sequence[str], full: bool = False) -> DataFrame:

@@ -86,3 +86,20 @@ def test_incremental_daily_edits_survive_restarts(spark, medium_dir, scratch_dir
         result = jobs.update_daily_edits(spark, dump.where(F.col("source_file").isin(wave)), state)
     expected = timeline.daily_edits(parse_revisions(dump))
     assert sorted(map(tuple, result.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_command_line_runs_both_jobs(spark, small_dir, scratch_dir, capsys):
+    from revscope.__main__ import main
+
+    out = os.path.join(scratch_dir, "cli")
+    assert main(["report-job", tables.table_path(small_dir, tables.DUMP), out]) == 0
+    printed = capsys.readouterr().out.splitlines()
+    assert len(printed) == 10 and any(line.startswith("top_categories\t") for line in printed)
+    assert main(["report-job", os.path.join(scratch_dir, "nothing-here"), out]) == 2
+    assert main([
+        "validation-job",
+        tables.table_path(small_dir, tables.EXTERNAL_ARTICLES),
+        tables.table_path(small_dir, tables.EXTERNAL_EDITORS),
+        tables.table_path(small_dir, tables.REPORT_LINES),
+        os.path.join(scratch_dir, "cli-validation"),
+    ]) == 0
