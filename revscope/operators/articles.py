@@ -24,13 +24,17 @@ def title_category_pairs(revisions: DataFrame) -> DataFrame:
     return each_token(revisions, ["title"], "categories", "category").distinct()
 
 
-def article_categories(revisions: DataFrame) -> DataFrame:
+def article_categories(revisions: DataFrame, legacy: bool = False) -> DataFrame:
     """Every category a title has carried, as a sorted distinct array (empty when none).
 
     Pairs are made distinct before grouping, so a busy article never gathers more than its
-    own distinct categories in one row.
+    own distinct categories in one row. ``legacy=True`` gives the lists the original job
+    built: a title with a single revision keeps that revision's repeated categories, and
+    every list gains one empty-string category.
     """
-    titles = revisions.select("title").distinct()
+    titles = revisions.groupBy("title").agg(F.count("*").alias("_n"))
+    if legacy:
+        return _legacy_lists(revisions, titles)
     lists = title_category_pairs(revisions).groupBy("title").agg(
         F.sort_array(F.collect_list("category")).alias("categories")
     )
@@ -39,6 +43,19 @@ def article_categories(revisions: DataFrame) -> DataFrame:
     )
 
 
+def _legacy_lists(revisions: DataFrame, titles: DataFrame) -> DataFrame:
+    counted = revisions.join(titles, "title")
+    single = each_token(counted.where(F.col("_n") == 1), ["title"], "categories", "category")
+    several = title_category_pairs(counted.where(F.col("_n") > 1))
+    phantom = titles.select("title", F.lit("").alias("category"))
+    return (
+        single.unionByName(several)
+        .unionByName(phantom)
+        .groupBy("title")
+        .agg(F.sort_array(F.collect_list("category")).alias("categories"))
+    )
+
+
 def top_article_categories(revisions: DataFrame, k: int = TOP_K) -> DataFrame:
     """For the ``k`` most edited titles, how many of them carry each category.
 
