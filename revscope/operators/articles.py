@@ -28,8 +28,8 @@ def article_categories(revisions: DataFrame, legacy: bool = False) -> DataFrame:
     """Every category a title has carried, as a sorted distinct array (empty when none).
 
     Pairs are made distinct before grouping, so a busy article never gathers more than its
-    own distinct categories in one row. ``legacy=True`` gives the lists the original job
-    built: a title with a single revision keeps that revision's repeated categories, and
+    own distinct categories in one row. ``legacy=True`` gives the legacy layout of these
+    lists: a title with a single revision keeps that revision's repeated categories, and
     every list gains one empty-string category.
     """
     titles = revisions.groupBy("title").agg(F.count("*").alias("_n"))
@@ -68,7 +68,7 @@ def top_article_categories(revisions: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def top_article_categories_legacy(revisions: DataFrame, k: int = TOP_K) -> DataFrame:
-    """As ``top_article_categories``, reproducing the original job's two quirks.
+    """As ``top_article_categories``, in the legacy layout of the report.
 
     A title with a single revision keeps that revision's repeated categories, and every
     title's list gains one empty-string category.
