@@ -18,6 +18,11 @@ from revscope.sources.dump import parse_revisions
 FILE_MONTH_RE = r"revdump_([0-9]{6})_"
 
 
+def _digest(record: str):
+    """A 16-byte fingerprint of a record's exact text, line ends included."""
+    return F.unhex(F.md5(F.col(record)))
+
+
 def _record_facts(dump: DataFrame) -> DataFrame:
     """Per record: well-formed flag, header-only flag and edit date, from one split."""
     line0, line1 = first_lines(without_leading_newlines("record"))
@@ -35,10 +40,10 @@ def _record_facts(dump: DataFrame) -> DataFrame:
 def dump_file_quality_summary(dump: DataFrame) -> DataFrame:
     """Per source file: records, malformed, header-only, unreadable dates, repeats, late rows.
 
-    Repeats are counted from (file, SHA-256 of the record) groups: the shuffle carries a
-    32-byte digest instead of the record text. A file's month comes from its name.
+    Repeats are counted from (file, MD5 digest of the record) groups: the shuffle carries a
+    16-byte digest instead of the record text. A file's month comes from its name.
     """
-    facts = _record_facts(dump).withColumn("record", F.unhex(F.sha2("record", 256)))
+    facts = _record_facts(dump).withColumn("record", _digest("record"))
     file_month = F.try_to_date(F.regexp_extract("source_file", FILE_MONTH_RE, 1), "yyyyMM")
     ok = F.col("ok")
     per_text = facts.groupBy("source_file", "record").agg(
@@ -64,17 +69,19 @@ def dump_file_quality_summary(dump: DataFrame) -> DataFrame:
 def duplicate_deliveries(dump: DataFrame) -> DataFrame:
     """Revision ids on two or more well-formed rows, with copies, files and distinct texts.
 
-    Repeated ids are found first from a per-id count; only their rows are then grouped by
-    file and text, so the distinct counts run over the small repeated subset.
+    Record texts are compared by their 128-bit MD5 digest, so no shuffle carries record
+    text: rows first collapse to (revision, file, digest) counts on each task, and only
+    those small rows move. Two different texts of one revision sharing a digest is a
+    2^-128 event.
     """
     revs = parse_revisions(dump, carry=("source_file", "record")).where(F.col("rev_id").isNotNull())
-    ids = revs.groupBy("rev_id").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") >= 2)
-    repeated = revs.select("rev_id", "source_file", "record").join(ids.select("rev_id"), "rev_id", "left_semi")
-    per_text = repeated.groupBy("rev_id", "source_file", "record").agg(F.count("*").alias("n"))
-    files = per_text.groupBy("rev_id", "source_file").agg(F.sum("n").alias("n"))
-    texts = per_text.groupBy("rev_id", "record").agg(F.sum("n").alias("n"))
+    copies = revs.groupBy("rev_id", "source_file", _digest("record").alias("digest")).agg(F.count("*").alias("n"))
     return (
-        ids.join(files.groupBy("rev_id").agg(F.count("*").alias("n_files")), "rev_id")
-        .join(texts.groupBy("rev_id").agg(F.count("*").alias("n_texts")), "rev_id")
-        .select("rev_id", "n_rows", "n_files", "n_texts")
+        copies.groupBy("rev_id")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.count_distinct("source_file").alias("n_files"),
+            F.count_distinct("digest").alias("n_texts"),
+        )
+        .where(F.col("n_rows") >= 2)
     )
