@@ -24,8 +24,6 @@ from revscope.sources.counts import (
     read_saved_reports,
 )
 from revscope.sources.dump import (
-    DUMP_SCHEMA,
-    REVISION_COLUMNS,
     malformed_records,
     parse_revisions,
     read_dump_table,
@@ -375,8 +373,6 @@ def load_revisions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "DUMP_SCHEMA",
-    "REVISION_COLUMNS",
     "incremental_daily_edits",
     "load_revisions_table",
     "merge_dump_files",
