@@ -7,6 +7,7 @@ cluster names shared storage that outlives any executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +38,21 @@ def revisions(spark: SparkSession, tables_dir: str, *, full: bool = False, carry
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; jobs that stage data require one."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint directory; jobs that stage data require one.
+
+    On a cluster it must be set (``spark.checkpoint.dir``, on storage every executor
+    reaches). A local-mode session without one gets a fresh temporary folder, since there
+    the driver's disk is the only disk.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder on storage shared by the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder on storage shared by the cluster"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="revscope-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
