@@ -54,11 +54,6 @@ def without_leading_newlines(record: Column | str) -> Column:
     ).otherwise(r)
 
 
-def _drop_cr(line: Column, ended: Column) -> Column:
-    """Remove the CR of a CRLF line end from a line that a LF ended."""
-    return F.when(ended & line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
 def first_lines(record: Column | str) -> tuple[Column, Column]:
     """Lines 0 and 1 of a record whose leading line ends are already removed.
 
@@ -69,10 +64,12 @@ def first_lines(record: Column | str) -> tuple[Column, Column]:
     rec = _col(record)
     two = F.substring_index(rec, "\n", 2)
     raw0 = F.substring_index(two, "\n", 1)
-    ended0 = F.octet_length(raw0) < F.octet_length(rec)
-    raw1 = F.when(ended0, F.substring_index(two, "\n", -1))
+    ended0 = F.instr(two, "\n") > 0
+    raw1 = F.substring_index(two, "\n", -1)
     ended1 = F.octet_length(two) < F.octet_length(rec)
-    return _drop_cr(raw0, ended0), _drop_cr(raw1, ended1)
+    line0 = F.when(ended0, F.regexp_replace(raw0, "\r$", "")).otherwise(raw0)
+    line1 = F.when(ended1, F.regexp_replace(raw1, "\r$", "")).when(ended0, raw1)
+    return line0, line1
 
 
 def record_lines(record: Column | str, limit: int = -1) -> Column:
