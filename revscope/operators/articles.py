@@ -56,14 +56,32 @@ def _legacy_lists(revisions: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
+def _category_variants(revisions: DataFrame) -> DataFrame:
+    """Revisions counted per (title, category list): a title's history has few distinct lists.
+
+    Titles are never NULL in parsed revisions; saying so keeps the join's inferred filter
+    from making the two branches that read these counts differ.
+    """
+    return revisions.where(F.col("title").isNotNull()).groupBy("title", "categories").agg(F.count("*").alias("n"))
+
+
+def _top_titles(variants: DataFrame, k: int) -> DataFrame:
+    totals = variants.groupBy("title").agg(F.sum("n").alias("n_edits"))
+    return top_k(totals, "n_edits", "title", k)
+
+
 def top_article_categories(revisions: DataFrame, k: int = TOP_K) -> DataFrame:
     """For the ``k`` most edited titles, how many of them carry each category.
 
-    The top titles are chosen first and joined as a broadcast semi join (at most ``k``
-    rows), so only their revisions are exploded.
+    Revisions are first counted per (title, category list), which partial aggregation
+    shrinks to the few distinct lists of each title. The top titles are summed from those
+    counts and join back as a broadcast (at most ``k`` rows); both branches read the same
+    shuffled counts, which Spark computes once and reuses, so the dump is read once.
     """
-    top = top_articles(revisions, k).select("title")
-    theirs = revisions.join(F.broadcast(top), "title", "left_semi")
+    variants = _category_variants(revisions)
+    top = _top_titles(variants, k).select("title")
+    # Reading the count keeps both branches on the same aggregate, so its shuffle is shared.
+    theirs = variants.join(F.broadcast(top), "title", "inner").where(F.col("n") > 0)
     return title_category_pairs(theirs).groupBy("category").agg(F.count("*").alias("n_articles"))
 
 
@@ -73,8 +91,9 @@ def top_article_categories_legacy(revisions: DataFrame, k: int = TOP_K) -> DataF
     A title with a single revision keeps that revision's repeated categories, and every
     title's list gains one empty-string category.
     """
-    top = top_articles(revisions, k).select("title", "n_edits")
-    theirs = revisions.join(F.broadcast(top), "title", "inner")
+    variants = _category_variants(revisions)
+    top = _top_titles(variants, k)
+    theirs = variants.join(F.broadcast(top), "title", "inner")
     single = each_token(theirs.where(F.col("n_edits") == 1), ["title"], "categories", "category")
     several = title_category_pairs(theirs.where(F.col("n_edits") > 1))
     phantom = top.select("title", F.lit("").alias("category"))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.functions.columns import carries_needle
-from revscope.operators.editors import registered, top_editors
-from revscope.operators.ranking import TOP_K
+from revscope.operators.editors import registered
+from revscope.operators.ranking import TOP_K, top_k
 from revscope.operators.tokens import each_token
 
 # Case-sensitive substring that marks a politics-related category.
@@ -35,12 +35,15 @@ def topic_daily_edits(revisions: DataFrame, needle: str = TOPIC_NEEDLE) -> DataF
 def top_editor_daily_edits(revisions: DataFrame, k: int = TOP_K) -> DataFrame:
     """Daily edit counts of each of the ``k`` most active registered editors.
 
-    The top editors (at most ``k`` rows) join as a broadcast semi join, so only their
-    revisions are shuffled for the daily count.
+    Registered edits are counted once per (editor, day); the top ``k`` editors come from
+    summing those counts and join back as a broadcast (at most ``k`` rows, one per
+    editor). Both branches read the same shuffled day counts, which Spark computes once
+    and reuses, so the revisions are scanned a single time.
     """
-    top = top_editors(revisions, k).select("editor")
-    theirs = registered(revisions).join(F.broadcast(top), "editor", "left_semi")
-    return theirs.groupBy("edit_date", "editor").agg(F.count("*").alias("n_edits"))
+    per_day = registered(revisions).groupBy("editor", "edit_date").agg(F.count("*").alias("n_edits"))
+    totals = per_day.groupBy("editor").agg(F.sum("n_edits").alias("total"))
+    top = top_k(totals, "total", "editor", k).select("editor")
+    return per_day.join(F.broadcast(top), "editor", "inner").select("edit_date", "editor", "n_edits")
 
 
 def daily_anonymous_share(revisions: DataFrame) -> DataFrame:

@@ -41,9 +41,13 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, small_dir):
     assert plan.count("WindowGroupLimit") >= 2 and "Partial" in plan
 
 
-def test_top_sets_join_as_broadcast(spark, small_dir):
-    plan = plan_of(reports.top_editor_daily_edits(spark, small_dir))
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+@pytest.mark.parametrize("query", [reports.top_editor_daily_edits, reports.top_article_categories])
+def test_top_sets_join_as_broadcast_and_read_the_dump_once(spark, small_dir, query):
+    df = query(spark, small_dir)
+    assert "BroadcastHashJoin" in plan_of(df)
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final and final.count("FileScan parquet") == 1
 
 
 def test_distinct_counts_combine_before_the_shuffle(spark, small_dir):
