@@ -224,3 +224,27 @@ def test_topic_needle_is_case_sensitive(spark, needle, expected):
     ])
     got = timeline.topic_daily_edits(parse_revisions(dump), needle).collect()
     assert {r.edit_date.day for r in got} == expected
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_text_dump_records_survive_many_splits(spark, scratch_dir, compress):
+    records = [header(i, title=f"T{i % 97}") + f"\nCATEGORY C{i % 13} D{i % 7}\nIMAGE\nMAIN T{(i + 1) % 97}" for i in range(5000)]
+    folder = os.path.join(scratch_dir, "split")
+    os.makedirs(folder)
+    body = "\n\n".join(records) + "\n"
+    if compress:
+        with bz2.open(os.path.join(folder, "revdump_200604_dddddddd.txt.bz2"), "wt") as f:
+            f.write(body)
+    else:
+        with open(os.path.join(folder, "revdump_200604_dddddddd.txt"), "w") as f:
+            f.write(body)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        dump = read_dump_text(spark, folder)
+        assert dump.rdd.getNumPartitions() > 1
+        parsed = parse_revisions(dump)
+        got = parsed.agg(F.count("*"), F.count_distinct("rev_id"), F.sum(F.size("categories"))).first()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert tuple(got) == (5000, 5000, 10000)
