@@ -77,10 +77,17 @@ def read_dump_text(spark: SparkSession, path: str, newline: str = "\n") -> DataF
     return raw.select(
         F.col("value").alias("record"),
         F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        file_landing_time(spark).alias("landed_at"),
     ).where(F.ltrim("record", F.lit("\r\n")) != "")
 
 
+def file_landing_time(spark: SparkSession) -> Column:
+    """A scanned file's modification time as a UTC wall-clock ``timestamp_ntz``."""
+    session_zone = spark.conf.get("spark.sql.session.timeZone")
+    local = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return F.convert_timezone(F.lit(session_zone), F.lit("UTC"), local)
+
+
 def _staged(dump: DataFrame, carry: Sequence[str], full: bool = False) -> DataFrame:
     """Each record's header tokens and category line (and with ``full`` all its lines)."""
     rec = without_leading_newlines("record")

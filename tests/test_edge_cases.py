@@ -189,6 +189,16 @@ def test_text_dump_scan(spark, scratch_dir):
         f.write(body)
     with bz2.open(os.path.join(plain, "revdump_200602_bbbbbbbb.txt.bz2"), "wt") as f:
         f.write(body)
+    stamp = dt.datetime(2006, 2, 1, 3, 4, 5, tzinfo=dt.timezone.utc).timestamp()
+    for name in os.listdir(plain):
+        os.utime(os.path.join(plain, name), (stamp, stamp))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        landed = {r.landed_at for r in read_dump_text(spark, plain).select("landed_at").distinct().collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert landed == {dt.datetime(2006, 2, 1, 3, 4, 5)}
     dump = read_dump_text(spark, plain)
     assert dump.count() == 400
     assert parse_revisions(dump).count() == 400
