@@ -127,3 +127,18 @@ def test_suggestions_find_held_out_edits(spark, medium_dir):
     n_titles = train.select("title").distinct().count()
     chance = sum(20 / max(1, n_titles - len(edited[e])) for e in held)
     assert hits >= 3 * chance
+
+
+def test_heavy_editors_get_every_title_scored(spark, medium_dir):
+    revs = tables.revisions(spark, medium_dir)
+    suggested = recommend.editor_article_recommendations(revs, k=5, heavy_titles=8, max_iter=5).cache()
+    edited = tables.revisions(spark, medium_dir).where(~F.col("is_anonymous")).select("editor", "title").distinct()
+    assert suggested.join(edited, ["editor", "title"]).count() == 0
+    per_editor = {r.editor: r.n for r in suggested.groupBy("editor").agg(F.count("*").alias("n")).collect()}
+    heavy = edited.groupBy("editor").count().where(F.col("count") > 8).collect()
+    n_titles = edited.select("title").distinct().count()
+    assert heavy
+    for r in heavy:
+        assert per_editor.get(r.editor, 0) == min(5, n_titles - r["count"])
+    ranks = suggested.groupBy("editor").agg(F.max("rank").alias("m"), F.count("*").alias("n")).collect()
+    assert all(r.m == r.n for r in ranks)
