@@ -331,7 +331,9 @@ def update_daily_edits(spark: SparkSession, dump: DataFrame, state_dir: str) ->
     batch = per_file_day.unionByName(markers)
     staging = f"{state}/_staging/{uuid.uuid4().hex}"
     batch.write.parquet(staging)
-    tables.rename_folder(spark, staging, f"{counted_path}/batch={uuid.uuid4().hex}")
+    target = f"{counted_path}/batch={uuid.uuid4().hex}"
+    if not tables.rename_folder(spark, staging, target):
+        raise OSError(f"could not move counted batch {staging} to {target}; its files stay uncounted")
     daily = (
         spark.read.parquet(counted_path)
         .groupBy("edit_date")
