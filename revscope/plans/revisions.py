@@ -53,7 +53,8 @@ def _tagged_sql(index: int, tag: str) -> str:
     return f"CASE WHEN split_part({line}, ' ', 1) = '{tag}' THEN {line} END"
 
 
-def _full_select() -> str:
+def full_columns_sql() -> str:
+    """SQL select items for the tagged lines 2-12 of the ``revisions`` CTE."""
     cols = []
     link_tags = [
         ("images", "IMAGE"), ("main_links", "MAIN"), ("talk_links", "TALK"), ("user_links", "USER"),
@@ -71,7 +72,7 @@ def _full_select() -> str:
 
 PARSE_REVISIONS_FULL_SQL = REVISIONS_CTE + f"""
 , _full AS (
-SELECT *, {_full_select()}
+SELECT *, {full_columns_sql()}
 FROM revisions
 )
 SELECT article_id, rev_id, title, ts, edit_date, editor, is_anonymous, editor_id, categories,
