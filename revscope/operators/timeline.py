@@ -75,6 +75,7 @@ def monthly_edits_by_kind(revisions: DataFrame) -> DataFrame:
 
 def topic_category_daily_edits(revisions: DataFrame, needle: str = TOPIC_NEEDLE) -> DataFrame:
     """Per day and category containing ``needle``: revisions carrying that category."""
-    matching = F.filter(F.array_distinct("categories"), lambda c: c.contains(needle))
-    carried = each_token(revisions.where(carries_needle("categories", needle)), ["edit_date"], matching, "category")
-    return carried.groupBy("edit_date", "category").agg(F.count("*").alias("n_edits"))
+    topical = revisions.where(carries_needle("categories", needle))
+    carried = each_token(topical, ["edit_date"], F.array_distinct("categories"), "category")
+    matching = carried.where(F.col("category").contains(needle))
+    return matching.groupBy("edit_date", "category").agg(F.count("*").alias("n_edits"))
