@@ -142,3 +142,11 @@ def test_heavy_editors_get_every_title_scored(spark, medium_dir):
         assert per_editor.get(r.editor, 0) == min(5, n_titles - r["count"])
     ranks = suggested.groupBy("editor").agg(F.max("rank").alias("m"), F.count("*").alias("n")).collect()
     assert all(r.m == r.n for r in ranks)
+
+
+def test_dense_ids_are_consecutive_and_unique(spark):
+    values = spark.createDataFrame([(f"v{i % 700}",) for i in range(2000)], "name string").repartition(7)
+    ids = recommend._dense_ids(values, "name", "idx").collect()
+    assert len(ids) == 700
+    assert sorted(r.idx for r in ids) == list(range(700))
+    assert len({r.name for r in ids}) == 700
