@@ -24,6 +24,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("revscope-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")

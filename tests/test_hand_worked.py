@@ -34,7 +34,9 @@ def dump_of(spark, records, source_file="revdump_200601_00000000.txt"):
 
 @pytest.fixture(scope="module")
 def revisions(spark):
-    return parse_revisions(dump_of(spark, RECORDS)).cache()
+    parsed = parse_revisions(dump_of(spark, RECORDS)).cache()
+    yield parsed
+    parsed.unpersist()
 
 
 def rows(df):

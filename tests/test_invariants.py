@@ -12,7 +12,9 @@ from revscope.sources.dump import parse_revisions
 
 @pytest.fixture(scope="module")
 def revisions(spark, medium_dir):
-    return tables.revisions(spark, medium_dir).cache()
+    parsed = tables.revisions(spark, medium_dir).cache()
+    yield parsed
+    parsed.unpersist()
 
 
 def test_shares_sum_to_one(revisions):

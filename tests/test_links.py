@@ -126,6 +126,7 @@ def test_suggestions_find_held_out_edits(spark, medium_dir):
     assert all(not (titles & edited.get(e, set())) for e, titles in per_editor.items())
     n_titles = train.select("title").distinct().count()
     chance = sum(20 / max(1, n_titles - len(edited[e])) for e in held)
+    suggested.unpersist()
     assert hits >= 3 * chance
 
 
@@ -141,6 +142,7 @@ def test_heavy_editors_get_every_title_scored(spark, medium_dir):
     for r in heavy:
         assert per_editor.get(r.editor, 0) == min(5, n_titles - r["count"])
     ranks = suggested.groupBy("editor").agg(F.max("rank").alias("m"), F.count("*").alias("n")).collect()
+    suggested.unpersist()
     assert all(r.m == r.n for r in ranks)
 
 
