@@ -1,10 +1,10 @@
 """The main-namespace link graph between article titles: importance ranks and components.
 
-Both algorithms iterate over DataFrames. Every iteration's result is written as Parquet
-under the session's checkpoint directory and read back: this cuts the lineage (which would
-otherwise double each step, as every step reads the previous result twice), and a lost
-executor costs one iteration rather than the whole run. Each run removes the iteration
-folders it wrote once it no longer needs them.
+Both algorithms iterate over DataFrames of numeric ids. Every iteration's result is written
+as Parquet under the session's checkpoint directory and read back: this cuts the lineage
+(which would otherwise double each step, as every step reads the previous result twice), and
+a lost executor costs one iteration rather than the whole run. Each run removes the
+iteration folders it wrote once it no longer needs them.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.plans import tables
-from revscope.operators.tokens import each_token
 
 DAMPING = 0.85
 
@@ -25,6 +24,17 @@ MAX_ITERATIONS = 500
 # Iteration steps chained in one plan between two written results.
 STEPS_PER_PASS = 8
 
+# Rounds after which a component search gives up; their number grows with the logarithm of
+# the largest component, so no graph that can be stored comes near.
+MAX_ROUNDS = 100
+
+# A node with more edges than this is joined by broadcast, so its edges stay spread over all
+# tasks. There are at most edges / HUB_EDGES * 2 such nodes.
+HUB_EDGES = 1_000_000
+
+
+class NotConverged(RuntimeError):
+    """An iteration limit was reached before the result was final."""
 
 
 class _Steps:
@@ -39,7 +49,7 @@ class _Steps:
         """Write an input that every iteration reads; kept for the whole run."""
         path = f"{self.root}/{name}"
         df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def materialize(self, df: DataFrame) -> DataFrame:
         """Write one iteration's result; the result two steps back is no longer read."""
@@ -48,35 +58,90 @@ class _Steps:
         self.written.append(path)
         if len(self.written) > 2:
             tables.remove_own_folder(self.spark, self.written[-3])
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
 
-def link_nodes(revisions_full: DataFrame) -> DataFrame:
-    """Distinct titles of the parsed revisions."""
-    return revisions_full.select("title").distinct()
+def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS, hub_edges: int = HUB_EDGES) -> DataFrame:
+    """``node, component`` for every node of the undirected edges ``a, b``.
 
+    A component is named by its smallest node. Uses the alternating large-star / small-star
+    rounds of Kiveris et al. (2014): each round is a few joins and per-node minimums, the
+    number of rounds grows with the log of the component size, and no node's neighbourhood
+    is ever gathered into one row. Nodes may be of any type that has an order; edges with a
+    NULL end are ignored, and a node linked only to itself is a component of its own.
 
-def latest_links(revisions_full: DataFrame) -> DataFrame:
-    """``src, dst`` out-links of each title's revision with the largest ``rev_id``.
-
-    Only links to other titles that are themselves nodes count; repeated links count once.
+    Raises ``NotConverged`` when ``max_rounds`` rounds are not enough.
     """
-    latest = revisions_full.groupBy("title").agg(
-        F.max_by(F.coalesce("main_links", F.array().cast("array<string>")), "rev_id").alias("links")
+    steps = _Steps(edges.sparkSession, "components")
+    edges = edges.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
+    nodes = steps.keep(edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct(), "nodes")
+    links = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+
+    def both_ways(e: DataFrame) -> DataFrame:
+        return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+    def with_least(e: DataFrame, least: DataFrame) -> DataFrame:
+        """``e`` with the value ``m`` of its node ``u``; the edges of hubs are not moved."""
+        hubs = F.broadcast(least.where(F.col("n") > hub_edges).drop("n"))
+        rest = least.where(F.col("n") <= hub_edges).drop("n")
+        return e.join(hubs, "u").unionByName(e.join(rest, "u"))
+
+    def digest(e: DataFrame):
+        return tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u") % 1_000_003)).first())
+
+    links = steps.materialize(links)
+    before = digest(links)
+    for _ in range(max_rounds):
+        # Large star: every neighbour larger than u is attached to the smallest of u's closed neighbourhood.
+        sym = both_ways(links)
+        low = sym.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"), F.count("*").alias("n"))
+        large = (
+            with_least(sym.where("v > u"), low)
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .where("u <> v")
+            .distinct()
+        )
+        large = steps.materialize(large)
+        # Small star: u and its smaller neighbours are attached to the smallest of them.
+        low = large.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+        small = (
+            with_least(large, low)
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(low.select("u", F.col("m").alias("v")))
+            .where("u <> v")
+            .distinct()
+        )
+        links = steps.materialize(small)
+        now = digest(links)
+        if now == before:
+            break
+        before = now
+    else:
+        if before[0]:
+            raise NotConverged(f"components are not final after {max_rounds} rounds")
+    return nodes.join(links.select(F.col("u").alias("node"), "v"), "node", "left").select(
+        "node", F.coalesce("v", "node").alias("component")
     )
-    links = each_token(latest.withColumnRenamed("title", "src"), ["src"], "links", "dst").distinct()
-    nodes = link_nodes(revisions_full).withColumnRenamed("title", "dst")
-    return links.where(F.col("src") != F.col("dst")).join(nodes, "dst", "left_semi")
 
 
-def all_links(revisions_full: DataFrame) -> DataFrame:
-    """Undirected edges ``a < b`` between titles linked from any revision of either one."""
-    links = each_token(revisions_full.withColumnRenamed("title", "src"), ["src"], "main_links", "dst")
-    nodes = link_nodes(revisions_full).withColumnRenamed("title", "dst")
-    linked = links.where(F.col("src") != F.col("dst")).join(nodes, "dst", "left_semi")
-    return linked.select(
-        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
-    ).distinct()
+def _links(revisions_full: DataFrame) -> DataFrame:
+    """Distinct ``src, dst``, with one row without ``dst`` for titles without links."""
+    linked = F.explode_outer("main_links").alias("dst")
+    return revisions_full.select(F.col("title").alias("src"), linked).distinct()
+
+
+def _numbered(steps: _Steps, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Titles with ids (``id, title``), and the links between them by id (``a, b``).
+
+    Both come from one reading of the links. Ids are written before use, so a recomputed
+    task cannot renumber them.
+    """
+    links = steps.keep(links, "links")
+    nodes = links.select(F.col("src").alias("title")).distinct()
+    nodes = steps.keep(nodes.select(F.monotonically_increasing_id().alias("id"), "title"), "titles")
+    a, b = (nodes.select(F.col("id").alias(end), F.col("title").alias(name)) for end, name in (("a", "src"), ("b", "dst")))
+    edges = links.where("dst IS NOT NULL AND src <> dst").join(b, "dst").join(a, "src").select("a", "b")
+    return nodes, steps.keep(edges, "edges")
 
 
 def link_rank(
@@ -86,101 +151,67 @@ def link_rank(
     max_iterations: int = MAX_ITERATIONS,
     steps_per_pass: int = STEPS_PER_PASS,
 ) -> DataFrame:
-    """``title, rank``: PageRank over the latest-revision link graph; ranks sum to 1.
-
-    Titles without out-links spread their rank evenly over all titles. With that rule the
-    ranks are proportional to ``y = 1 + damping * P^T y``, where ``P`` holds the out-link
-    weights (zero rows for titles without links), so the iteration needs no global sum per
-    step: several steps are chained in one plan (each a join of the edges with ``y`` and a
-    sum per destination), the result is written, and one small aggregate checks the change.
-    Ranks are ``y`` divided by its total at the end.
+    """``title, rank``: PageRank over the links of each title's latest revision; ranks sum to 1.
+
+    The latest revision is the one with the largest ``rev_id``; links count once, and only
+    between titles of the table. Titles without out-links spread their rank evenly over all
+    titles. With that rule the ranks are proportional to ``y = 1 + damping * P^T y``, where
+    ``P`` holds the out-link weights (zero rows for titles without links), so the iteration
+    needs no global sum per step: several steps are chained in one plan (each a join of the
+    edges with ``y`` and a sum per destination), the result is written, and one small
+    aggregate checks the change. Ranks are ``y`` divided by its total at the end.
+
+    Raises ``NotConverged`` when ``max_iterations`` steps are not enough.
     """
-    spark = revisions_full.sparkSession
-    steps = _Steps(spark, "link_rank")
-    edges = latest_links(revisions_full)
-    out_degree = edges.groupBy("src").agg(F.count("*").alias("deg"))
+    steps = _Steps(revisions_full.sparkSession, "link_rank")
+    numbered = revisions_full.withColumn("rev_id", F.coalesce("rev_id", F.lit(-1)))  # without a number: the earliest
+    latest = numbered.groupBy("title").agg(F.max("rev_id").alias("rev_id"))
+    nodes, edges = _numbered(steps, _links(numbered.join(latest, ["title", "rev_id"], "left_semi")))
+    out_degree = edges.groupBy("a").agg(F.count("*").alias("deg"))
     weighted = steps.keep(
-        edges.join(out_degree, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w")), "edges"
+        edges.join(out_degree, "a").select("a", "b", (F.lit(damping) / F.col("deg")).alias("w")), "weights"
     )
-    nodes = steps.keep(link_nodes(revisions_full), "nodes")
-    y = nodes.select("title", F.lit(1.0).alias("y"))
+    ids = nodes.select("id")
+    y = ids.withColumn("y", F.lit(1.0))
 
     def step(current: DataFrame) -> DataFrame:
         incoming = (
-            weighted.join(current.select(F.col("title").alias("src"), "y"), "src")
-            .groupBy("dst")
+            weighted.join(current.select(F.col("id").alias("a"), "y"), "a")
+            .groupBy(F.col("b").alias("id"))
             .agg(F.sum(F.col("y") * F.col("w")).alias("incoming"))
-            .withColumnRenamed("dst", "title")
         )
-        return nodes.join(incoming, "title", "left").select(
-            "title", (F.lit(1.0) + F.coalesce("incoming", F.lit(0.0))).alias("y")
+        return ids.join(incoming, "id", "left").select(
+            "id", (F.lit(1.0) + F.coalesce("incoming", F.lit(0.0))).alias("y")
         )
 
-    done = 0
-    while done < max_iterations:
+    done, converged, total = 0, False, 1.0
+    while done < max_iterations and not converged:
         for _ in range(steps_per_pass - 1):
             y = step(y)
         previous = y
-        y = step(previous).join(previous.withColumnRenamed("y", "_prev"), "title")
-        y = steps.materialize(y.select("title", "y", F.abs(F.col("y") - F.col("_prev")).alias("change")))
+        y = step(previous).join(previous.withColumnRenamed("y", "_prev"), "id")
+        y = steps.materialize(y.select("id", "y", F.abs(F.col("y") - F.col("_prev")).alias("change")))
         done += steps_per_pass
         stats = y.agg(F.max("change").alias("change"), F.sum("y").alias("total")).first()
         y = y.drop("change")
-        if stats["total"] is None or stats["change"] / stats["total"] <= tolerance:
-            break
-    total = stats["total"] if stats["total"] else 1.0
-    return y.select("title", (F.col("y") / F.lit(total)).alias("rank"))
+        total = stats["total"] or 1.0
+        converged = stats["total"] is None or stats["change"] / total <= tolerance
+    if not converged:
+        raise NotConverged(f"ranks still move by more than {tolerance} after {done} steps")
+    return nodes.join(y, "id").select("title", (F.col("y") / F.lit(total)).alias("rank"))
 
 
-def link_components(revisions_full: DataFrame, max_rounds: int = 100) -> DataFrame:
+def link_components(revisions_full: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``title, component, n_titles``: connected components of the undirected link graph.
 
-    Uses the alternating large-star / small-star rounds of Kiveris et al. (2014): each
-    round is a few joins and per-node minimums, the number of rounds grows with the log of
-    the component size, and no node's neighbourhood is ever gathered into one row. The
-    component is named by its smallest title in binary order.
+    Two titles are linked when any revision of either one links to the other. The component
+    is named by its smallest title in binary order; a title without links is its own.
     """
     steps = _Steps(revisions_full.sparkSession, "link_components")
-    nodes = link_nodes(revisions_full)
-    edges = steps.materialize(all_links(revisions_full).select(F.col("b").alias("u"), F.col("a").alias("v")))
-
-    def both_ways(e: DataFrame) -> DataFrame:
-        return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-
-    for _ in range(max_rounds):
-        # Large star: every neighbour larger than u is attached to the smallest of u's closed neighbourhood.
-        sym = both_ways(edges)
-        low = sym.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = (
-            sym.where(F.col("v") > F.col("u"))
-            .join(low, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .where(F.col("u") != F.col("v"))
-            .distinct()
-        )
-        # Small star: u and its smaller neighbours are attached to the smallest of them.
-        sym = both_ways(large)
-        smaller = sym.where(F.col("v") < F.col("u"))
-        low = smaller.groupBy("u").agg(F.min("v").alias("m"))
-        small = (
-            smaller.join(low, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .unionByName(low.select("u", F.col("m").alias("v")))
-            .where(F.col("u") != F.col("v"))
-            .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-            .distinct()
-        )
-        small = steps.materialize(small)
-        compared = small.withColumn("_new", F.lit(True)).join(
-            edges.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer"
-        )
-        changed = compared.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
-        edges = small
-        if changed == 0:
-            break
-    parent = both_ways(edges).groupBy("u").agg(F.min("v").alias("root"))
-    labelled = nodes.join(parent.withColumnRenamed("u", "title"), "title", "left").select(
-        "title", F.least("title", F.coalesce("root", "title")).alias("component")
+    nodes, edges = _numbered(steps, _links(revisions_full))
+    found = connected_components(edges, max_rounds).withColumnRenamed("node", "id")
+    labelled = steps.keep(
+        nodes.join(found, "id", "left").select("title", F.coalesce("component", "id").alias("group")), "labelled"
     )
-    sizes = labelled.groupBy("component").agg(F.count("*").alias("n_titles"))
-    return labelled.join(sizes, "component").select("title", "component", "n_titles")
+    names = labelled.groupBy("group").agg(F.min("title").alias("component"), F.count("*").alias("n_titles"))
+    return labelled.join(names, "group").select("title", "component", "n_titles")
