@@ -6,8 +6,8 @@
 2. Only windows with a repeated anchor are counted themselves. Those seen twice or more are
    confirmed; each belongs to the text and place where it occurs first.
 3. The confirmed windows are dealt into shards by the text they belong to. Each shard compiles
-   an Aho-Corasick automaton and streams the texts that hold its anchors, which locates every
-   occurrence. All but the first are removed.
+   an Aho-Corasick automaton and streams the parts of all texts that hold its anchors, which
+   locates every occurrence. All but the first are removed.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.llm import words
-from revscope.llm.staging import staged
+from revscope.llm.staging import if_small, staged
 from revscope.plans import tables
 
-WINDOW, ANCHOR = 20, 6
+WINDOW, ANCHOR = 20, 10
 
 # Windows of one automaton, and words of the texts that one task streams through it.
 SHARD_WINDOWS = 50_000
@@ -161,18 +161,39 @@ class _Automaton:
         self.start += range(start, start + len(at))
         self.hash += words.hash_spans(codes, at, at + WINDOW).tolist()
 
-    def repeats(self, row: int, code: np.ndarray) -> list[int]:
-        """Starts of windows in a text that occur first elsewhere."""
+    def repeats(self, row: int, at_word: int, code: np.ndarray) -> list[int]:
+        """Starts of windows that occur first elsewhere, in a part of a text from ``at_word`` on."""
         at = np.arange(max(len(code) - WINDOW + 1, 0))
         hashes = words.hash_spans(code, at, at + WINDOW)
         out = []
         for end, k in self.find.iter(tuple((code & np.uint64(0x7FFFFFFF)).tolist())):
             start = end - WINDOW + 1
-            if int(hashes[start]) == self.hash[k] and (row, start) != (self.row[k], self.start[k]):
-                out.append(start)
+            if int(hashes[start]) == self.hash[k] and (row, at_word + start) != (self.row[k], self.start[k]):
+                out.append(at_word + start)
         return out
 
 
+def _segments(texts: DataFrame, routes: DataFrame) -> DataFrame:
+    """``shard, row, start, text``: the parts of each text that can hold a shard's passages."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.pieces(batches):
+            w = words.words(batch["text"])
+            start, text, anchor, _ = _anchors(w, words.hash_words(w))
+            first, rows = np.searchsorted(text, np.arange(batch.num_rows + 1)), []
+            for i, (row, held) in enumerate(zip(batch["row"].to_pylist(), batch["held"].to_pylist())):
+                mine, at = anchor[first[i] : first[i + 1]].view(np.int64), start[first[i] : first[i + 1]]
+                for shard in held:
+                    chosen = at[np.isin(mine, np.array(shard["anchors"], np.int64))]
+                    for run in np.split(chosen, np.flatnonzero(np.diff(chosen) > WINDOW) + 1):
+                        part = words.join_words(w, np.arange(run[0], run[-1] + WINDOW)).decode()
+                        rows.append({"shard": shard["shard"], "row": row, "start": int(run[0] - w.first[i]), "text": part})
+            kinds = [("shard", pa.int64()), ("row", pa.int64()), ("start", pa.int32()), ("text", pa.string())]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
+
+    return texts.select("row", "text").join(routes, "row").mapInArrow(read, "shard bigint, row bigint, start int, text string")
+
+
 def _locate(shards: DataFrame) -> DataFrame:
     """``row, starts`` of repeated windows, from rows ``task, row, start, codes, text``.
 
@@ -192,7 +213,8 @@ def _locate(shards: DataFrame) -> DataFrame:
         for batch in words.pieces(iter(waiting)):
             w = words.words(batch["text"])
             code = words.hash_words(w)
-            found = [automaton.repeats(row, code[w.of(i)]) for i, row in enumerate(batch["row"].to_pylist())]
+            places = zip(batch["row"].to_pylist(), batch["start"].to_pylist())
+            found = [automaton.repeats(row, start, code[w.of(i)]) for i, (row, start) in enumerate(places)]
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(found, pa.list_(pa.int32()))], ["row", "starts"])
 
     return shards.groupBy("task").applyInArrow(locate, "row bigint, starts array<int>")
@@ -246,26 +268,34 @@ def find_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text") -
     owned = staged(owned, "repeated-windows")
     windows = owned.agg(F.sum(F.size("starts"))).first()[0] or 0
     shards = -(-windows // SHARD_WINDOWS) or 1
-    phrases = staged(_phrases(suspect, owned, shards), "repeated-passages")
+    phrases = _phrases(suspect, owned, shards)
     held = phrases.select("shard", F.explode("anchors").alias("anchor")).distinct()
     routes = staged(
-        suspect.select("row", "n_words", F.explode("anchors").alias("anchor"))
+        suspect.select("row", F.explode("anchors").alias("anchor"))
         .join(held, "anchor")
-        .select("row", "n_words", "shard")
-        .distinct(),
+        .groupBy("row", "shard")
+        .agg(F.collect_list("anchor").alias("anchors"))
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("shard", "anchors")).alias("held")),
         "passage-routes",
     )
     # A shard that many texts need is compiled by several tasks, each streaming some of them.
-    parts = staged(routes.groupBy("shard").agg(F.ceil(F.sum("n_words") / STREAMED_WORDS).alias("parts")), "passage-shards")
+    words_sent = F.sum(F.size("to.anchors") * WINDOW)
+    parts = staged(
+        routes.select(F.explode("held").alias("to"))
+        .groupBy("to.shard")
+        .agg(F.ceil(words_sent / STREAMED_WORDS).alias("parts")),
+        "passage-shards",
+    )
     empty = F.lit(None)
     streamed = (
-        routes.join(parts, "shard")
-        .select("row", F.struct("shard", F.pmod(F.xxhash64("row"), F.col("parts")).alias("part")).alias("task"))
-        .join(suspect.select("row", "text"), "row")
-        .select("task", "row", empty.cast("int").alias("start"), empty.cast("binary").alias("codes"), "text")
+        _segments(suspect, routes)
+        .join(if_small(parts), "shard")
+        .withColumn("task", F.struct("shard", F.pmod(F.xxhash64("row"), F.col("parts")).alias("part")))
+        .select("task", "row", "start", empty.cast("binary").alias("codes"), "text")
     )
     compiled = (
-        phrases.join(parts, "shard")
+        phrases.join(if_small(parts), "shard")
         .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
         .select(F.struct("shard", "part").alias("task"), "row", "start", "codes", empty.cast("string").alias("text"))
     )
