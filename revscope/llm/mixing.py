@@ -19,7 +19,7 @@ from revscope.plans import tables
 # interval where the sample ends are put in order.
 INTERVALS = 1 << 14
 
-# Documents added after the sample to fill what the last one left open, largest first.
+# Documents added after the sample to fill what the last one left open.
 FILLERS = 3
 
 
@@ -84,8 +84,8 @@ def mix_sources(
     never sampled. A null source is a source. Rows equal in id and text draw the same number
     and enter together. Columns of these names in ``documents`` are replaced.
 
-    A source's sampled words never exceed its target; the gap is at most what the last few
-    documents could not fill.
+    Documents are taken whole, so a source meets its target as closely as the sizes of the last
+    few documents allow.
     """
     drawn = [F.col(id), text_of(text)]
     key = F.struct(F.col(source).alias("source"))
@@ -169,20 +169,20 @@ def mix_sources(
 
 
 def _fill(ranked: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add to each source the largest document left out that still fits, the first in rank of these."""
+    """Add to each source the left-out document that brings it closest to its target, if any does."""
     small = cuts.where("last IS NOT NULL").select("key", "last", "filled", "fillers")
     fits = (
         ranked.join(if_small(small), "key")
         .where(
             (F.struct("rank", "draw") > F.col("last"))
             & ~F.array_contains("fillers", F.col("draw"))
-            & (F.col("size") <= F.col("wanted") - F.col("filled"))
+            & (F.col("size") < 2 * (F.col("wanted") - F.col("filled")))
         )
         .groupBy("key", "draw", "rank")
         .agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"), F.first("filled").alias("at"))
-        .where("words <= wanted - at")
+        .where("words < 2 * (wanted - at)")
         .groupBy("key")
-        .agg(F.min_by(F.struct("draw", "words"), F.struct(-F.col("words"), "rank", "draw")).alias("filler"))
+        .agg(F.min_by(F.struct("draw", "words"), F.struct(F.abs(F.col("wanted") - F.col("at") - F.col("words")), "rank", "draw")).alias("filler"))
     )
     return cuts.join(fits, "key", "left").select(
         *(c for c in cuts.columns if c not in ("filled", "fillers")),
