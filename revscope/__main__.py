@@ -1,6 +1,6 @@
 """Command line for the two batch jobs, for use with ``spark-submit``.
 
-    python -m revscope report-job DUMP OUT [--format text|parquet] [--newline crlf]
+    python -m revscope report-job DUMP OUT [--format text|parquet]
     python -m revscope validation-job EXT_ARTICLES EXT_EDITORS REPORT_LINES OUT
 
 or the same arguments after ``spark-submit revscope/__main__.py``. Cluster settings
@@ -26,7 +26,6 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("dump", help="dump location: a Parquet table of records or a folder of dump files")
     report.add_argument("out", help="output folder; each report gets its own subfolder")
     report.add_argument("--format", choices=("parquet", "text"), default="parquet")
-    report.add_argument("--newline", choices=("lf", "crlf"), default="lf", help="line end of text dumps")
 
     validation = sub.add_parser("validation-job", help="pair external counts with saved report counts")
     validation.add_argument("external_articles")
@@ -39,8 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"revscope {args.job}").getOrCreate()
     try:
         if args.job == "report-job":
-            newline = "\r\n" if args.newline == "crlf" else "\n"
-            result = jobs.run_report_job(spark, args.dump, args.out, input_format=args.format, newline=newline)
+            result = jobs.run_report_job(spark, args.dump, args.out, input_format=args.format)
         else:
             result = jobs.run_validation_job(
                 spark, args.external_articles, args.external_editors, args.report_lines, args.out,

@@ -23,14 +23,31 @@ SKETCH_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def _estimate(value: str, lg_k: int):
-    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
+# Groups with an estimate up to this are counted exactly; true counts of up to 100 stay well
+# below it.
+EXACT_UPTO = 150
+
+
+def _distinct_editors(rows: DataFrame, group: str, lg_k: int) -> DataFrame:
+    """``group, n_editors_est``: sketch estimates, exact for small groups."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("editor", lg_k)).cast("double")
+    sketched = rows.groupBy(F.struct(group).alias("_group")).agg(estimate.alias("_est"))
+    small = sketched.where(F.col("_est") <= EXACT_UPTO).select("_group")
+    exact = (
+        rows.select(F.struct(group).alias("_group"), "editor")
+        .join(small, "_group", "left_semi")
+        .groupBy("_group")
+        .agg(F.count_distinct("editor").cast("double").alias("_exact"))
+    )
+    return sketched.join(exact, "_group", "left").select(
+        F.col("_group")[group].alias(group), F.coalesce("_exact", "_est").alias("n_editors_est")
+    )
 
 
 def approx_editors_per_category(revisions: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """``category, n_editors_est``: estimated distinct editors per category."""
     carried = each_token(revisions, ["editor"], "categories", "category")
-    return carried.groupBy("category").agg(_estimate("editor", lg_k).alias("n_editors_est"))
+    return _distinct_editors(carried, "category", lg_k)
 
 
 def approx_top_categories(revisions: DataFrame, k: int = TOP_K, lg_k: int = SKETCH_LG_K) -> DataFrame:
@@ -40,7 +57,7 @@ def approx_top_categories(revisions: DataFrame, k: int = TOP_K, lg_k: int = SKET
 
 def approx_daily_distinct_editors(revisions: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """``edit_date, n_editors_est``: estimated distinct editors per day."""
-    return revisions.groupBy("edit_date").agg(_estimate("editor", lg_k).alias("n_editors_est"))
+    return _distinct_editors(revisions.select("edit_date", "editor"), "edit_date", lg_k)
 
 
 def approx_quantiles(

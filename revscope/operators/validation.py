@@ -41,7 +41,7 @@ def compare_counts(ours: DataFrame, external: DataFrame, key: str) -> DataFrame:
     ``differs``.
     """
     value = F.col("external_value")
-    digits = value.rlike("^[0-9]+$")
+    digits = value.rlike(r"\A[0-9]+\z")
     external_n = F.when(digits, value.try_cast("decimal(38,0)"))
     status = (
         F.when(F.col("n_edits").isNull(), F.lit(MISSING_OURS))

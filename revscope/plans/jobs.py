@@ -113,14 +113,14 @@ def _report_builders() -> dict[str, Callable[[DataFrame], DataFrame]]:
     }
 
 
-def read_dump(spark: SparkSession, path: str, input_format: str = "parquet", newline: str = "\n") -> DataFrame:
+def read_dump(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
     """A dump location as records: a Parquet table of records, or raw dump text files."""
     if not tables.path_exists(spark, path):
         raise FileNotFoundError(f"dump input not found: {path}")
     if input_format == "parquet":
         return read_dump_table(spark, path)
     if input_format == "text":
-        return read_dump_text(spark, path, newline)
+        return read_dump_text(spark, path)
     raise ValueError(f"unknown dump format {input_format!r}; use 'parquet' or 'text'")
 
 
@@ -136,7 +136,6 @@ def run_report_job(
     out_dir: str,
     *,
     input_format: str = "parquet",
-    newline: str = "\n",
 ) -> DataFrame:
     """Parse the dump once and write the ten edit-history reports under ``out_dir``.
 
@@ -147,7 +146,7 @@ def run_report_job(
     ``(a,b)`` tuple lines and four as ``;`` text; every folder is overwritten. Returns one
     row per report with the number of lines read back from its folder.
     """
-    dump = read_dump(spark, dump_path, input_format, newline)
+    dump = read_dump(spark, dump_path, input_format)
     staging = tables.fresh_folder(spark, "report-job")
     try:
         parse_revisions(dump).select(*REPORT_INPUT_COLUMNS).write.parquet(staging)
@@ -278,8 +277,10 @@ def merge_dump_files(spark: SparkSession, dump: DataFrame, table_dir: str) -> Da
     current = _latest_version(spark, table_dir)
     parsed = parse_revisions(dump, carry=("source_file", "landed_at")).where(F.col("rev_id").isNotNull())
     if current is not None:
-        applied = spark.read.parquet(f"{table_dir}/files")
-        parsed = parsed.join(applied, "source_file", "left_anti")
+        # A run stopped between the table and its log leaves files unlogged; they are applied again.
+        if tables.path_exists(spark, f"{table_dir}/files/_SUCCESS"):
+            applied = spark.read.parquet(f"{table_dir}/files")
+            parsed = parsed.join(applied, "source_file", "left_anti")
         existing = spark.read.parquet(current).select(*MERGED_COLUMNS)
         candidates = parsed.select(*MERGED_COLUMNS).unionByName(existing)
         version = int(current.rsplit("=", 1)[1]) + 1

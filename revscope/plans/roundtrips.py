@@ -37,4 +37,5 @@ def csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily = timeline.top_editor_daily_edits(tables.revisions(spark, tables_dir))
     out = tables.fresh_folder(spark, "csv_roundtrip")
     write_csv(daily, out)
-    return read_csv(spark, out, TOP_EDITOR_DAILY_SCHEMA)
+    # The format reads an empty name back as NULL; names are never NULL.
+    return read_csv(spark, out, TOP_EDITOR_DAILY_SCHEMA).fillna("", ["editor"])

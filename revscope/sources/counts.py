@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A saved report line: "(" key "," ASCII digits ")", the key running up to the last comma.
-SAVED_LINE_RE = r"^\((.*),([0-9]+)\)$"
+SAVED_LINE_RE = r"(?s)\A\((.*),([0-9]+)\)\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -20,7 +20,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _fields(line: Column) -> Column:
     """``;`` fields of a line with trailing empty fields removed."""
-    return F.split(F.regexp_replace(line, ";+$", ""), ";")
+    return F.split(F.regexp_replace(line, r";+\z", ""), ";")
 
 
 def external_counts(

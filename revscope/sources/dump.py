@@ -60,25 +60,35 @@ FULL_REVISION_COLUMNS = REVISION_COLUMNS + tuple(name for name, _ in LINK_TAGS)
 )
 
 
+# What begins a record in dump text: only header lines carry this tag.
+RECORD_START = "\nREVISION "
+
+
 def read_dump_table(spark: SparkSession, path: str) -> DataFrame:
     """A dump already split into records: one row per record with its file and landing time."""
     return spark.read.parquet(path).select("record", "source_file", "landed_at")
 
 
-def read_dump_text(spark: SparkSession, path: str, newline: str = "\n") -> DataFrame:
-    """Scan dump text files, one row per blank-line separated record.
+def whole_records(spark: SparkSession, pieces: DataFrame) -> DataFrame:
+    """Records with their file from scanned text (``value``) that was split at ``RECORD_START``."""
+    piece, tag = F.col("value"), RECORD_START[1:]
+    record = F.when(piece.startswith(tag), piece).otherwise(F.concat(F.lit(tag), piece))
+    return pieces.where(F.ltrim("value", F.lit("\r\n")) != "").select(
+        F.rtrim(record, F.lit("\r\n")).alias("record"),
+        F.col("_metadata.file_name").alias("source_file"),
+        file_landing_time(spark).alias("landed_at"),
+    )
 
-    ``newline`` is the files' line separator; records end at a doubled one. The file name
-    becomes ``source_file`` and its modification time ``landed_at``. Runs of extra blank lines
-    only produce empty strings, which are not records and are dropped. Plain and
+
+def read_dump_text(spark: SparkSession, path: str) -> DataFrame:
+    """Scan dump text files, one row per record.
+
+    Records start at a line with the header tag, so files with LF and CRLF line ends can
+    stand side by side. The file name becomes ``source_file`` and its modification time
+    ``landed_at``. Blank lines between records are not part of them. Plain and
     bzip2-compressed files split across tasks without breaking records.
     """
-    raw = spark.read.option("lineSep", newline * 2).text(path)
-    return raw.select(
-        F.col("value").alias("record"),
-        F.col("_metadata.file_name").alias("source_file"),
-        file_landing_time(spark).alias("landed_at"),
-    ).where(F.ltrim("record", F.lit("\r\n")) != "")
+    return whole_records(spark, spark.read.option("lineSep", RECORD_START).text(path))
 
 
 def file_landing_time(spark: SparkSession) -> Column:

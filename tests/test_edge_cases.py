@@ -206,7 +206,15 @@ def test_text_dump_scan(spark, scratch_dir):
     os.makedirs(crlf)
     with open(os.path.join(crlf, "revdump_200603_cccccccc.txt"), "wb") as f:
         f.write(body.replace("\n", "\r\n").encode())
-    assert parse_revisions(read_dump_text(spark, crlf, newline="\r\n")).count() == 200
+    assert parse_revisions(read_dump_text(spark, crlf)).count() == 200
+    assert parse_revisions(read_dump_text(spark, f"{scratch_dir}/*")).count() == 600
+
+
+def test_line_ends_are_part_of_count_lines(spark):
+    lines = spark.createDataFrame([("(a,3)\r",), ("(b,4)\n",), ("(c,5)",)], "line string")
+    assert [r.key for r in read_saved_reports(lines, keep=()).collect()] == ["c"]
+    lines = spark.createDataFrame([("1;Bob;\r",), ("1;Eve;;",)], "line string")
+    assert [r.editor for r in read_external_editor_counts(lines).collect()] == ["Bob"]
 
 
 def test_counts_wide_fills_missing_keys(spark):
