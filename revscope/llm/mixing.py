@@ -143,8 +143,8 @@ def mix_sources(
     cuts = staged(
         targets.join(last, "key", "left").withColumn("fillers", F.array().cast("array<bigint>")), "sample-cuts"
     )
-    for _ in range(FILLERS):
-        cuts = staged(_fill(ranked, cuts), "sample-cuts")
+    for k in range(FILLERS):  # only the last may go beyond the target, by less than it closes
+        cuts = staged(_fill(ranked, cuts, 2 if k == FILLERS - 1 else 1), "sample-cuts")
     inside = (F.col("_rank") > 0) & (
         F.col("_cut.last").isNull()
         | (F.struct(F.col("_rank").alias("rank"), F.col("_draw").alias("draw")) <= F.col("_cut.last"))
@@ -168,19 +168,22 @@ def mix_sources(
     )
 
 
-def _fill(ranked: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add to each source the left-out document that brings it closest to its target, if any does."""
+def _fill(ranked: DataFrame, cuts: DataFrame, most: int) -> DataFrame:
+    """Add to each source the left-out document that brings it closest to its target.
+
+    It has fewer than ``most`` times the missing words, or exactly these.
+    """
     small = cuts.where("last IS NOT NULL").select("key", "last", "filled", "fillers")
     fits = (
         ranked.join(if_small(small), "key")
         .where(
             (F.struct("rank", "draw") > F.col("last"))
             & ~F.array_contains("fillers", F.col("draw"))
-            & (F.col("size") < 2 * (F.col("wanted") - F.col("filled")))
+            & (F.col("size") <= most * (F.col("wanted") - F.col("filled")))
         )
         .groupBy("key", "draw", "rank")
         .agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"), F.first("filled").alias("at"))
-        .where("words < 2 * (wanted - at)")
+        .where(F.col("words") <= most * (F.col("wanted") - F.col("at")))
         .groupBy("key")
         .agg(F.min_by(F.struct("draw", "words"), F.struct(F.abs(F.col("wanted") - F.col("at") - F.col("words")), "rank", "draw")).alias("filler"))
     )
