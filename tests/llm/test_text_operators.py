@@ -105,7 +105,9 @@ def test_mix_meets_targets(spark, medium_dir, empty):
     mixed = mixing.mix_sources(documents, [5, 2, 1])
     rows = mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"), F.first("source_size").alias("size")).collect()
     assert sum(r.target for r in rows) == pytest.approx(1.5 * sum(r["size"] for r in rows))
-    assert all(r.target <= 2 * r["size"] + 1e-6 and abs(r.taken - r.target) <= 0.02 * r.target for r in rows)
+    # About 50 whole documents a source: some cannot come closer than a few percent.
+    assert all(r.target <= 2 * r["size"] + 1e-6 and abs(r.taken - r.target) <= 0.05 * r.target for r in rows)
+    assert sum(r.taken for r in rows) == pytest.approx(sum(r.target for r in rows), rel=0.01)
     assert mixed.where("taken > 2 * size").count() == 0
     assert mixing.mix_sources(empty, [1]).count() == 0
 
