@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revscope.sources.dump import parse_revisions, read_dump_table
 
 DUMP = "revision_dump"
+WATCHED = "watch_dump"
 EXTERNAL_ARTICLES = "ext_article_counts"
 EXTERNAL_EDITORS = "ext_editor_counts"
 REPORT_LINES = "report_lines"
@@ -28,8 +29,8 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_dump_table(spark, table_path(tables_dir, DUMP))
+def dump(spark: SparkSession, tables_dir: str, name: str = DUMP) -> DataFrame:
+    return read_dump_table(spark, table_path(tables_dir, name))
 
 
 def revisions(spark: SparkSession, tables_dir: str, *, full: bool = False, carry=()) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("revision_dump", "ext_article_counts", "ext_editor_counts", "report_lines")
+TABLES = ("revision_dump", "ext_article_counts", "ext_editor_counts", "report_lines", "watch_dump")
 
 
 def _norm(v):
