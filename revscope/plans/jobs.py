@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 
 from revscope.operators import articles, categories, editors, timeline
 from revscope.plans import tables
-from revscope.plans.reports import DAILY_EDITS_SQL, REPORT_CTES
+from revscope.plans.reports import DAILY_EDITS_SQL, REPORT_CTES, TOP_ARTICLES_SQL, TOP_EDITORS_SQL
 from revscope.plans.revisions import REVISIONS_CTE
-from revscope.plans.validation import VALIDATE_ARTICLES_SQL, VALIDATE_EDITORS_SQL
+from revscope.plans.validation import (
+    READ_EXTERNAL_ARTICLE_COUNTS_SQL,
+    READ_EXTERNAL_EDITOR_COUNTS_SQL,
+    VALIDATE_ARTICLES_SQL,
+    VALIDATE_EDITORS_SQL,
+)
 from revscope.sources.counts import (
     read_external_article_counts,
     read_external_editor_counts,
@@ -29,7 +34,7 @@ from revscope.sources.dump import (
     read_dump_table,
     read_dump_text,
 )
-from revscope.sources.report_files import tuple_of, tuple_text, write_csv, write_tuple_text
+from revscope.sources.report_files import read_tuple_text, tuple_of, tuple_text, write_csv, write_tuple_text
 from revscope.operators.validation import pair_counts, saved_report
 
 _REPORT_COUNTS = "\nUNION ALL\n".join(
@@ -55,6 +60,16 @@ UNION ALL
 SELECT 'validate_editors' AS report, count(*) AS n_rows FROM ({VALIDATE_EDITORS_SQL})
 """
 
+REPORT_VALIDATION_CHAIN_SQL = f"""
+SELECT 'top_articles' AS report, title AS key, n_edits, external_value,
+       '((' || title || ',' || external_value || '),(' || title || ',' || n_edits || '))' AS line
+FROM ({TOP_ARTICLES_SQL}) JOIN ({READ_EXTERNAL_ARTICLE_COUNTS_SQL}) USING (title)
+UNION ALL
+SELECT 'top_editors', editor, n_edits, external_value,
+       '((' || editor || ',' || n_edits || '),(' || editor || ',' || external_value || '))'
+FROM ({TOP_EDITORS_SQL}) JOIN ({READ_EXTERNAL_EDITOR_COUNTS_SQL}) USING (editor)
+"""
+
 LOAD_REVISIONS_TABLE_SQL = REVISIONS_CTE + """
 , loaded AS (SELECT source_file, count(*) AS n FROM revisions GROUP BY source_file)
 SELECT d.source_file, count(*) AS n_records, CAST(coalesce(max(l.n), 0) AS BIGINT) AS n_loaded,
@@ -216,6 +231,31 @@ def run_validation_job(
     )
 
 
+def validate_saved_reports(
+    spark: SparkSession, reports_dir: str, external_articles: DataFrame, external_editors: DataFrame, out_dir: str
+) -> DataFrame:
+    """Pair the counts that the report job saved under ``reports_dir`` with external ones.
+
+    The saved ``(key,count)`` text is the only source of our counts. Pairings are written as
+    ``((title,external),(title,ours))`` and ``((editor,ours),(editor,external))`` lines,
+    overwriting, and returned with their ``line``.
+    """
+    out, c = out_dir.rstrip("/"), F.col
+    ours, theirs = tuple_text(c("key"), c("n_edits")), tuple_text(c("key"), c("external_value"))
+    pairings = []
+    for report, external, line in (
+        ("top_articles", read_external_article_counts(external_articles), tuple_of(theirs, ours)),
+        ("top_editors", read_external_editor_counts(external_editors), tuple_of(ours, theirs)),
+    ):
+        saved = read_tuple_text(spark, f"{reports_dir.rstrip('/')}/{report}", "key", "n_edits")
+        pairs = pair_counts(saved, external.toDF("key", "external_value"), "key").select(
+            F.lit(report).alias("report"), "key", "n_edits", "external_value", line.alias("line")
+        )
+        write_tuple_text(pairs, f"{out}/{report}", line=c("line"))
+        pairings.append(pairs)
+    return pairings[0].unionByName(pairings[1])
+
+
 def write_revisions_table(
     spark: SparkSession, dump: DataFrame, revisions_path: str, quarantine_path: str
 ) -> DataFrame:
@@ -265,6 +305,23 @@ def _latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir}/version={versions[-1]}"
 
 
+def _of_new_files(dump: DataFrame, done: DataFrame) -> DataFrame:
+    """Rows of files not in ``done``, chosen by name so that the scan skips the other files' records.
+
+    One name per dump file passes through the planning process.
+    """
+    new = dump.select("source_file").distinct().join(done, "source_file", "left_anti").collect()
+    return dump.where(F.col("source_file").isin([row.source_file for row in new]))
+
+
+def _as_files_land(dump: DataFrame, runs: int = 3) -> list[DataFrame]:
+    """The dump as it stood at ``runs`` moments, each with more landed files than the last."""
+    landed = [row.landed_at for row in dump.select("landed_at").distinct().orderBy("landed_at").collect()]
+    moments = sorted({landed[(len(landed) * k - 1) // runs] for k in range(1, runs + 1)}) if landed else []
+    times = [F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz") for moment in moments]
+    return [dump.where(F.col("landed_at") <= time) for time in times] or [dump]
+
+
 def merge_dump_files(spark: SparkSession, dump: DataFrame, table_dir: str) -> DataFrame:
     """Upsert the dump's well-formed records by ``rev_id`` into a versioned Parquet table.
 
@@ -275,12 +332,11 @@ def merge_dump_files(spark: SparkSession, dump: DataFrame, table_dir: str) -> Da
     writes a new version folder; readers take the newest committed one. Returns the table.
     """
     current = _latest_version(spark, table_dir)
+    # A run stopped between the table and its log leaves files unlogged; they are applied again.
+    if current is not None and tables.path_exists(spark, f"{table_dir}/files/_SUCCESS"):
+        dump = _of_new_files(dump, spark.read.parquet(f"{table_dir}/files"))
     parsed = parse_revisions(dump, carry=("source_file", "landed_at")).where(F.col("rev_id").isNotNull())
     if current is not None:
-        # A run stopped between the table and its log leaves files unlogged; they are applied again.
-        if tables.path_exists(spark, f"{table_dir}/files/_SUCCESS"):
-            applied = spark.read.parquet(f"{table_dir}/files")
-            parsed = parsed.join(applied, "source_file", "left_anti")
         existing = spark.read.parquet(current).select(*MERGED_COLUMNS)
         candidates = parsed.select(*MERGED_COLUMNS).unionByName(existing)
         version = int(current.rsplit("=", 1)[1]) + 1
@@ -291,14 +347,14 @@ def merge_dump_files(spark: SparkSession, dump: DataFrame, table_dir: str) -> Da
     payload = F.struct(*[c for c in MERGED_COLUMNS if c != "rev_id"])
     merged = candidates.groupBy("rev_id").agg(F.max_by(payload, order).alias("_row")).select("rev_id", "_row.*")
     merged.write.mode("overwrite").parquet(f"{table_dir}/version={version}")
-    parsed.select("source_file").distinct().write.mode("append").parquet(f"{table_dir}/files")
+    dump.select("source_file").distinct().write.mode("append").parquet(f"{table_dir}/files")
     return spark.read.parquet(f"{table_dir}/version={version}")
 
 
 def merge_new_dump_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The revisions-by-id table after applying every dump file, in a fresh table folder."""
+    """The revisions-by-id table in a fresh folder, merged several times while dump files land."""
     table_dir = tables.fresh_folder(spark, "revisions_by_id")
-    return merge_dump_files(spark, tables.dump(spark, tables_dir), table_dir)
+    return [merge_dump_files(spark, landed, table_dir) for landed in _as_files_land(tables.dump(spark, tables_dir))][-1]
 
 
 # --- Daily registered edits, maintained file by file ----------------------------------------
@@ -317,7 +373,7 @@ def update_daily_edits(spark: SparkSession, dump: DataFrame, state_dir: str) ->
     counted_path = f"{state}/counted"
     if tables.path_exists(spark, f"{counted_path}/batch=*/_SUCCESS"):
         done = spark.read.parquet(counted_path).select("source_file").distinct()
-        new_rows = dump.join(done, "source_file", "left_anti")
+        new_rows = _of_new_files(dump, done)
     else:
         new_rows = dump
     revisions = parse_revisions(new_rows, carry=("source_file",))
@@ -346,9 +402,9 @@ def update_daily_edits(spark: SparkSession, dump: DataFrame, state_dir: str) ->
 
 
 def incremental_daily_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily registered edits maintained file by file, from a fresh state folder."""
+    """Daily registered edits from a fresh state folder, updated several times while dump files land."""
     state_dir = tables.fresh_folder(spark, "incremental_daily_edits")
-    return update_daily_edits(spark, tables.dump(spark, tables_dir), state_dir)
+    return [update_daily_edits(spark, landed, state_dir) for landed in _as_files_land(tables.dump(spark, tables_dir))][-1]
 
 
 def revision_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,6 +425,14 @@ def revision_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def report_validation_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report job, then external counts paired with the text it saved, in fresh folders."""
+    out = tables.fresh_folder(spark, "report_validation_chain")
+    run_report_job(spark, tables.table_path(tables_dir, tables.DUMP), f"{out}/reports")
+    lists = [tables.load(spark, tables_dir, name) for name in (tables.EXTERNAL_ARTICLES, tables.EXTERNAL_EDITORS)]
+    return validate_saved_reports(spark, f"{out}/reports", *lists, f"{out}/pairings")
+
+
 def load_revisions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the tables folder's dump into fresh revisions and quarantine tables."""
     base = tables.fresh_folder(spark, "load_revisions_table")
@@ -381,10 +445,12 @@ __all__ = [
     "merge_dump_files",
     "merge_new_dump_files",
     "read_dump",
+    "report_validation_chain",
     "revision_report_job",
     "revision_validation_job",
     "run_report_job",
     "run_validation_job",
     "update_daily_edits",
+    "validate_saved_reports",
     "write_revisions_table",
 ]
