@@ -22,15 +22,23 @@ def test_every_module_imports():
         importlib.import_module(name)
 
 
+def imported_modules(path: pathlib.Path) -> set[str]:
+    found = set()
+    for node in ast.walk(ast.parse(path.read_text())):
+        if isinstance(node, ast.Import):
+            found |= {a.name for a in node.names}
+        elif isinstance(node, ast.ImportFrom):
+            found |= {f"{node.module}.{a.name}" for a in node.names}
+    return found
+
+
 def test_imports_stay_inside_the_library_and_its_dependencies():
     allowed = {"revscope", "pyspark", "__future__", "collections", "concurrent", "argparse", "sys",
                "tempfile", "uuid"}
     for name, path in _modules():
-        for node in ast.walk(ast.parse(path.read_text())):
-            if isinstance(node, ast.Import):
-                roots = {a.name.split(".")[0] for a in node.names}
-            elif isinstance(node, ast.ImportFrom):
-                roots = {(node.module or "").split(".")[0]}
-            else:
-                continue
-            assert roots <= allowed, (name, roots - allowed)
+        if name.startswith("revscope.llm"):  # has dependencies of its own
+            continue
+        imported = imported_modules(path)
+        roots = {module.split(".")[0] for module in imported}
+        assert roots <= allowed, (name, roots - allowed)
+        assert not [module for module in imported if module.startswith("revscope.llm")], name
