@@ -5,31 +5,37 @@
    ones, so counting anchors over the corpus finds where repeated windows can be.
 2. Only windows with a repeated anchor are counted themselves. Those seen twice or more are
    confirmed; each belongs to the text and place where it occurs first.
-3. The confirmed windows are dealt into shards by the text they belong to. Each shard compiles
-   an Aho-Corasick automaton and streams the parts of all texts that hold its anchors, which
-   locates every occurrence. All but the first are removed.
+3. Every text is cut into snippets, the windows around one anchor, and each snippet goes to the
+   shard of its anchor. A shard compiles the confirmed windows of its snippets into an
+   Aho-Corasick automaton and streams all its snippets through it, which locates every
+   occurrence. All but the first are removed.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import compress
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.llm import words
-from revscope.llm.staging import if_small, staged
+from revscope.llm.staging import SPACE, if_small, staged
 from revscope.plans import tables
 
 WINDOW, ANCHOR = 20, 10
 
-# Windows of one automaton, and words of the texts that one task streams through it.
-SHARD_WINDOWS = 50_000
-STREAMED_WORDS = 2_000_000
+# Windows of one automaton on average, and snippets that one task streams through it.
+SHARD_WINDOWS, STREAMED_SNIPPETS = 25_000, 80_000
+
+# An anchor with more confirmed windows than this (a common line in many contexts) does not
+# keep its windows together: each goes to a shard of its own.
+ANCHOR_WINDOWS = 10_000
 
 
 def _anchors(w: words.Words, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -37,15 +43,16 @@ def _anchors(w: words.Words, code: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     start, text = words.windows(w, WINDOW)
     if not len(start):
         return start, text, np.empty(0, np.uint64), start
-    at = np.arange(len(code) - ANCHOR + 1)
-    gram = words.hash_spans(code, at, at + ANCHOR)
-    least, where = gram[start], start.copy()
-    for j in range(1, WINDOW - ANCHOR + 1):
-        other = gram[start + j]
-        less = other < least
-        least[less] = other[less]
-        where[less] = start[less] + j
-    return start, text, least, where
+    where = np.arange(len(code) - ANCHOR + 1)
+    least = words.hash_spans(code, where, where + ANCHOR)
+    span, runs = 1, WINDOW - ANCHOR + 1
+    while span < runs:  # the least of `span` runs from each word on
+        step = min(span, runs - span)
+        later = least[step:] < least[:-step]
+        least = np.where(later, least[step:], least[:-step])
+        where = np.where(later, where[step:], where[:-step])
+        span += step
+    return start, text, least[start], where[start]
 
 
 def _anchor_rows(docs: DataFrame) -> DataFrame:
@@ -55,26 +62,22 @@ def _anchor_rows(docs: DataFrame) -> DataFrame:
         for batch in words.pieces(batches):
             w = words.words(batch["text"])
             _, text, anchor, where = _anchors(w, words.hash_words(w))
-            first = np.unique(where, return_index=True)[1]
+            first = np.flatnonzero(np.diff(where, prepend=-1))
             keys = batch["key"].take(pa.array(text[first]))
             yield pa.RecordBatch.from_arrays([keys, pa.array(anchor[first].view(np.int64))], ["key", "anchor"])
 
     return docs.select("key", "text").mapInArrow(read, f"key {docs.schema['key'].dataType.simpleString()}, anchor bigint")
 
 
-def _digest(w: words.Words, keep: np.ndarray) -> str:
-    return hashlib.sha256(words.join_words(w, keep)).hexdigest()
-
-
 def _with_suspects(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     """One row per text: its digest if nothing in it can be repeated, else the text and its repeated anchors."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.pieces(batches):
             w = words.words(batch["text"])
-            clean = batch["anchors"].is_null().to_pylist()
-            digests = [_digest(w, np.arange(w.first[i], w.first[i + 1])) if c else None for i, c in enumerate(clean)]
-            text = pa.array([None if c else t for c, t in zip(clean, batch["text"].to_pylist())], pa.string())
+            raw, suspect = batch["text"].cast(pa.binary()).to_pylist(), batch["anchors"].is_valid().to_pylist()
+            digests = [None if s else hashlib.sha256(b" ".join((t or b"").split())).hexdigest() for t, s in zip(raw, suspect)]
+            text = pa.array([t if s else None for t, s in zip(raw, suspect)], pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(np.diff(w.first)), pa.array(digests, pa.string()), text, batch["anchors"]],
                 ["id", "n_words", "kept_sha256", "text", "anchors"],
@@ -86,7 +89,6 @@ def _with_suspects(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     return joined.mapInArrow(read, fields).withColumn("row", F.monotonically_increasing_id())
 
 
-
 def _suspect_windows(texts: DataFrame) -> DataFrame:
     """``window, row, start`` of every window with a repeated anchor."""
 
@@ -118,106 +120,117 @@ def _listed(lists: pa.Array, text: np.ndarray, anchor: np.ndarray) -> np.ndarray
     return known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own if len(known) else np.zeros(len(own), bool)
 
 
-def _phrases(texts: DataFrame, owned: DataFrame, shards: int) -> DataFrame:
-    """``shard, row, start, codes, anchors``: confirmed windows as runs of words of their first text."""
+def _snippets(texts: DataFrame, owned: DataFrame) -> DataFrame:
+    """``anchor, row, start, text, owned``: the words of all windows around one repeated anchor.
+
+    ``start`` counts words from the start of the text; ``owned`` lists the starts of confirmed
+    windows that occur here first.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.pieces(batches):
             w = words.words(batch["text"])
-            code = words.hash_words(w)
-            start, text, anchor, _ = _anchors(w, code)
-            rows = []
-            first = np.searchsorted(text, np.arange(batch.num_rows))
-            for i, (row, starts) in enumerate(zip(batch["row"].to_pylist(), batch["starts"].to_pylist())):
-                starts = np.unique(starts)
-                for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
-                    a, b = w.first[i] + run[0], w.first[i] + run[-1] + WINDOW
-                    own = np.unique(anchor[first[i] + run[0] : first[i] + run[-1] + 1].view(np.int64))
-                    rows.append({"row": row, "start": int(run[0]), "codes": code[a:b].tobytes(), "anchors": own})
-            yield pa.RecordBatch.from_pylist(
-                rows,
-                pa.schema({"row": pa.int64(), "start": pa.int32(), "codes": pa.binary(), "anchors": pa.list_(pa.int64())}),
+            start, text, anchor, where = _anchors(w, words.hash_words(w))
+            firsts = batch["starts"].fill_null([])
+            owner = np.repeat(np.arange(len(firsts)), firsts.value_lengths().to_numpy(zero_copy_only=False))
+            own = np.zeros(len(start), bool)
+            own[np.searchsorted(text, owner) + firsts.flatten().to_numpy(zero_copy_only=False)] = True
+            chosen = np.flatnonzero(_listed(batch["anchors"], text, anchor))
+            new = np.diff(where[chosen], prepend=-1) > 0
+            a = chosen[new]
+            z = chosen[np.append(np.flatnonzero(new)[1:], len(chosen)) - 1] if len(a) else a
+            raw = w.text.tobytes()
+            spans = zip(w.start[start[a]].tolist(), w.end[start[z] + WINDOW - 1].tolist())
+            place = start - w.first[text]
+            cuts = np.append(0, np.cumsum(own))
+            mine = chosen[own[chosen]]
+            sizes = cuts[z + 1] - cuts[a]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(anchor[a].view(np.int64)),
+                    batch["row"].take(pa.array(text[a])),
+                    pa.array(place[a].astype(np.int32)),
+                    pa.array([raw[i:j] for i, j in spans], pa.binary()).cast(pa.string()),
+                    pa.ListArray.from_arrays(
+                        pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(place[mine].astype(np.int32))
+                    ),
+                ],
+                ["anchor", "row", "start", "text", "owned"],
             )
 
-    found = texts.select("row", "text").join(owned, "row").mapInArrow(
-        read, "row bigint, start int, codes binary, anchors array<bigint>"
+    return (
+        texts.select("row", "text", "anchors")
+        .join(owned, "row", "left")
+        .mapInArrow(read, "anchor bigint, row bigint, start int, text string, owned array<int>")
     )
-    return found.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
-
-
-class _Automaton:
-    """Finds every occurrence of a shard's windows in the words of a text."""
-
-    def __init__(self):
-        self.find = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-        self.row, self.start, self.hash = [], [], []
 
-    def add(self, row: int, start: int, codes: np.ndarray) -> None:
-        letters = tuple((codes & np.uint64(0x7FFFFFFF)).tolist())
-        at = np.arange(len(codes) - WINDOW + 1)
-        for i in at.tolist():
-            self.find.add_word(letters[i : i + WINDOW], len(self.row) + i)
-        self.row += [row] * len(at)
-        self.start += range(start, start + len(at))
-        self.hash += words.hash_spans(codes, at, at + WINDOW).tolist()
 
-    def repeats(self, row: int, at_word: int, code: np.ndarray) -> list[int]:
-        """Starts of windows that occur first elsewhere, in a part of a text from ``at_word`` on."""
-        at = np.arange(max(len(code) - WINDOW + 1, 0))
-        hashes = words.hash_spans(code, at, at + WINDOW)
-        out = []
-        for end, k in self.find.iter(tuple((code & np.uint64(0x7FFFFFFF)).tolist())):
-            start = end - WINDOW + 1
-            if int(hashes[start]) == self.hash[k] and (row, at_word + start) != (self.row[k], self.start[k]):
-                out.append(at_word + start)
-        return out
-
-
-def _segments(texts: DataFrame, routes: DataFrame) -> DataFrame:
-    """``shard, row, start, text``: the parts of each text that can hold a shard's passages."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.pieces(batches):
-            w = words.words(batch["text"])
-            start, text, anchor, _ = _anchors(w, words.hash_words(w))
-            first, rows = np.searchsorted(text, np.arange(batch.num_rows + 1)), []
-            for i, (row, held) in enumerate(zip(batch["row"].to_pylist(), batch["held"].to_pylist())):
-                mine, at = anchor[first[i] : first[i + 1]].view(np.int64), start[first[i] : first[i + 1]]
-                for shard in held:
-                    chosen = at[np.isin(mine, np.array(shard["anchors"], np.int64))]
-                    for run in np.split(chosen, np.flatnonzero(np.diff(chosen) > WINDOW) + 1):
-                        part = words.join_words(w, np.arange(run[0], run[-1] + WINDOW)).decode()
-                        rows.append({"shard": shard["shard"], "row": row, "start": int(run[0] - w.first[i]), "text": part})
-            kinds = [("shard", pa.int64()), ("row", pa.int64()), ("start", pa.int32()), ("text", pa.string())]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
+def _dealt(snippets: DataFrame, shards: int) -> DataFrame:
+    """``shard, row, start, text, owned``: equal windows meet in one shard, whose automaton stays small."""
+    wide = snippets.groupBy("anchor").agg(F.sum(F.size("owned")).alias("n")).where(F.col("n") > ANCHOR_WINDOWS)
+    wide = if_small(staged(wide.select("anchor", F.lit(True).alias("wide")), "wide-anchors"))
+    own_words = F.split("text", f"{SPACE}+")
+
+    def single(i):
+        start = F.col("start") + i
+        return F.struct(
+            start.alias("start"),
+            F.array_join(F.slice(own_words, i + 1, WINDOW), " ").alias("text"),
+            F.filter("owned", lambda s: s == start).alias("owned"),
+        )
+
+    singles = F.transform(F.sequence(F.lit(0), F.size(own_words) - WINDOW), single)
+    parts = F.when(F.col("wide"), singles).otherwise(F.array(F.struct("start", "text", "owned")))
+    key = F.when(F.col("wide"), F.xxhash64("part.text")).otherwise(F.xxhash64("anchor"))
+    return (
+        snippets.join(wide, "anchor", "left")
+        .select("anchor", "wide", "row", F.explode(parts).alias("part"))
+        .select(F.pmod(key, F.lit(shards)).alias("shard"), "row", "part.*")
+    )
 
-    return texts.select("row", "text").join(routes, "row").mapInArrow(read, "shard bigint, row bigint, start int, text string")
 
+def _letters(code: np.ndarray, known: np.ndarray) -> str:
+    """One character per word: its place among the ``known`` words, or 0."""
+    at = np.minimum(np.searchsorted(known, code), len(known) - 1)
+    return np.where(known[at] == code, at + 1, 0).astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
 
-def _locate(shards: DataFrame) -> DataFrame:
-    """``row, starts`` of repeated windows, from rows ``task, row, start, codes, text``.
 
-    Rows with ``codes`` are a shard's phrases and come first; rows with ``text`` are streamed.
-    """
+def _locate(tasks: DataFrame) -> DataFrame:
+    """``row, starts`` of repeated windows, from the snippets ``task, row, start, text, owned``."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, waiting = _Automaton(), []
-        for batch in batches:
-            for row, start, codes in zip(*(batch[c].to_pylist() for c in ("row", "start", "codes"))):
-                if codes is not None:
-                    automaton.add(row, start, np.frombuffer(codes, np.uint64))
-            waiting.append(batch.filter(batch["text"].is_valid()))
-        if not automaton.row:
+        snippets = pa.Table.from_batches(batches).combine_chunks()
+        phrases = snippets.filter(pc.greater(pc.list_value_length(snippets["owned"]), 0)).combine_chunks()
+        if not phrases.num_rows:
             return
-        automaton.find.make_automaton()
-        for batch in words.pieces(iter(waiting)):
+        w = words.words(phrases["text"].chunk(0))
+        code = words.hash_words(w)
+        known = np.unique(code)
+        letters = _letters(code, known)
+        lists = phrases["owned"].chunk(0)
+        of = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+        first_start = lists.flatten().to_numpy(zero_copy_only=False)
+        first_row = phrases["row"].to_numpy()[of]
+        automaton = ahocorasick.Automaton()
+        for k, at in enumerate((w.first[of] + first_start - phrases["start"].to_numpy()[of]).tolist()):
+            automaton.add_word(letters[at : at + WINDOW], k)
+        automaton.make_automaton()
+        for batch in words.pieces(iter(snippets.to_batches())):
             w = words.words(batch["text"])
-            code = words.hash_words(w)
-            places = zip(batch["row"].to_pylist(), batch["start"].to_pylist())
-            found = [automaton.repeats(row, start, code[w.of(i)]) for i, (row, start) in enumerate(places)]
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(found, pa.list_(pa.int32()))], ["row", "starts"])
-
-    return shards.groupBy("task").applyInArrow(locate, "row bigint, starts array<int>")
+            # A character that no phrase has ends each snippet.
+            spaced = np.insert(words.hash_words(w), w.first[1:], np.uint64(0))
+            hits = np.array(list(automaton.iter(_letters(spaced, known))), np.int64).reshape(-1, 2)
+            begin = w.first + np.arange(len(w.first))
+            text = np.searchsorted(begin, hits[:, 0], side="right") - 1
+            start = hits[:, 0] - WINDOW + 1 - begin[text] + batch["start"].to_numpy()[text]
+            row, k = batch["row"].to_numpy()[text], hits[:, 1]
+            again = (row != first_row[k]) | (start != first_start[k])
+            cuts = np.searchsorted(text[again], np.arange(batch.num_rows + 1)).astype(np.int32)
+            starts = pa.ListArray.from_arrays(pa.array(cuts), pa.array(start[again].astype(np.int32)))
+            found = pa.RecordBatch.from_arrays([batch["row"], starts], ["row", "starts"])
+            yield found.filter(pa.array(np.diff(cuts) > 0))
+
+    return tasks.groupBy("task").applyInArrow(locate, "row bigint, starts array<int>")
 
 
 def _remove(found: DataFrame) -> DataFrame:
@@ -227,14 +240,14 @@ def _remove(found: DataFrame) -> DataFrame:
         for batch in words.pieces(batches):
             w = words.words(batch["text"])
             removed, kept = [], []
-            for i, starts in enumerate(batch["starts"].to_pylist()):
+            for i, (text, starts) in enumerate(zip(batch["text"].cast(pa.binary()).to_pylist(), batch["starts"])):
                 change = np.zeros(w.first[i + 1] - w.first[i] + 1, np.int64)
-                starts = np.unique(np.array(starts or [], np.int64))
+                starts = np.unique(np.array(starts.values if starts.is_valid else [], np.int64))
                 change[starts] += 1
                 change[starts + WINDOW] -= 1
                 covered = np.cumsum(change[:-1]) > 0
                 removed.append(int(covered.sum()))
-                kept.append(words.join_words(w, w.first[i] + np.flatnonzero(~covered)).decode("utf-8", "replace"))
+                kept.append(b" ".join(compress(text.split(), (~covered).tolist())).decode("utf-8", "replace"))
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["row", "n_removed", "kept"]
             )
@@ -268,38 +281,17 @@ def find_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text") -
     owned = staged(owned, "repeated-windows")
     windows = owned.agg(F.sum(F.size("starts"))).first()[0] or 0
     shards = -(-windows // SHARD_WINDOWS) or 1
-    phrases = _phrases(suspect, owned, shards)
-    held = phrases.select("shard", F.explode("anchors").alias("anchor")).distinct()
-    routes = staged(
-        suspect.select("row", F.explode("anchors").alias("anchor"))
-        .join(held, "anchor")
-        .groupBy("row", "shard")
-        .agg(F.collect_list("anchor").alias("anchors"))
-        .groupBy("row")
-        .agg(F.collect_list(F.struct("shard", "anchors")).alias("held")),
-        "passage-routes",
-    )
-    # A shard that many texts need is compiled by several tasks, each streaming some of them.
-    words_sent = F.sum(F.size("to.anchors") * WINDOW)
+    dealt = _dealt(staged(_snippets(suspect, owned), "snippets"), shards)
+    # A shard with many snippets is compiled by several tasks, each streaming some of them.
     parts = staged(
-        routes.select(F.explode("held").alias("to"))
-        .groupBy("to.shard")
-        .agg(F.ceil(words_sent / STREAMED_WORDS).alias("parts")),
-        "passage-shards",
-    )
-    empty = F.lit(None)
-    streamed = (
-        _segments(suspect, routes)
-        .join(if_small(parts), "shard")
-        .withColumn("task", F.struct("shard", F.pmod(F.xxhash64("row"), F.col("parts")).alias("part")))
-        .select("task", "row", "start", empty.cast("binary").alias("codes"), "text")
+        dealt.groupBy("shard").agg(F.ceil(F.count("*") / STREAMED_SNIPPETS).alias("parts")), "snippet-shards"
     )
-    compiled = (
-        phrases.join(if_small(parts), "shard")
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-        .select(F.struct("shard", "part").alias("task"), "row", "start", "codes", empty.cast("string").alias("text"))
+    every = F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)
+    one = F.array(F.pmod(F.xxhash64("row"), F.col("parts")))
+    tasks = dealt.join(if_small(parts), "shard").withColumn(
+        "part", F.explode(F.when(F.size("owned") > 0, every).otherwise(one))
     )
-    found = _locate(compiled.unionByName(streamed))
+    found = _locate(tasks.select(F.struct("shard", "part").alias("task"), "row", "start", "text", "owned"))
     starts = found.groupBy("row").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     cleaned = _remove(suspect.select("row", "text").join(starts, "row", "left"))
     return texts.drop("text", "anchors").join(cleaned, "row", "left").select(

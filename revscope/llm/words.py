@@ -135,9 +135,3 @@ def windows(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(counts)), counts)
     skipped = np.cumsum(counts) - counts
     return np.arange(len(text)) - skipped[text] + w.first[:-1][text], text
-
-
-def join_words(w: Words, keep: np.ndarray) -> bytes:
-    """The words at positions ``keep`` joined by single spaces."""
-    raw = w.text.tobytes() if len(keep) * 8 > len(w.text) else w.text
-    return b" ".join(bytes(raw[a:b]) for a, b in zip(w.start[keep].tolist(), w.end[keep].tolist()))

@@ -66,9 +66,10 @@ def test_near_copies(docs, empty):
     assert near_dedup.find_near_copies(empty).count() == 0
 
 
-def test_repeated_passages(docs, empty):
+def without_repeats(rows):
+    """Words, removed words and digest of the rest by id, window by window."""
     seen, expected = set(), {}
-    for i, text, _ in ROWS:
+    for i, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         covered = set()
         for a in range(len(words) - 19):
@@ -78,11 +79,29 @@ def test_repeated_passages(docs, empty):
             seen.add(window)
         kept = " ".join(w for k, w in enumerate(words) if k not in covered)
         expected[i] = (len(words), len(covered), hashlib.sha256(kept.encode()).hexdigest())
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in substring_dedup.find_repeats(docs).collect()}
-    assert got == expected
+    return expected
+
+
+def removed_repeats(docs):
+    return {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in substring_dedup.find_repeats(docs).collect()}
+
+
+def test_repeated_passages(docs, empty):
+    assert removed_repeats(docs) == without_repeats((i, text) for i, text, _ in ROWS)
     assert substring_dedup.find_repeats(empty).count() == 0
 
 
+def test_repeated_passages_around_a_common_line(spark, monkeypatch):
+    line = " ".join(f"common{i}" for i in range(12))
+    rows = [(i, f"{' '.join(f'a{i // 2}b{k}' for k in range(15))}\n\t{line}  {i // 3} end " * (1 + i % 3)) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    expected = without_repeats(rows)
+    assert removed_repeats(docs) == expected
+    for name, size in (("ANCHOR_WINDOWS", 5), ("SHARD_WINDOWS", 50), ("STREAMED_SNIPPETS", 20)):
+        monkeypatch.setattr(substring_dedup, name, size)
+    assert removed_repeats(docs) == expected
+
+
 def test_benchmark_leaks(spark, docs, empty):
     items = spark.createDataFrame([(7, "W5, w6 w7 w8 w9 w10 w11 w12 w13 w14 w15 zz"), (8, "SHORT!"), (9, None)], "item_id int, text string")
     got = {r.doc_id: r.leak for r in decontamination.find_leaks(docs, items).collect()}
