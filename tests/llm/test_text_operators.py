@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import pathlib
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -149,6 +151,29 @@ def test_licenses(spark):
     assert got == {0: (["MIT"], False), 1: (["Apache-2.0"], True), 2: ([], False), 3: ([], False)}
 
 
+def test_full_license_texts_and_headers(spark):
+    folder = pathlib.Path(licenses.__file__).parent / "license_texts"
+    texts = {f.name.removesuffix(".txt"): f.read_text() for f in folder.iterdir()}
+    rows = [(name, text, name, True) for name, text in texts.items()]
+    # The same texts with other line ends, line lengths and copyright lines.
+    for name, text in texts.items():
+        paragraphs = [p if "Copyright " in p else textwrap.fill(p, 50, break_long_words=False) for p in re.split(r"\n\s*\n", text)]
+        wrapped = "\n\n".join(["Copyright (c) 2020 A. Author\nAll rights reserved.", *paragraphs]).replace("\n", "\r\n")
+        rows.append((f"{name} wrapped", wrapped, name, True))
+    apache = texts["Apache-2.0"]
+    header = textwrap.dedent(apache[apache.index("   Copyright [yyyy]") :])
+    gpl = texts["GPL-2"]
+    gpl = gpl[gpl.index("    This program is free software") : gpl.index("Also add information on how")]
+    rows += [
+        ("apache header", textwrap.indent(header, " * ", lambda _: True) + "\n\nimport os\n", "Apache-2.0", False),
+        ("gpl header", textwrap.indent(gpl, "# ", lambda _: True) + "\n\nimport os\n", "GPL-2", False),
+        ("mit in code", f"/*\n{textwrap.fill(texts['MIT'].split(chr(10))[0], 60)}\n*/\n\nint main;\n", "MIT", False),
+    ]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id string, text string")
+    got = {r.doc_id: (r.licenses, r.whole_text) for r in licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()}
+    assert got == {i: ([name], whole) for i, _, name, whole in rows}
+
+
 def test_surrogates(spark, monkeypatch):
     # Made-up people, addresses and numbers.
     texts = ["Mrs. Anna Weber, anna.weber@mail1.example.com, +1 (377) 555-0271", "Weber wrote to ANNA.WEBER@MAIL1.EXAMPLE.COM", "Ask Frau Weber", None, "no data 12"]
