@@ -2,7 +2,8 @@
 
 A surrogate is drawn from the entity and a secret key, so the same person, address or number
 gets the same surrogate wherever it occurs. It keeps the entity's format: separators, letter
-case, number of digits, script, and a name's gender. Surrogates are checked over the whole
+case, number of digits, script, and a name's gender. A name is one entity under all forms of
+address; the gender of a given name is what they tell over the whole corpus. Surrogates are checked over the whole
 corpus: where two entities drew the same one, or one that occurs as a real entity, all but
 the first draw again, until different entities have different surrogates.
 """
@@ -80,7 +81,7 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
         for m in _TITLED.finditer(text):
             *given, surname = m[2].split(" ")
             gender = _GENDER[m[1]]
-            names.setdefault(surname, f"surname-{gender}")
+            names.setdefault(surname, "surname")
             names |= {name: f"given-{gender}" for name in given if names.get(name, "given-n") == "given-n"}
         if names:
             parts = re.compile(r"\b(?:" + "|".join(map(re.escape, sorted(names, key=len, reverse=True))) + r")\b")
@@ -117,7 +118,9 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     script = "cyrillic" if re.search("[а-яё]", value) else "latin"
     if kind.startswith("surname"):
         name = "".join(SYLLABLES[script][draws.below(len(SYLLABLES[script]))] for _ in range(4))
-        return name + {"cyrillic-f": "ва", "cyrillic-m": "в"}.get(f"{script}-{kind[-1]}", "n")
+        if script == "latin":
+            return name + "n"
+        return name + ("ва" if value[-1] in "ая" else "в" if value[-1] in "внй" else "ко")
     if kind.startswith("given"):
         names = GIVEN[script, kind[-1]]
         more = "".join(SYLLABLES[script][draws.below(len(SYLLABLES[script]))] for _ in range(attempt))
@@ -180,6 +183,20 @@ def _draw(entities: DataFrame, key: bytes) -> DataFrame:
     )
 
 
+def _one_kind_each(found: DataFrame) -> DataFrame:
+    """``kind, value, kinds``: each entity once, with the kinds it was found as.
+
+    Only given names are found as several kinds, by gender. One that is told of one gender has
+    that; one that is told of both or of none is neutral.
+    """
+    told = F.array_remove("kinds", "given-n")
+    return (
+        found.groupBy(F.substring_index("kind", "-", 1).alias("type"), "value")
+        .agg(F.collect_set("kind").alias("kinds"))
+        .select(F.when(F.size(told) == 1, F.element_at(told, 1)).otherwise("given-n").alias("kind"), "value", "kinds")
+    )
+
+
 def _distinct_draws(entities: DataFrame, key: bytes) -> DataFrame:
     """Entities with the attempt at which every one has a surrogate of its own."""
     drawn = staged(_draw(entities.withColumn("attempt", F.lit(0)), key), "surrogates")
@@ -209,16 +226,24 @@ def replace_entities(documents: DataFrame, key: bytes, id: str = "doc_id", text:
     byte for byte; a null text stays null with 0 replacements. Repeated ids are no matter.
     An existing column ``n_replaced`` is replaced, all others pass through.
 
-    Surrogates are computed where they are needed; only entities that had to draw again are
-    looked up, by document.
+    Surrogates are computed where they are needed; only entities that had to draw again,
+    and given names whose gender other documents tell, are looked up, by document.
     """
     documents = documents.drop("n_replaced")
     found = staged(_occurrences(documents, id, text), "entities")
-    drawn = _distinct_draws(found.select("kind", "value").distinct(), key)
+    entities = staged(_one_kind_each(found), "distinct-entities")
+    drawn = _distinct_draws(entities.select("kind", "value"), key)
+    changed = (
+        entities.join(drawn.select("kind", "value", "attempt"), ["kind", "value"])
+        .where("attempt > 0 OR size(kinds) > 1")
+        .select(F.explode("kinds").alias("found_as"), "value", "kind", "attempt")
+        .where("attempt > 0 OR found_as <> kind")
+    )
     redrawn = (
-        found.join(drawn.where("attempt > 0").select("kind", "value", "attempt"), ["kind", "value"])
+        found.withColumnRenamed("kind", "found_as")
+        .join(changed, ["found_as", "value"])
         .groupBy(F.col("row").alias("_row"))
-        .agg(F.collect_list(F.struct("kind", "value", "attempt")).alias("_redrawn"))
+        .agg(F.collect_list(F.struct("found_as", "value", "kind", "attempt")).alias("_redrawn"))
     )
     joined = documents.withColumn("_row", F.struct(F.col(id).alias("id"))).join(
         if_small(staged(redrawn, "redrawn-entities"), 10_000), "_row", "left"
@@ -232,10 +257,11 @@ def replace_entities(documents: DataFrame, key: bytes, id: str = "doc_id", text:
                 entities = find_entities(body) if body else []
                 counts.append(len(entities))
                 if entities:
-                    attempts = {(r["kind"], r["value"]): r["attempt"] for r in batch["_redrawn"][i].as_py() or []}
+                    redrawn = {(r["found_as"], r["value"]): (r["kind"], r["attempt"]) for r in batch["_redrawn"][i].as_py() or []}
                     out, end = [], 0
                     for a, b, kind, value in entities:
-                        stand_in = surrogate(kind, value, key, attempts.get((kind, value), 0))
+                        drawn_as, attempt = redrawn.get((kind, value), (kind, 0))
+                        stand_in = surrogate(drawn_as, value, key, attempt)
                         out += [body[end:a], _in_form_of(body[a:b], kind, stand_in)]
                         end = b
                     texts[i] = "".join([*out, body[end:]])

@@ -190,6 +190,15 @@ def test_surrogates(spark, monkeypatch):
     assert len(set(drawn)) < 12
 
 
+def test_names_keep_one_surrogate_under_all_titles(spark):
+    # Made-up people.
+    texts = ["Frau Anna Weber", "Dr Weber", "Dr Anna Weber", "Herr Weber", "Г-жа Иванова", "Dr Иванова", "Mr Kim Lee", "Ms Kim Lee"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = [r.text.split(" ", 1)[1] for r in pii.replace_entities(docs, b"key").orderBy("doc_id").collect()]
+    assert got[0] == got[2] and got[0].split()[1] == got[1] == got[3] != "Weber"
+    assert got[4] == got[5] != "Иванова" and got[4].endswith("ва") and got[6] == got[7] != "Kim Lee"
+
+
 def test_quality_on_held_out_labels(spark, medium_dir, empty):
     rows = quality.document_quality(spark, medium_dir).join(tables.load(spark, medium_dir, "labels"), "doc_id")
     held = rows.where("held_out").collect()
