@@ -7,13 +7,18 @@ last three, and pairs of them. Frequent words are members of their own; the rest
 members by their last letters. The last step uses counts with one added, so every word, seen
 or not, has a probability.
 
+What follows each single word is counted as well, for all words and all pairs of the corpus.
+After a word that was followed by ``t`` different words in ``c`` places, a word that followed
+it ``n`` times has the probability ``(n + t * p) / (c + t)``, where ``p`` is that of the
+classes (Witten-Bell). These counts grow with the corpus and stay a partitioned table.
+
 Features start from the words' own frequencies and are trained by gradient steps: every task
 steps through its documents, and the changes of all tasks are averaged after each round.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.llm import words
-from revscope.llm.staging import staged
+from revscope.llm.staging import if_small, staged
 from revscope.plans import tables
 
 CLASSES = 32
@@ -31,6 +36,8 @@ OWN = CLASSES * CLASSES // 2  # members that hold one frequent word each; as man
 # Counts of this many most frequent words travel with every task (16 bytes each); counts of
 # all other words are joined.
 HEAD_WORDS = 200_000
+# As many of the most frequent pairs travel too; all other pairs are joined.
+HEAD_PAIRS = 200_000
 
 # Hashed feature slots; with 32 weights of 4 bytes each this is the size of the model.
 PAIR_SLOTS, MEMBER_SLOTS = 1 << 13, 1 << 14
@@ -51,6 +58,7 @@ class Model(NamedTuple):
     head: np.ndarray  # hashes of the most frequent words, sorted
     head_count: np.ndarray
     head_leaf: np.ndarray  # -1 where the word shares a member
+    head_left: np.ndarray  # log share that each word leaves to words that never followed it
     log_size: np.ndarray  # log of words and kinds in each leaf, for the last step
     start: np.ndarray  # (1 + CLASSES, CLASSES) logs of class and member frequencies
     weight: np.ndarray  # (SLOTS, CLASSES)
@@ -66,40 +74,84 @@ def _tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(words.hash_words(w), ends, _END), np.insert(shared, ends, OWN), doc
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word, leaf, n``: how often each word (by hash) occurs in the column ``text``."""
+def _counted(texts: DataFrame, keys: Callable[[pa.Array], list[np.ndarray]], names: list[str]) -> DataFrame:
+    """``names, n``: how often each value of the first key occurs; the others go with it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((3, 0), np.int64)
-
         def merged(parts):
-            word, leaf, n = np.concatenate(parts, axis=1)
-            order = np.argsort(word, kind="stable")
-            new = np.flatnonzero(np.diff(word[order], prepend=~word[order][:1]))
-            return np.stack([word[order][new], leaf[order][new], np.add.reduceat(n[order], new)])
+            *rows, n = np.concatenate(parts, axis=1)
+            order = np.argsort(rows[0], kind="stable")
+            new = np.flatnonzero(np.diff(rows[0][order], prepend=~rows[0][order][:1]))
+            return np.stack([*(r[order][new] for r in rows), np.add.reduceat(n[order], new)])
 
-        waiting, size = [held], 0
+        waiting, size = [], 0
         for batch in words.pieces(batches):
-            word, leaf, _ = _tokens(batch["text"])
-            waiting.append(np.stack([word.view(np.int64), leaf, np.ones(len(word), np.int64)]))
-            size += len(word)
+            rows = keys(batch["text"])
+            waiting.append(np.stack([*rows, np.ones(len(rows[0]), np.int64)]))
+            size += len(rows[0])
             if size > COUNTED_WORDS:
                 held, size = merged(waiting), 0
                 waiting = [held]
                 if held.shape[1] > COUNTED_WORDS:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], ["word", "leaf", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], [*names, "n"])
                     waiting = []
-        if waiting and (held := np.concatenate(waiting, axis=1)).shape[1]:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in merged([held])], ["word", "leaf", "n"])
+        if waiting and sum(part.shape[1] for part in waiting):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in merged(waiting)], [*names, "n"])
+
+    rows = texts.select("text").mapInArrow(count, ", ".join(f"{name} bigint" for name in [*names, "n"]))
+    return rows.groupBy(names[0]).agg(*(F.min(name).alias(name) for name in names[1:]), F.sum("n").alias("n"))
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word, leaf, n``: how often each word (by hash) occurs in the column ``text``."""
+
+    def keys(text: pa.Array) -> list[np.ndarray]:
+        word, leaf, _ = _tokens(text)
+        return [word.view(np.int64), leaf]
+
+    return _counted(texts, keys, ["word", "leaf"])
+
+
+def _pairs(word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word with the one before it, and that one; the end of a text starts the next."""
+    before = np.concatenate([np.array([_END], np.uint64), word[:-1]])
+    return words.mix(before * np.uint64(0x9E3779B97F4A7C15) + word).view(np.int64), before
 
-    rows = texts.select("text").mapInArrow(count, "word bigint, leaf bigint, n bigint")
-    return rows.groupBy("word").agg(F.min("leaf").alias("leaf"), F.sum("n").alias("n"))
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``pair, before, word, n``: how often each word follows each other one."""
+
+    def keys(text: pa.Array) -> list[np.ndarray]:
+        word = _tokens(text)[0]
+        pair, before = _pairs(word)
+        return [pair, before.view(np.int64), word.view(np.int64)]
+
+    return _counted(texts, keys, ["pair", "before", "word"])
+
+
+def _followed(vocabulary: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``vocabulary`` with the different words that follow each word, and the log share left to new ones."""
+    after = pairs.groupBy(F.col("before").alias("word")).agg(F.count("*").alias("followers"))
+    left = F.log(F.col("followers") / (F.col("n") + F.col("followers")))
+    return vocabulary.join(after, "word").withColumn("left", left)
+
+
+def _gains(pairs: DataFrame, vocabulary: DataFrame, own: list[int]) -> DataFrame:
+    """``pair, n, gain``: log of a pair's count against what its first word leaves to new words.
+
+    Words that share a member have their own count taken out, as scoring has not put it in yet.
+    """
+    counts = if_small(vocabulary.select("word", F.log(F.col("n") + 1.0).alias("count")), HEAD_WORDS)
+    before = if_small(vocabulary.select(F.col("word").alias("before"), "followers"), HEAD_WORDS)
+    count = F.when(F.col("word").isin(own), 0.0).otherwise(F.col("count")) if own else F.col("count")
+    gain = F.log(F.col("n") / F.col("followers")) - count
+    return pairs.join(counts, "word").join(before, "before").select("pair", "n", gain.alias("gain"))
 
 
 def untrained(vocabulary: DataFrame) -> Model:
     """The model that knows word frequencies only."""
     head = vocabulary.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
-    word, n = (head[c].to_numpy() for c in ("word", "n"))
+    word, n, left = (head[c].to_numpy() for c in ("word", "n", "left"))
     leaf = np.full(len(word), -1)
     leaf[:OWN] = np.arange(min(OWN, len(word)))
     own = [int(x) for x in word[:OWN]]
@@ -115,7 +167,7 @@ def untrained(vocabulary: DataFrame) -> Model:
     log_size = np.log(total)
     log_size[:OWN] = 0
     return Model(
-        word.view(np.uint64)[order], n[order], leaf[order], log_size, start.astype(np.float32),
+        word.view(np.uint64)[order], n[order], leaf[order], left[order], log_size, start.astype(np.float32),
         np.zeros((SLOTS, CLASSES), np.float32),
     )
 
@@ -252,17 +304,21 @@ def score_texts(documents: DataFrame, train: Column, id: str = "doc_id", text: s
     """
     docs = documents.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     learned = docs.where("train")
-    vocabulary = staged(count_words(learned), "vocabulary")
+    pairs = staged(count_pairs(learned), "word-pairs")
+    vocabulary = staged(_followed(count_words(learned), pairs), "vocabulary")
     n, kinds = (int(x or 0) for x in vocabulary.agg(F.sum("n"), F.count("*")).first())
     model = untrained(vocabulary)
     for k in range(ROUNDS):
         model = train_round(learned.where(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == k), model)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = ["id", "n_tokens", "n_known", "counts", "model", "rare"]
+    own = [int(w) for w in model.head[model.head_leaf >= 0].view(np.int64)]
+    gains = staged(_gains(pairs, vocabulary, own), "pair-gains")
+    frequent = gains.orderBy(F.desc("n"), "pair").limit(HEAD_PAIRS).toArrow().sort_by("pair")
+    shared = docs.sparkSession.sparkContext.broadcast((model, frequent["pair"].to_numpy(), frequent["gain"].to_numpy()))
+    names = ["id", "n_tokens", "n_known", "counts", "model", "rare", "pairs", "alone"]
     kind = docs.schema["id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+        m, head_pair, head_gain = shared.value
         for batch in words.pieces(batches):
             word, of_rest, doc = _tokens(batch["text"])
             count, leaf = _head(m, word, of_rest)
@@ -272,35 +328,56 @@ def score_texts(documents: DataFrame, train: Column, id: str = "doc_id", text: s
                 logs[b] = _errors(m, m.weight, slots[:, b], leaf[b])[0] - m.log_size[leaf[b]]
             seen, rare = count > 0, word[count < 0].view(np.int64)
             counts = np.where(seen, np.log(np.maximum(count, 0) + 1.0), 0)
+            pair, alone = _pairs(word)[0], logs.copy()
             logs += np.where(leaf < OWN, 0, counts)
+            joined = np.ones(len(pair), bool)
+            if len(head_pair):
+                at = np.minimum(np.searchsorted(head_pair, pair), len(head_pair) - 1)
+                joined = head_pair[at] != pair
+                logs += np.where(joined, 0, np.logaddexp(0, head_gain[at] - alone))
+                # Every word is what the next one follows, and the end of a text what its first word follows.
+                of_head = np.minimum(np.searchsorted(m.head, word), len(m.head) - 1)
+                logs += np.where(m.head[of_head] == word, m.head_left[of_head], 0)
             n_docs = batch.num_rows
-            cut = np.concatenate([[0], np.cumsum(np.bincount(doc[count < 0], minlength=n_docs))]).astype(np.int32)
+
+            def lists(values, chosen):
+                cut = np.concatenate([[0], np.cumsum(np.bincount(doc[chosen], minlength=n_docs))]).astype(np.int32)
+                return pa.ListArray.from_arrays(pa.array(cut), pa.array(values))
+
             sums = [np.bincount(doc, v, n_docs) for v in (counts, logs)]
             sizes = [np.bincount(doc, v, n_docs).astype(np.int64) for v in (np.ones(len(doc)), seen)]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], *map(pa.array, sizes), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(cut), pa.array(rare))],
+                [batch["id"], *map(pa.array, sizes), *map(pa.array, sums), lists(rare, count < 0), lists(pair[joined], joined), lists(alone[joined].astype(np.float32), joined)],
                 names,
             )
 
-    fields = f"id {kind}, n_tokens bigint, n_known bigint, counts double, model double, rare array<bigint>"
+    fields = f"id {kind}, n_tokens bigint, n_known bigint, counts double, model double, rare array<bigint>, pairs array<bigint>, alone array<float>"
     scored = staged(
         docs.select("id", "text").mapInArrow(score, fields).withColumn("row", F.monotonically_increasing_id()), "text-scores"
     )
     rare = (
         scored.select("row", F.explode("rare").alias("word"))
-        .join(vocabulary.select("word", "n"), "word")
+        .join(vocabulary.select("word", "n", "left"), "word")
+        .groupBy("row")
+        .agg(F.sum(F.log(F.col("n") + 1.0)).alias("rare_counts"), F.sum("left").alias("rare_left"), F.count("*").alias("rare_known"))
+    )
+    followed = (
+        scored.select("row", F.explode(F.arrays_zip("pairs", "alone")).alias("at"))
+        .select("row", F.col("at.pairs").alias("pair"), "at.alone")
+        .join(gains.select("pair", "gain"), "pair")
         .groupBy("row")
-        .agg(F.sum(F.log(F.col("n") + 1.0)).alias("rare_counts"), F.count("*").alias("rare_known"))
+        .agg(F.sum(F.log1p(F.exp(F.col("gain") - F.col("alone")))).alias("gained"))
     )
     more = F.coalesce("rare_counts", F.lit(0.0))
     to_log10 = float(np.log(10))
-    return scored.join(rare, "row", "left").select(
+    sequences = F.coalesce("rare_left", F.lit(0.0)) + F.coalesce("gained", F.lit(0.0))
+    return scored.join(rare, "row", "left").join(followed, "row", "left").select(
         F.col("id").alias(id),
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         ((F.col("counts") + more - F.col("n_tokens") * float(np.log(n + kinds + 1))) / to_log10).alias("base_score"),
-        ((F.col("model") + more) / to_log10).alias("score"),
+        ((F.col("model") + more + sequences) / to_log10).alias("score"),
     )
 
 

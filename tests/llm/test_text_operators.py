@@ -212,3 +212,19 @@ def test_language_model_beats_word_counts(spark, medium_dir, empty):
     held = [r for r in rows if r.held_out]
     assert sum(r.score for r in held) > 0.97 * sum(r.base_score for r in held)
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
+
+
+def test_language_model_learns_what_follows_rare_words(spark, monkeypatch):
+    # 1,500 pairs of made-up words, each as rare as the others; held-out texts keep or break them.
+    rows = [(i, " ".join(f"a{k}x b{k}y" for k in range(i % 50, 1500, 50)), True) for i in range(200)]
+    rows += [(1000, "a700x b700y a900x b900y", False), (1001, "a700x b900y a900x b700y", False)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, train boolean")
+
+    def scores():
+        return {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("train")).where("doc_id >= 1000").collect()}
+
+    kept = scores()
+    assert kept[1000] > kept[1001] + 4
+    monkeypatch.setattr(language_model, "HEAD_PAIRS", 10)  # the same from the joined table
+    monkeypatch.setattr(language_model, "HEAD_WORDS", 600)
+    assert scores() == pytest.approx(kept, rel=1e-3)
