@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -30,6 +31,9 @@ NUMBERS = re.compile(
     r"|(?P<card>(?<!\d)\d{4}([ -]?)\d{4}\4\d{4}\4\d{1,7}(?!\d))"
     r"|(?P<phone>(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d))"
     r"|(?P<ssn>(?<!\d)\d{3}-\d{2}-\d{4}(?!\d))"
+    r"|(?P<national>(?<![\w.+-])(?:(?:1[ .-])?[2-9]\d{2}(?P<gap>[ .-])\d{3}(?P=gap)\d{4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4})(?![\w-]|\.\d))"
+    r"|(?P<key>(?<![\w-])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|AIza[\w-]{35}|xox[abprs]-[\w-]{10,}|sk-[\w-]{20,})(?![\w-]))"
+    r"|(?P<ipv6>(?<![\w:.])[0-9a-fA-F]{0,4}(?:(?::[0-9a-fA-F]{0,4}){1,7}:[0-9a-fA-F]{1,4}|(?::[0-9a-fA-F]{1,4}){0,6}::)(?!\w|:[\w:]|\.\d))"
 )
 _DIGITS = re.compile(r"[0-9]+")
 
@@ -61,6 +65,14 @@ _TITLE_STARTS = [f"{t}{end}" for group in TITLES.values() for t in group for end
 _GENDER = {t: gender for gender, group in TITLES.items() for t in group}
 
 
+def _ipv6(text: str) -> str | None:
+    """The short form of an address; None for times, code and other text with colons."""
+    try:
+        return str(ipaddress.IPv6Address(text)) if re.search(r"\d", text) else None
+    except ValueError:
+        return None
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """``start, end, kind, value`` of every entity in order; equal values are one entity.
 
@@ -74,8 +86,15 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
         if digit.start() >= line:
             start, line = text.rfind("\n", 0, digit.start()) + 1, text.find("\n", digit.end()) % (len(text) + 1)
             for m in NUMBERS.finditer(text, start, line):
-                value = m[0].lower() if m.lastgroup in ("secret", "ip") else re.sub(r"\D", "", m[0])
-                found.append((*m.span(), m.lastgroup, value))
+                kind = "phone" if m.lastgroup == "national" else m.lastgroup
+                if kind == "ipv6":
+                    if (value := _ipv6(m[0])) is None:
+                        continue
+                elif kind == "key":
+                    value = m[0]
+                else:
+                    value = m[0].lower() if kind in ("secret", "ip") else re.sub(r"\D", "", m[0])
+                found.append((*m.span(), kind, value))
     if any(start in text for start in _TITLE_STARTS):
         names = {}
         for m in _TITLED.finditer(text):
@@ -127,6 +146,12 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         return names[draws.below(len(names))].lower() + ("-" + more if more else "")
     if kind == "ip":
         return "10." + ".".join(str(draws.below(256)) for _ in range(3))
+    if kind == "ipv6":  # the range for documentation
+        return "2001:db8:" + ":".join(f"{1 + draws.below(65535):x}" for _ in range(6))
+    if kind == "key":  # what tells the issuer stays
+        sets = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+        start = 3 if value.startswith("sk-") else 4
+        return value[:start] + "".join(next((s[draws.below(len(s))] for s in sets if c in s), c) for c in value[start:])
 
     def alike(text: str, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
         return "".join(
@@ -150,6 +175,8 @@ def _in_form_of(original: str, kind: str, stand_in: str) -> str:
     if kind in ("card", "phone", "ssn"):
         digits = iter(stand_in)
         return "".join(next(digits) if c.isdigit() else c for c in original)
+    if kind == "key":
+        return stand_in
     if original.isupper():
         return stand_in.upper()
     return stand_in.title() if kind.startswith(("given", "surname")) and original[:1].isupper() else stand_in
@@ -221,8 +248,10 @@ def _distinct_draws(entities: DataFrame, key: bytes) -> DataFrame:
 def replace_entities(documents: DataFrame, key: bytes, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with surrogates in ``text`` and their number in ``n_replaced``.
 
-    Finds e-mail addresses, telephone, card and social security numbers, IPv4 addresses,
-    long hexadecimal secrets, and names after a form of address. Texts without any stay
+    Finds e-mail addresses, card and social security numbers, IPv4 and IPv6 addresses, long
+    hexadecimal secrets, keys of common services by their prefix, and names after a form of
+    address. Telephone numbers are found with a country code, in the North American format, and
+    with a leading 0 and a separated area code. Texts without any stay
     byte for byte; a null text stays null with 0 replacements. Repeated ids are no matter.
     An existing column ``n_replaced`` is replaced, all others pass through.
 

@@ -190,6 +190,19 @@ def test_surrogates(spark, monkeypatch):
     assert len(set(drawn)) < 12
 
 
+def test_national_numbers_addresses_and_keys():
+    # Made-up numbers, addresses and keys.
+    for text, kind in {
+        "555-123-4567": "phone", "(555) 123-4567": "phone", "1 555 123 4567": "phone", "020 7946 0958": "phone",
+        "2001:db8:0:0:0:0:0:7": "ipv6", "fe80::1": "ipv6", "fe80::": "ipv6", "AKIA" + "Q7" * 8: "key", "ghp_" + "a1B" * 12: "key",
+        "sk-" + "x9Y" * 8: "key",
+    }.items():
+        ((start, end, found, value),) = pii.find_entities(f"Use {text}, now.")
+        assert (start, end, found) == (4, 4 + len(text), kind)
+        assert pii._in_form_of(text, kind, pii.surrogate(kind, value, b"key")) != text
+    assert pii.find_entities("at 12:30:45 on 2020-01-02, std::x1, 1.555.123, 3 400 500") == []
+
+
 def test_names_keep_one_surrogate_under_all_titles(spark):
     # Made-up people.
     texts = ["Frau Anna Weber", "Dr Weber", "Dr Anna Weber", "Herr Weber", "Г-жа Иванова", "Dr Иванова", "Mr Kim Lee", "Ms Kim Lee"]
