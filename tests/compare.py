@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("revision_dump", "ext_article_counts", "ext_editor_counts", "report_lines", "watch_dump")
+TABLES = ("revision_dump", "ext_article_counts", "ext_editor_counts", "report_lines", "watch_dump", "documents")
 
 
 def _norm(v):
