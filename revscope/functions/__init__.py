@@ -7,7 +7,7 @@ from revscope.functions.columns import (
     first_lines,
     header_tokens,
     is_anonymous,
-    normalized_record,
+    without_carriage_return,
     parse_edit_date,
     parse_timestamp,
     record_lines,
@@ -23,7 +23,7 @@ __all__ = [
     "first_lines",
     "header_tokens",
     "is_anonymous",
-    "normalized_record",
+    "without_carriage_return",
     "parse_edit_date",
     "parse_timestamp",
     "record_lines",

@@ -32,14 +32,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def normalized_record(record: Column | str) -> Column:
-    """The record with CRLF line ends turned into LF and leading newlines removed.
-
-    This rewrites the whole text; ``first_lines`` gets the two lines the reports need
-    without touching the rest of a long record.
-    """
-    text = F.regexp_replace(_col(record), "\r\n", "\n")
-    return F.regexp_replace(text, "^\n+", "")
+def without_carriage_return(line: Column | str) -> Column:
+    """The line without the carriage return of a CRLF line end."""
+    text = _col(line)
+    return F.when(text.endswith("\r"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
 
 
 def without_leading_newlines(record: Column | str) -> Column:
@@ -67,8 +63,8 @@ def first_lines(record: Column | str) -> tuple[Column, Column]:
     ended0 = F.instr(two, "\n") > 0
     raw1 = F.substring_index(two, "\n", -1)
     ended1 = F.octet_length(two) < F.octet_length(rec)
-    line0 = F.when(ended0, F.regexp_replace(raw0, "\r$", "")).otherwise(raw0)
-    line1 = F.when(ended1, F.regexp_replace(raw1, "\r$", "")).when(ended0, raw1)
+    line0 = F.when(ended0, without_carriage_return(raw0)).otherwise(raw0)
+    line1 = F.when(ended1, without_carriage_return(raw1)).when(ended0, raw1)
     return line0, line1
 
 

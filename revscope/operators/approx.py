@@ -1,9 +1,9 @@
 """Approximate distinct counts and quantiles for dumps too large for exact distinct pairs.
 
 Distinct editors are estimated with HyperLogLog sketches (``hll_sketch_agg``): each task
-builds one small sketch per group before the shuffle, so no (editor, category) pair is ever
-shuffled. Sketches count exactly while they are small (their list and set modes) and keep a
-relative standard error of about 0.8% at ``lg_k = 14`` once they switch to HLL mode.
+builds one small sketch per group before the shuffle. Sketches keep a relative standard error
+of about 0.8% at ``lg_k = 14``. Small groups, where an error of one editor would show, are
+counted again exactly from the same pairs, which are parsed and written once.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from revscope.operators.ranking import TOP_K, top_k
 from revscope.operators.tokens import each_token
+from revscope.plans import tables
 
 # log2 of the sketch's register count; 14 gives about 0.8% relative standard error.
 SKETCH_LG_K = 14
@@ -30,6 +31,7 @@ EXACT_UPTO = 150
 
 def _distinct_editors(rows: DataFrame, group: str, lg_k: int) -> DataFrame:
     """``group, n_editors_est``: sketch estimates, exact for small groups."""
+    rows = tables.staged(rows, "distinct-editors")
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("editor", lg_k)).cast("double")
     sketched = rows.groupBy(F.struct(group).alias("_group")).agg(estimate.alias("_est"))
     small = sketched.where(F.col("_est") <= EXACT_UPTO).select("_group")

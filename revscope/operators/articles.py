@@ -28,19 +28,15 @@ def article_categories(revisions: DataFrame, legacy: bool = False) -> DataFrame:
     """Every category a title has carried, as a sorted distinct array (empty when none).
 
     Pairs are made distinct before grouping, so a busy article never gathers more than its
-    own distinct categories in one row. ``legacy=True`` gives the legacy layout of these
-    lists: a title with a single revision keeps that revision's repeated categories, and
-    every list gains one empty-string category.
+    own distinct categories in one row. A revision without categories gives its title a NULL
+    category, which no list holds. ``legacy=True`` gives the legacy layout of these lists: a
+    title with a single revision keeps that revision's repeated categories, and every list
+    gains one empty-string category.
     """
-    titles = revisions.groupBy("title").agg(F.count("*").alias("_n"))
     if legacy:
-        return _legacy_lists(revisions, titles)
-    lists = title_category_pairs(revisions).groupBy("title").agg(
-        F.sort_array(F.collect_list("category")).alias("categories")
-    )
-    return titles.join(lists, "title", "left").select(
-        "title", F.coalesce("categories", F.array().cast("array<string>")).alias("categories")
-    )
+        return _legacy_lists(revisions, revisions.groupBy("title").agg(F.count("*").alias("_n")))
+    pairs = revisions.select("title", F.explode_outer("categories").alias("category")).distinct()
+    return pairs.groupBy("title").agg(F.sort_array(F.collect_list("category")).alias("categories"))
 
 
 def _legacy_lists(revisions: DataFrame, titles: DataFrame) -> DataFrame:

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from revscope.operators.ranking import TOP_K, top_k_per_group
 from revscope.operators.tokens import each_token
+from revscope.plans import tables
 
 # Revision ids that differ above this bit lie in different chunks of a title's history.
 REV_ID_BITS = 20
 
+# Undecided revisions up to this many are looked up by broadcast.
+BROADCAST_ROWS = 1_000_000
+
 # Pause after which an editor's next edit starts a new session.
 SESSION_PAUSE = "60 minutes"
 
@@ -25,15 +29,44 @@ SESSION_PAUSE = "60 minutes"
 REVERT_REACH = "24 hours"
 
 
-def last_delivered(revisions: DataFrame, keys: Sequence[str], first: Sequence[Column] = ()) -> DataFrame:
-    """One row per ``keys``: the largest by ``first``, then the last delivered.
+def newest_deliveries(
+    revisions: DataFrame, keys: Sequence[str], columns: Sequence[str], first: Sequence[str] = ()
+) -> DataFrame:
+    """The different values of ``columns`` that the last delivery of each ``keys`` holds.
+
+    The largest row by ``first``, ``landed_at`` and ``source_file`` counts. Each task keeps its
+    own last rows per key before the shuffle, and no record text is part of it.
+    """
+    order = [*first, "landed_at", "source_file"]
+    newest = Window.partitionBy(*keys).orderBy(*(F.col(c).desc() for c in order))
+    rows = revisions.select(*dict.fromkeys([*keys, *columns, *order]))
+    return rows.withColumn("_nth", F.rank().over(newest)).where("_nth = 1").drop("_nth").distinct()
+
+
+def last_delivered(
+    revisions: DataFrame, keys: Sequence[str], columns: Sequence[str], first: Sequence[str] = ()
+) -> DataFrame:
+    """``keys`` and ``columns`` of one row per ``keys``: the largest by ``first``, then the last delivered.
 
-    Deliveries are ordered by ``landed_at``, ``source_file`` and ``record``. Each task keeps
-    its own last row per key before the shuffle.
+    Deliveries are ordered by ``landed_at``, ``source_file`` and ``record``. One file rarely
+    delivers a revision twice with different contents. Only where it does, the dump is read
+    again for the texts of these revisions.
     """
-    order = [*first, *(F.col(c).desc() for c in ("landed_at", "source_file", "record"))]
-    newest = Window.partitionBy(*keys).orderBy(*order)
-    return revisions.withColumn("_nth", F.row_number().over(newest)).where("_nth = 1").drop("_nth")
+    alike = F.count("*").over(Window.partitionBy(*keys))
+    newest = tables.staged(
+        newest_deliveries(revisions, keys, columns, first).withColumn("_alike", alike), "last-deliveries"
+    )
+    out = list(dict.fromkeys([*keys, *columns]))
+    decided, undecided = newest.where("_alike = 1").select(out), newest.where("_alike > 1")
+    n_undecided = undecided.count()
+    if not n_undecided:
+        return decided
+    same = list(dict.fromkeys([*keys, *first, "landed_at", "source_file"]))
+    wanted = undecided.select(same).distinct()
+    texts = revisions.join(F.broadcast(wanted) if n_undecided <= BROADCAST_ROWS else wanted, same, "left_semi")
+    largest = Window.partitionBy(*keys).orderBy(F.col("record").desc())
+    chosen = texts.select(*dict.fromkeys([*out, "record"]), F.row_number().over(largest).alias("_nth")).where("_nth = 1")
+    return decided.unionByName(chosen.select(out))
 
 
 def with_previous(
@@ -72,9 +105,8 @@ def with_previous(
 def current_articles(revisions: DataFrame) -> DataFrame:
     """Each title's revision with the largest id, in its last delivery."""
     known = revisions.where(F.col("rev_id").isNotNull())
-    return last_delivered(known, ["title"], [F.col("rev_id").desc()]).select(
-        "title", "article_id", "rev_id", "ts", "editor", "categories", "main_links", "templates", "word_count"
-    )
+    columns = ["article_id", "rev_id", "ts", "editor", "categories", "main_links", "templates", "word_count"]
+    return last_delivered(known, ["title"], columns, ["rev_id"])
 
 
 def missing_articles(current: DataFrame, titles: DataFrame) -> DataFrame:
@@ -88,8 +120,10 @@ def missing_articles(current: DataFrame, titles: DataFrame) -> DataFrame:
 def editor_word_contributions(revisions: DataFrame) -> DataFrame:
     """``editor, n_revisions, words_added, words_removed`` from changes between a title's revisions."""
     counted = last_delivered(
-        revisions.where(F.col("rev_id").isNotNull() & F.col("word_count").isNotNull()), ["title", "rev_id"]
-    ).select("title", "rev_id", "editor", "word_count")
+        revisions.where(F.col("rev_id").isNotNull() & F.col("word_count").isNotNull()),
+        ["title", "rev_id"],
+        ["editor", "word_count"],
+    )
     chunk = F.shiftright("rev_id", REV_ID_BITS)
     changes = with_previous(counted, ["title"], chunk, ["rev_id"], ["word_count"]).select(
         "editor", (F.col("word_count") - F.coalesce("previous.word_count", F.lit(0))).alias("change")
@@ -107,9 +141,8 @@ def article_revert_candidates(revisions: DataFrame, reach: str = REVERT_REACH) -
     ``revisions`` have a time, an id and a category line. The order, repeats and spacing of
     categories don't matter. ``n_undone`` counts the revisions in between.
     """
-    states = last_delivered(revisions, ["title", "rev_id"]).select(
-        "title", "rev_id", "ts", "editor", F.array_sort(F.array_distinct("categories")).alias("state")
-    )
+    states = revisions.withColumn("state", F.array_sort(F.array_distinct("categories")))
+    states = last_delivered(states, ["title", "rev_id"], ["ts", "editor", "state"])
     day, order = F.to_date("ts"), ["ts", "rev_id"]
     placed = (
         with_previous(states, ["title"], day, order, ["state"])

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.operators import articles, categories, editors, timeline
@@ -29,7 +29,10 @@ from revscope.sources.counts import (
     read_saved_reports,
 )
 from revscope.sources.dump import (
-    malformed_records,
+    LOADED,
+    QUARANTINED,
+    REVISION_COLUMNS,
+    judged_records,
     parse_revisions,
     read_dump_table,
     read_dump_text,
@@ -110,13 +113,15 @@ _SMALL_REPORTS = {
 }
 
 
-def _report_builders() -> dict[str, Callable[[DataFrame], DataFrame]]:
-    def pairs(r: DataFrame) -> DataFrame:
-        return categories.editor_category_pairs(r)
+# Reports over the editors' distinct categories, and reports over revisions.
+_PAIR_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "editor_breadth_share": categories.editor_breadth_share,
+    "top_categories": categories.top_categories,
+}
+
 
+def _report_builders() -> dict[str, Callable[[DataFrame], DataFrame]]:
     return {
-        "editor_breadth_share": lambda r: categories.editor_breadth_share(pairs(r)),
-        "top_categories": lambda r: categories.top_categories(pairs(r)),
         "top_articles": articles.top_articles,
         "top_article_categories": articles.top_article_categories,
         "topic_daily_edits": timeline.topic_daily_edits,
@@ -155,23 +160,27 @@ def run_report_job(
     """Parse the dump once and write the ten edit-history reports under ``out_dir``.
 
     Malformed records are dropped by the parser before any report. The parsed columns the
-    reports need are staged once as Parquet under the checkpoint directory, so each of the
-    ten writes scans a compact, column-pruned table instead of re-parsing the dump, and a
-    lost executor costs a re-read rather than a re-parse. Six reports are written as
+    reports need are staged once as Parquet under the checkpoint directory, and so are the
+    distinct (editor, category) pairs, which two reports share. Each of the ten writes scans a
+    compact, column-pruned table instead of re-parsing the dump, and a lost executor costs a
+    re-read rather than a re-parse. Six reports are written as
     ``(a,b)`` tuple lines and four as ``;`` text; every folder is overwritten. Returns one
     row per report with the number of lines read back from its folder.
     """
     dump = read_dump(spark, dump_path, input_format)
     staging = tables.fresh_folder(spark, "report-job")
     try:
-        parse_revisions(dump).select(*REPORT_INPUT_COLUMNS).write.parquet(staging)
-        revisions = spark.read.parquet(staging)
-        builders = _report_builders()
+        parse_revisions(dump).select(*REPORT_INPUT_COLUMNS).write.parquet(f"{staging}/revisions")
+        revisions = spark.read.parquet(f"{staging}/revisions")
+        categories.editor_category_pairs(revisions).write.parquet(f"{staging}/pairs")
+        pairs = spark.read.parquet(f"{staging}/pairs")
+        reports = {name: build(pairs) for name, build in _PAIR_REPORTS.items()}
+        reports |= {name: build(revisions) for name, build in _report_builders().items()}
         out = out_dir.rstrip("/")
 
         def write(name: str) -> None:
             writer = write_tuple_text if name in TUPLE_REPORTS else write_csv
-            writer(builders[name](revisions), f"{out}/{name}", partitions=1 if name in _SMALL_REPORTS else None)
+            writer(reports[name], f"{out}/{name}", partitions=1 if name in _SMALL_REPORTS else None)
 
         # The ten writes are independent jobs over the staged table; running a few at once
         # keeps the cluster busy while small reports finish their last stages.
@@ -256,34 +265,39 @@ def validate_saved_reports(
     return pairings[0].unionByName(pairings[1])
 
 
-def write_revisions_table(
-    spark: SparkSession, dump: DataFrame, revisions_path: str, quarantine_path: str
-) -> DataFrame:
-    """Write the typed revisions table and the quarantine table; report counts per file.
+def write_revisions_table(spark: SparkSession, dump: DataFrame, path: str) -> DataFrame:
+    """Load the dump in one pass: typed revisions and malformed records, each in a table of its own.
 
-    Every revisions row keeps its ``source_file``; quarantined records keep their file and
-    landing time. The returned counts are read back from what was written, so
-    ``n_loaded + n_quarantined = n_records`` checks the load itself.
+    The tables lie side by side under ``path``, which is overwritten; ``read_loaded`` and
+    ``read_quarantine`` read them. Every row keeps its ``source_file`` and landing time.
+    Returns the records of each file and what became of them, as counted in the tables.
     """
-    parse_revisions(dump, carry=("source_file",)).write.mode("overwrite").parquet(revisions_path)
-    malformed_records(dump).write.mode("overwrite").parquet(quarantine_path)
-    records = dump.groupBy("source_file").agg(F.count("*").alias("n_records"))
-    loaded = spark.read.parquet(revisions_path).groupBy("source_file").agg(F.count("*").alias("n_loaded"))
-    quarantined = spark.read.parquet(quarantine_path).groupBy("source_file").agg(
-        F.count("*").alias("n_quarantined")
-    )
+    judged_records(dump).write.mode("overwrite").partitionBy("outcome").parquet(path)
     return (
-        records.join(loaded, "source_file", "left")
-        .join(quarantined, "source_file", "left")
-        .select(
-            "source_file",
-            "n_records",
-            F.coalesce("n_loaded", F.lit(0)).cast("bigint").alias("n_loaded"),
-            F.coalesce("n_quarantined", F.lit(0)).cast("bigint").alias("n_quarantined"),
+        spark.read.parquet(path)
+        .groupBy("source_file")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_if(F.col("outcome") == LOADED).alias("n_loaded"),
+            F.count_if(F.col("outcome") == QUARANTINED).alias("n_quarantined"),
         )
     )
 
 
+def read_loaded(spark: SparkSession, path: str) -> DataFrame:
+    """The revisions that ``write_revisions_table`` loaded, with their ``source_file``."""
+    return spark.read.parquet(path).where(F.col("outcome") == LOADED).select(*REVISION_COLUMNS, "source_file")
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The malformed records that ``write_revisions_table`` set aside, unchanged."""
+    return (
+        spark.read.parquet(path)
+        .where(F.col("outcome") == QUARANTINED)
+        .select("source_file", "landed_at", "record", "n_header_tokens")
+    )
+
+
 # --- Revisions table kept current by revision id -------------------------------------------
 
 MERGED_COLUMNS = (
@@ -292,63 +306,123 @@ MERGED_COLUMNS = (
 )
 
 
-def _latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """The newest committed version folder of a versioned table, if any."""
-    if not tables.path_exists(spark, f"{table_dir}/version=*/_SUCCESS"):
-        return None
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/version=*/_SUCCESS")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted(
-        int(status.getPath().getParent().getName().split("=", 1)[1]) for status in fs.globStatus(p)
-    )
-    return f"{table_dir}/version={versions[-1]}"
+MERGED_SCHEMA = (
+    "rev_id bigint, article_id bigint, title string, edit_date date, editor string, is_anonymous boolean, "
+    "categories array<string>, source_file string, landed_at timestamp_ntz"
+)
+
+# Revision ids that differ above this bit lie in different parts of the table, so a part holds
+# at most about a million revisions.
+PART_BITS = 20
+
+# A commit lists the table's parts, each with the version that wrote it, and the files applied.
+COMMIT_SCHEMA = "part bigint, version bigint, source_file string"
+
+
+def _latest_version(spark: SparkSession, folder: str) -> int | None:
+    """The newest committed version under ``folder``, if any."""
+    commits = tables.matching_paths(spark, f"{folder}/version=*/_SUCCESS")
+    return max((int(path.rsplit("/", 2)[1].split("=", 1)[1]) for path in commits), default=None)
+
+
+def _moment(time) -> Column:
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _of_new_files(dump: DataFrame, done: DataFrame) -> DataFrame:
-    """Rows of files not in ``done``, chosen by name so that the scan skips the other files' records.
+    """Rows of the files not in ``done``.
 
-    One name per dump file passes through the planning process.
+    The earliest landing time among them lets the scan skip what landed before. ``done`` has
+    one short row per delivered file, so it is small enough to broadcast.
     """
-    new = dump.select("source_file").distinct().join(done, "source_file", "left_anti").collect()
-    return dump.where(F.col("source_file").isin([row.source_file for row in new]))
+    done = F.broadcast(done.select("source_file").distinct())
+    new = dump.select("source_file", "landed_at").distinct().join(done, "source_file", "left_anti")
+    since = new.agg(F.min("landed_at")).first()[0]
+    if since is None:
+        return dump.where(F.lit(False))
+    return dump.where(F.col("landed_at") >= _moment(since)).join(done, "source_file", "left_anti")
 
 
 def _as_files_land(dump: DataFrame, runs: int = 3) -> list[DataFrame]:
     """The dump as it stood at ``runs`` moments, each with more landed files than the last."""
     landed = [row.landed_at for row in dump.select("landed_at").distinct().orderBy("landed_at").collect()]
     moments = sorted({landed[(len(landed) * k - 1) // runs] for k in range(1, runs + 1)}) if landed else []
-    times = [F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz") for moment in moments]
-    return [dump.where(F.col("landed_at") <= time) for time in times] or [dump]
+    return [dump.where(F.col("landed_at") <= _moment(time)) for time in moments] or [dump]
+
+
+def _last_rows(deliveries: DataFrame) -> DataFrame:
+    payload = F.struct(*[c for c in MERGED_COLUMNS if c != "rev_id"])
+    last = F.max_by(payload, F.struct("landed_at", "source_file")).alias("_row")
+    return deliveries.groupBy("part", "rev_id").agg(last).select("part", "rev_id", "_row.*")
+
+
+def _part_path(table_dir: str, part: int, version: int) -> str:
+    return f"{table_dir}/data/version={version}/part={part}"
+
+
+def _commit(spark: SparkSession, table_dir: str, version: int | None) -> DataFrame:
+    if version is None:
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+    return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_dir}/commits/version={version}")
+
+
+def _commit_parts(kept: DataFrame, written: DataFrame, files: DataFrame, path: str) -> None:
+    """Make the new state of the table count: one small file, complete or absent."""
+    commit = kept.unionByName(written, allowMissingColumns=True).unionByName(files, allowMissingColumns=True)
+    commit.repartition(1).write.mode("overwrite").parquet(path)
+
+
+def _current_parts(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of the table's parts: one for each million revision ids."""
+    commit = _commit(spark, table_dir, _latest_version(spark, f"{table_dir}/commits"))
+    return [_part_path(table_dir, row.part, row.version) for row in commit.where("part IS NOT NULL").collect()]
+
+
+def read_merged(spark: SparkSession, table_dir: str, parts: list[str] | None = None) -> DataFrame:
+    """The revisions table that ``merge_dump_files`` keeps, as of its newest commit."""
+    parts = _current_parts(spark, table_dir.rstrip("/")) if parts is None else parts
+    if not parts:
+        return spark.createDataFrame([], MERGED_SCHEMA)
+    return spark.read.schema(MERGED_SCHEMA).parquet(*parts)
+
+
+def outdated_parts(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders that no reader of the newest commit needs; remove them once no older reader runs."""
+    table_dir = table_dir.rstrip("/")
+    current = {path.split("/data/")[1] for path in _current_parts(spark, table_dir)}
+    found = tables.matching_paths(spark, f"{table_dir}/data/version=*/part=*")
+    return [path for path in found if path.split("/data/")[1] not in current]
 
 
 def merge_dump_files(spark: SparkSession, dump: DataFrame, table_dir: str) -> DataFrame:
-    """Upsert the dump's well-formed records by ``rev_id`` into a versioned Parquet table.
+    """Upsert the dump's well-formed records by ``rev_id`` into a Parquet table; return the table.
 
     Deliveries are ordered by (``landed_at``, ``source_file``) and the last one of each
-    revision wins, both inside the new files and against the current table. Files already
-    recorded in the table's file log are skipped, and an upsert of a delivery already
-    present rewrites identical rows, so applying a file again changes nothing. Each merge
-    writes a new version folder; readers take the newest committed one. Returns the table.
+    revision wins, both inside the new files and against the table. New revisions have new
+    ids, so a merge reads and rewrites only the parts whose ids its files deliver. One commit
+    then names the parts that count from now on and the files applied: a run that stops before
+    it changes nothing, and a file applied again is skipped. Replaced parts stay on disk for
+    running readers (``outdated_parts``).
     """
-    current = _latest_version(spark, table_dir)
-    # A run stopped between the table and its log leaves files unlogged; they are applied again.
-    if current is not None and tables.path_exists(spark, f"{table_dir}/files/_SUCCESS"):
-        dump = _of_new_files(dump, spark.read.parquet(f"{table_dir}/files"))
-    parsed = parse_revisions(dump, carry=("source_file", "landed_at")).where(F.col("rev_id").isNotNull())
-    if current is not None:
-        existing = spark.read.parquet(current).select(*MERGED_COLUMNS)
-        candidates = parsed.select(*MERGED_COLUMNS).unionByName(existing)
-        version = int(current.rsplit("=", 1)[1]) + 1
-    else:
-        candidates = parsed.select(*MERGED_COLUMNS)
-        version = 0
-    order = F.struct("landed_at", "source_file")
-    payload = F.struct(*[c for c in MERGED_COLUMNS if c != "rev_id"])
-    merged = candidates.groupBy("rev_id").agg(F.max_by(payload, order).alias("_row")).select("rev_id", "_row.*")
-    merged.write.mode("overwrite").parquet(f"{table_dir}/version={version}")
-    dump.select("source_file").distinct().write.mode("append").parquet(f"{table_dir}/files")
-    return spark.read.parquet(f"{table_dir}/version={version}")
+    table_dir = table_dir.rstrip("/")
+    current = _latest_version(spark, f"{table_dir}/commits")
+    version = 0 if current is None else current + 1
+    commit = _commit(spark, table_dir, current)
+    new = _of_new_files(dump, commit.where("source_file IS NOT NULL"))
+    if current is not None and new.isEmpty():
+        return read_merged(spark, table_dir)
+    part = F.shiftright("rev_id", PART_BITS).alias("part")
+    parsed = parse_revisions(new, carry=("source_file", "landed_at")).where(F.col("rev_id").isNotNull())
+    arrived = tables.staged(_last_rows(parsed.select(*MERGED_COLUMNS, part)), "arrived-revisions")
+    touched = arrived.select("part").distinct()
+    replaced = commit.where("part IS NOT NULL").join(touched, "part", "left_semi").collect()
+    existing = read_merged(spark, table_dir, [_part_path(table_dir, row.part, row.version) for row in replaced])
+    rows = arrived.unionByName(existing.select("*", part)).repartition("part")
+    _last_rows(rows).write.mode("overwrite").partitionBy("part").parquet(f"{table_dir}/data/version={version}")
+    kept = commit.join(touched, "part", "left_anti")
+    files = new.select("source_file").distinct()
+    _commit_parts(kept, touched.withColumn("version", F.lit(version)), files, f"{table_dir}/commits/version={version}")
+    return read_merged(spark, table_dir)
 
 
 def merge_new_dump_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,8 +509,9 @@ def report_validation_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_revisions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the tables folder's dump into fresh revisions and quarantine tables."""
-    base = tables.fresh_folder(spark, "load_revisions_table")
-    return write_revisions_table(spark, tables.dump(spark, tables_dir), f"{base}/revisions", f"{base}/quarantine")
+    return write_revisions_table(
+        spark, tables.dump(spark, tables_dir), tables.fresh_folder(spark, "load_revisions_table")
+    )
 
 
 __all__ = [
@@ -444,7 +519,11 @@ __all__ = [
     "load_revisions_table",
     "merge_dump_files",
     "merge_new_dump_files",
+    "outdated_parts",
     "read_dump",
+    "read_loaded",
+    "read_merged",
+    "read_quarantine",
     "report_validation_chain",
     "revision_report_job",
     "revision_validation_job",

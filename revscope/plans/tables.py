@@ -62,17 +62,28 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint directory and read it back, which cuts its lineage."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a glob pattern."""
+    p, fs = _fs(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(p) or []]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` (a glob is allowed) matches at least one file or folder."""
-    p, fs = _fs(spark, path)
-    matches = fs.globStatus(p)
-    return matches is not None and len(matches) > 0
+    return bool(matching_paths(spark, path))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

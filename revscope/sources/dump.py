@@ -22,6 +22,7 @@ from revscope.functions.columns import (
     record_lines,
     tag_tokens,
     well_formed,
+    without_carriage_return,
     without_leading_newlines,
 )
 
@@ -53,6 +54,9 @@ REVISION_COLUMNS = (
     "editor_id",
     "categories",
 )
+# What became of a dump record.
+LOADED, QUARANTINED = "loaded", "quarantined"
+
 FULL_REVISION_COLUMNS = REVISION_COLUMNS + tuple(name for name, _ in LINK_TAGS) + (
     "comment",
     "is_minor",
@@ -60,8 +64,12 @@ FULL_REVISION_COLUMNS = REVISION_COLUMNS + tuple(name for name, _ in LINK_TAGS)
 )
 
 
-# What begins a record in dump text: only header lines carry this tag.
-RECORD_START = "\nREVISION "
+# Where dump text is cut into pieces that tasks can share, whatever the line ends of a file.
+# The space after the tag stays with the piece, so a piece that lost its tag can be told from
+# the start of a file.
+RECORD_TAG = "REVISION"
+PIECE_START = f"\n{RECORD_TAG}"
+_EMPTY_LINES = r"\r?\n(?:\r?\n)+"
 
 
 def read_dump_table(spark: SparkSession, path: str) -> DataFrame:
@@ -70,25 +78,37 @@ def read_dump_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def whole_records(spark: SparkSession, pieces: DataFrame) -> DataFrame:
-    """Records with their file from scanned text (``value``) that was split at ``RECORD_START``."""
-    piece, tag = F.col("value"), RECORD_START[1:]
-    record = F.when(piece.startswith(tag), piece).otherwise(F.concat(F.lit(tag), piece))
-    return pieces.where(F.ltrim("value", F.lit("\r\n")) != "").select(
-        F.rtrim(record, F.lit("\r\n")).alias("record"),
-        F.col("_metadata.file_name").alias("source_file"),
-        file_landing_time(spark).alias("landed_at"),
+    """Records with their file from scanned text (``value``) that was cut at ``PIECE_START``.
+
+    A piece gets back the tag that the cut took, then every run of non-empty lines in it is a
+    record, so records whose tag is damaged stay records of their own.
+    """
+    piece = F.col("value")
+    lost_tag = piece.startswith(" ") | piece.rlike(r"\A\r?\n[^\r\n]")
+    text = F.btrim(F.when(lost_tag, F.concat(F.lit(RECORD_TAG), piece)).otherwise(piece), F.lit("\r\n"))
+    # Nearly every piece is one record: only the others pay for the regular expression.
+    several = text.contains("\n\n") | text.contains("\n\r\n")
+    records = F.when(several, F.split(text, _EMPTY_LINES)).otherwise(F.array(text))
+    return (
+        pieces.select(
+            F.explode_outer(records).alias("record"),
+            F.col("_metadata.file_name").alias("source_file"),
+            file_landing_time(spark).alias("landed_at"),
+        )
+        .where(F.col("record") != "")
     )
 
 
 def read_dump_text(spark: SparkSession, path: str) -> DataFrame:
     """Scan dump text files, one row per record.
 
-    Records start at a line with the header tag, so files with LF and CRLF line ends can
-    stand side by side. The file name becomes ``source_file`` and its modification time
-    ``landed_at``. Blank lines between records are not part of them. Plain and
-    bzip2-compressed files split across tasks without breaking records.
+    A record is a run of non-empty lines; any number of empty lines separates records, and
+    files with LF and CRLF line ends can stand side by side. The file name becomes
+    ``source_file`` and its modification time ``landed_at``. Plain and bzip2-compressed files
+    are cut at header lines, so that several tasks share a file without breaking records; a
+    line inside a record must not start with the header's tag.
     """
-    return whole_records(spark, spark.read.option("lineSep", RECORD_START).text(path))
+    return whole_records(spark, spark.read.option("lineSep", PIECE_START).text(path))
 
 
 def file_landing_time(spark: SparkSession) -> Column:
@@ -99,10 +119,14 @@ def file_landing_time(spark: SparkSession) -> Column:
 
 
 def _staged(dump: DataFrame, carry: Sequence[str], full: bool = False) -> DataFrame:
-    """Each record's header tokens and category line (and with ``full`` all its lines)."""
+    """Each record's header tokens and category line (and with ``full`` all its lines).
+
+    The tokens pass through a generator of one row. The optimizer moves no filter below it, so
+    the header is split once and not again inside the filter that tests the tokens.
+    """
     rec = without_leading_newlines("record")
     line0, line1 = first_lines(rec)
-    cols = [*carry, line1.alias("_l1"), header_tokens(line0).alias("_tok")]
+    cols = [*carry, line1.alias("_l1"), F.explode_outer(F.array(header_tokens(line0))).alias("_tok")]
     if full:
         cols.append(record_lines(rec, 14).alias("_lines"))
     return dump.select(*cols)
@@ -127,7 +151,7 @@ def _tagged_fields(lines: Column) -> list[Column]:
     out = []
     tags = [tag for _, tag in LINK_TAGS] + [COMMENT_TAG, MINOR_TAG, WORD_COUNT_TAG]
     for offset, tag in enumerate(tags, start=2):
-        line = F.regexp_replace(F.get(lines, offset), "\r$", "")
+        line = without_carriage_return(F.get(lines, offset))
         present = F.substring_index(line, " ", 1) == tag
         after_tag = F.when(F.length(line) > len(tag), F.substring(line, len(tag) + 2, 1 << 30))
         if offset - 2 < len(LINK_TAGS):
@@ -164,3 +188,25 @@ def malformed_records(dump: DataFrame, carry: Sequence[str] = ("source_file", "l
     return staged.where(~well_formed("_tok")).select(
         *carry, "record", F.size("_tok").cast("int").alias("n_header_tokens")
     )
+
+
+def judged_records(dump: DataFrame, carry: Sequence[str] = ("source_file", "landed_at")) -> DataFrame:
+    """Every record once, with its ``outcome``: parsed when well formed, else unchanged.
+
+    Loaded rows hold the columns of ``parse_revisions``; quarantined ones those of
+    ``malformed_records``. The others are NULL.
+    """
+    parsed = _staged(dump, (*carry, "record")).select(
+        *_header_fields(F.col("_tok")),
+        tag_tokens("_l1").alias("categories"),
+        *carry,
+        "record",
+        F.size("_tok").cast("int").alias("n_header_tokens"),
+        well_formed("_tok").alias("_ok"),
+    )
+    return parsed.select(
+        F.when(F.col("_ok"), LOADED).otherwise(QUARANTINED).alias("outcome"),
+        *(F.when(F.col("_ok"), F.col(c)).alias(c) for c in REVISION_COLUMNS),
+        *carry,
+        *(F.when(~F.col("_ok"), F.col(c)).alias(c) for c in ("record", "n_header_tokens")),
+    )

@@ -41,11 +41,6 @@ def tuple_of(*parts: Column) -> Column:
     return F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")"))
 
 
-def nested_tuple_text(*groups: Sequence[Column]) -> Column:
-    """``((a,b),(c,d))``: one inner tuple per group of columns."""
-    return tuple_of(*[tuple_text(*g) for g in groups])
-
-
 def write_tuple_text(df: DataFrame, path: str, line: Column | None = None, partitions: int | None = None) -> None:
     """Write one tuple line per row, overwriting ``path``.
 

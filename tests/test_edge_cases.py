@@ -266,3 +266,35 @@ def test_text_dump_records_survive_many_splits(spark, scratch_dir, compress):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert tuple(got) == (5000, 5000, 10000)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("split_bytes", ["64", "128m"])
+def test_text_dump_records_end_at_empty_lines(spark, scratch_dir, line_end, split_bytes):
+    # Made up: damaged header tags, short headers and stray empty lines, also where a file begins.
+    files = [
+        ["9 900 T 2006-01-01T10:00:00Z Ed", "CATEGORY A", "", header(1), "CATEGORY A", "TEXTDATA 1"],
+        ["", "", header(2), "", "", "", "REVISIN 1 3 T 2006-01-01T10:00:00Z Ed 1", "CATEGORY A B", "", "REVISION", "CATEGORY a b c d e"],
+        ["REVISION 1 4 T 2006-01-01T10:00:00Z", "", header(5), "CATEGORY", "", "1 6 T 2006-01-01T10:00:00Z Ed 7 8", ""],
+    ]
+    for i, lines in enumerate(files):
+        with open(os.path.join(scratch_dir, f"revdump_{i}.txt"), "wb") as f:
+            f.write(line_end.join(lines).encode())
+    expected, record = [], []
+    for line in [line for lines in files for line in [*lines, ""]]:
+        if line:
+            record.append(line)
+        elif record:
+            expected.append(line_end.join(record))
+            record = []
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        dump = read_dump_text(spark, scratch_dir)
+        assert sorted(r.record for r in dump.collect()) == sorted(expected)
+        parsed = parse_revisions(dump).collect()
+        assert malformed_records(dump).count() == len(expected) - len(parsed)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    # The record without a tag has enough tokens, so it counts, read one column to the left.
+    assert sorted(str(r.rev_id) for r in parsed) == ["1", "2", "3", "5", "None"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from revscope.operators import histories
+from revscope.plans import tables
 
 
 def _at(text: str) -> dt.datetime:
@@ -41,3 +42,41 @@ def test_reverts_reach_back_one_day(spark):
     )
     found = histories.article_revert_candidates(spark.createDataFrame(rows, schema)).collect()
     assert [(r.rev_id, r.restored_rev_id, r.n_undone) for r in found] == [(3, 1, 1)]
+
+
+def test_last_delivery_reads_texts_only_for_ties(spark):
+    first, last = _at("2006-02-01 00:00:00"), _at("2006-03-01 00:00:00")
+    rows = [
+        ("T", 1, "old", first, "f", "z"),
+        ("T", 1, "new", last, "f", "a"),
+        ("T", 1, "new", last, "f", "b"),  # another text, the same content
+        ("U", 1, "small", last, "f", "a"),
+        ("U", 1, "large", last, "f", "b"),  # only the text decides
+        ("V", 1, "one", last, "e", "z"),
+        ("V", 1, "two", last, "f", "a"),
+    ]
+    schema = "title string, rev_id int, editor string, landed_at timestamp_ntz, source_file string, record string"
+    revisions = spark.createDataFrame(rows, schema)
+    found = histories.last_delivered(revisions, ["title", "rev_id"], ["editor"])
+    assert sorted(map(tuple, found.collect())) == [("T", 1, "new"), ("U", 1, "large"), ("V", 1, "two")]
+    newest = histories.newest_deliveries(revisions, ["title", "rev_id"], ["editor"])
+    assert "record" not in newest.columns and newest.count() == 4
+
+
+def test_last_delivery_shuffles_no_record_text(spark, small_dir):
+    revisions = tables.revisions(spark, small_dir, carry=("landed_at", "source_file", "record"))
+    newest = histories.newest_deliveries(revisions, ["title", "rev_id"], ["editor"])
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        nodes = [newest._jdf.queryExecution().executedPlan()]
+        exchanged = []
+        while nodes:
+            node = nodes.pop()
+            children = node.children()
+            nodes += [children.apply(i) for i in range(children.size())]
+            if "Exchange" in node.nodeName():
+                exchanged.append(node.output().mkString(","))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert exchanged and not any("record" in columns for columns in exchanged)

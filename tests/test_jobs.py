@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from revscope.operators import timeline
 from revscope.plans import jobs, reports, tables
-from revscope.sources.dump import parse_revisions
+from revscope.sources.dump import malformed_records, parse_revisions
 from revscope.sources.report_files import read_csv
 
 
@@ -62,6 +63,47 @@ def test_load_table_counts_add_up(spark, small_dir):
     assert sum(r.n_loaded for r in counts) == parse_revisions(tables.dump(spark, small_dir)).count()
 
 
+def test_loaded_and_quarantined_tables_match_the_parser(spark, small_dir, scratch_dir):
+    dump, path = tables.dump(spark, small_dir), os.path.join(scratch_dir, "loaded")
+    jobs.write_revisions_table(spark, dump, path)
+    for got, expected in (
+        (jobs.read_loaded(spark, path), parse_revisions(dump, carry=("source_file",))),
+        (jobs.read_quarantine(spark, path), malformed_records(dump)),
+    ):
+        assert sorted(got.columns) == sorted(expected.columns)
+        rows = [sorted(map(repr, df.select(expected.columns).collect())) for df in (got, expected)]
+        assert rows[0] == rows[1] != []
+
+
+def test_merge_rewrites_only_parts_with_new_revisions(spark, scratch_dir, monkeypatch):
+    def delivery(day, *rev_ids, editor="Ed"):
+        landed = dt.datetime(2006, 1, day)
+        rows = [(f"REVISION 1 {i} T 2006-01-01T10:00:00Z {editor}", f"f{day}", landed) for i in rev_ids]
+        return spark.createDataFrame(rows, "record string, source_file string, landed_at timestamp_ntz")
+
+    def state():
+        return {r.rev_id: r.editor for r in jobs.read_merged(spark, scratch_dir).collect()}
+
+    far = 5 << jobs.PART_BITS
+    jobs.merge_dump_files(spark, delivery(1, 1, 2, far), scratch_dir)
+    assert jobs.outdated_parts(spark, scratch_dir) == []
+    # A merge that stops before its commit leaves the table as it was.
+    with monkeypatch.context() as broken:
+        broken.setattr(jobs, "_commit_parts", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.merge_dump_files(spark, delivery(2, 2, editor="Lost"), scratch_dir)
+    assert state() == {1: "Ed", 2: "Ed", far: "Ed"}
+    jobs.merge_dump_files(spark, delivery(2, 2, 3, editor="New"), scratch_dir)
+    assert state() == {1: "Ed", 2: "New", 3: "New", far: "Ed"}
+    outdated = jobs.outdated_parts(spark, scratch_dir)
+    assert [path.split("/data/")[1] for path in outdated] == ["version=0/part=0"]
+    # An older delivery that lands late does not replace a newer one, and nothing new writes nothing.
+    jobs.merge_dump_files(spark, delivery(1, 3, editor="Old").withColumn("source_file", F.lit("late")), scratch_dir)
+    before = jobs.outdated_parts(spark, scratch_dir)
+    jobs.merge_dump_files(spark, delivery(2, 2, 3, editor="New"), scratch_dir)
+    assert state()[3] == "New" and jobs.outdated_parts(spark, scratch_dir) == before
+
+
 def test_merge_reapplying_files_changes_nothing(spark, medium_dir, scratch_dir):
     dump = tables.dump(spark, medium_dir)
     table_dir = os.path.join(scratch_dir, "by_id")

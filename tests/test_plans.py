@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revscope.plans import activity, reports, validation
+from revscope.plans import activity, reports, revisions, validation
 
 
 def plan_of(df) -> str:
@@ -53,3 +53,14 @@ def test_top_sets_join_as_broadcast_and_read_the_dump_once(spark, small_dir, que
 def test_distinct_counts_combine_before_the_shuffle(spark, small_dir):
     plan = plan_of(reports.editors_per_category(spark, small_dir))
     assert "partial_count" in plan
+
+
+@pytest.mark.parametrize("query", [revisions.parse_revisions, reports.daily_edits, reports.top_categories])
+def test_each_header_is_split_once(spark, small_dir, query):
+    plan = plan_of(query(spark, small_dir))
+    assert plan.count("split(rtrim(") == 1
+
+
+def test_article_categories_scan_once_without_a_join(spark, small_dir):
+    plan = plan_of(reports.article_categories(spark, small_dir))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
