@@ -3,17 +3,18 @@
 The probability of a word is factored through classes: first one of ``CLASSES`` classes,
 then one of ``CLASSES`` members of it, then the word among those that share the member.
 Class and member are softmax outputs over hashed features of the words before: each of the
-last three, and pairs of them. Frequent words are members of their own; the rest share
-members by their last letters. The last step uses counts with one added, so every word, seen
-or not, has a probability.
-
-What follows each single word is counted as well, for all words and all pairs of the corpus.
-After a word that was followed by ``t`` different words in ``c`` places, a word that followed
-it ``n`` times has the probability ``(n + t * p) / (c + t)``, where ``p`` is that of the
-classes (Witten-Bell). These counts grow with the corpus and stay a partitioned table.
+last two, the ending of the last, and both together. Frequent words are members
+of their own; the rest share members by their last letters. The last step uses counts with one
+added, so every word, seen or not, has a probability.
 
 Features start from the words' own frequencies and are trained by gradient steps: every task
 steps through its documents, and the changes of all tasks are averaged after each round.
+
+Gradient steps need many examples. What follows a word that has only a few is counted
+instead: a word that followed it ``n`` of ``c`` times has the probability
+``(n + PRIOR * p) / (c + PRIOR)``, where ``p`` is that of the classes. Nearly all words are rare,
+so these counts grow with the corpus; they stay a partitioned table, which only the words
+after rare words look up.
 """
 
 from __future__ import annotations
@@ -23,11 +24,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.llm import words
-from revscope.llm.staging import if_small, staged
+from revscope.llm.staging import staged
 from revscope.plans import tables
 
 CLASSES = 32
@@ -35,15 +37,19 @@ OWN = CLASSES * CLASSES // 2  # members that hold one frequent word each; as man
 
 # Counts of this many most frequent words travel with every task (16 bytes each); counts of
 # all other words are joined.
-HEAD_WORDS = 200_000
-# As many of the most frequent pairs travel too; all other pairs are joined.
-HEAD_PAIRS = 200_000
+HEAD_WORDS = 500_000
 
-# Hashed feature slots; with 32 weights of 4 bytes each this is the size of the model.
-PAIR_SLOTS, MEMBER_SLOTS = 1 << 13, 1 << 14
-SLOTS = 3 * CLASSES**2 + PAIR_SLOTS + MEMBER_SLOTS
+# What follows a word is counted unless it is one of these and was seen more often than this.
+FEW = 8
+PRIOR = 4.0
 
-# Documents are dealt into this many rounds; each round's changes are averaged before the next.
+# Hashed slots of each feature: those of the class, then those of the member. With 32 weights
+# of 4 bytes to a slot this is the size of the model.
+WIDTHS = (1 << 10, 1 << 13, 1 << 12, 1 << 13, 1 << 14, 1 << 13)
+OF_CLASS = 4
+SLOTS = sum(WIDTHS)
+
+# Tasks are dealt into this many rounds; each round's changes are averaged before the next.
 ROUNDS = 3
 STEP_WORDS, RATE = 4096, 0.25
 
@@ -58,7 +64,6 @@ class Model(NamedTuple):
     head: np.ndarray  # hashes of the most frequent words, sorted
     head_count: np.ndarray
     head_leaf: np.ndarray  # -1 where the word shares a member
-    head_left: np.ndarray  # log share that each word leaves to words that never followed it
     log_size: np.ndarray  # log of words and kinds in each leaf, for the last step
     start: np.ndarray  # (1 + CLASSES, CLASSES) logs of class and member frequencies
     weight: np.ndarray  # (SLOTS, CLASSES)
@@ -118,40 +123,43 @@ def _pairs(word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return words.mix(before * np.uint64(0x9E3779B97F4A7C15) + word).view(np.int64), before
 
 
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """``pair, before, word, n``: how often each word follows each other one."""
+def _pairs(word: np.ndarray) -> np.ndarray:
+    """Hash of each word with the one before it; the end of a text starts the next."""
+    before = np.concatenate([np.array([_END], np.uint64), word[:-1]])
+    return words.mix(before * np.uint64(0x9E3779B97F4A7C15) + word).view(np.int64)
 
-    def keys(text: pa.Array) -> list[np.ndarray]:
-        word = _tokens(text)[0]
-        pair, before = _pairs(word)
-        return [pair, before.view(np.int64), word.view(np.int64)]
 
-    return _counted(texts, keys, ["pair", "before", "word"])
+def _after_few(count: np.ndarray, word: np.ndarray, model: Model) -> np.ndarray:
+    """Which words follow one whose successors are counted."""
+    start = _head(model, np.array([_END]), np.array([OWN]))[0]
+    return np.concatenate([start, count[:-1]]) <= FEW
 
 
-def _followed(vocabulary: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``vocabulary`` with the different words that follow each word, and the log share left to new ones."""
-    after = pairs.groupBy(F.col("before").alias("word")).agg(F.count("*").alias("followers"))
-    left = F.log(F.col("followers") / (F.col("n") + F.col("followers")))
-    return vocabulary.join(after, "word").withColumn("left", left)
+def _successors(texts: DataFrame, vocabulary: DataFrame, model: Model) -> DataFrame:
+    """``pair, gain``: what a pair seen in training adds to the probability of its second word.
 
+    The gain is the log of its count against that of the second word, which scoring has not
+    put in yet where words share a member.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
-def _gains(pairs: DataFrame, vocabulary: DataFrame, own: list[int]) -> DataFrame:
-    """``pair, n, gain``: log of a pair's count against what its first word leaves to new words.
+    def keys(text: pa.Array) -> list[np.ndarray]:
+        word, of_rest, _ = _tokens(text)
+        count, leaf = _head(shared.value, word, of_rest)
+        at = _after_few(count, word, shared.value)
+        joined = np.where(count < 0, word.view(np.int64), 0)
+        return [_pairs(word)[at], joined[at], np.where(leaf < OWN, 0, count)[at]]
 
-    Words that share a member have their own count taken out, as scoring has not put it in yet.
-    """
-    counts = if_small(vocabulary.select("word", F.log(F.col("n") + 1.0).alias("count")), HEAD_WORDS)
-    before = if_small(vocabulary.select(F.col("word").alias("before"), "followers"), HEAD_WORDS)
-    count = F.when(F.col("word").isin(own), 0.0).otherwise(F.col("count")) if own else F.col("count")
-    gain = F.log(F.col("n") / F.col("followers")) - count
-    return pairs.join(counts, "word").join(before, "before").select("pair", "n", gain.alias("gain"))
+    pairs = _counted(texts, keys, ["pair", "word", "count"])
+    rare = pairs.where("count < 0").drop("count").join(vocabulary.select("word", F.col("n").alias("count")), "word")
+    known = pairs.where("count >= 0").unionByName(rare)
+    return known.select("pair", (F.log(F.col("n") / PRIOR) - F.log(F.col("count") + 1.0)).cast("float").alias("gain"))
 
 
 def untrained(vocabulary: DataFrame) -> Model:
     """The model that knows word frequencies only."""
     head = vocabulary.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
-    word, n, left = (head[c].to_numpy() for c in ("word", "n", "left"))
+    word, n = (head[c].to_numpy() for c in ("word", "n"))
     leaf = np.full(len(word), -1)
     leaf[:OWN] = np.arange(min(OWN, len(word)))
     own = [int(x) for x in word[:OWN]]
@@ -167,7 +175,7 @@ def untrained(vocabulary: DataFrame) -> Model:
     log_size = np.log(total)
     log_size[:OWN] = 0
     return Model(
-        word.view(np.uint64)[order], n[order], leaf[order], left[order], log_size, start.astype(np.float32),
+        word.view(np.uint64)[order], n[order], leaf[order], log_size, start.astype(np.float32),
         np.zeros((SLOTS, CLASSES), np.float32),
     )
 
@@ -182,42 +190,32 @@ def _head(model: Model, word: np.ndarray, shared: np.ndarray) -> tuple[np.ndarra
     return np.where(known, model.head_count[at], -1), np.where(leaf >= 0, leaf, shared)
 
 
-def _features(leaf: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Feature slots of every word: five for its class, then three for its member."""
-    before = []
-    for back in (1, 2, 3):
-        previous = np.full(len(leaf), OWN)
-        previous[back:] = np.where(doc[back:] == doc[:-back], leaf[:-back], OWN)
-        before.append(previous)
-    one, two, three = before
-    size, group = CLASSES**2, leaf // CLASSES
-
-    def hashed(a, b, salt, slots):
-        return (((a * 1_000_003 + b) * 2_654_435_761 + salt) >> 13) % slots
-
-    pairs, members = 3 * size, 3 * size + PAIR_SLOTS
-    return np.stack(
-        [
-            one,
-            size + two,
-            2 * size + three,
-            pairs + hashed(one, two, 1, PAIR_SLOTS),
-            pairs + hashed(one, three, 2, PAIR_SLOTS),
-            members + hashed(group, one, 3, MEMBER_SLOTS),
-            members + hashed(group, two, 4, MEMBER_SLOTS),
-            members + hashed(group, three, 5, MEMBER_SLOTS),
-        ]
-    )
+def _features(word: np.ndarray, leaf: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Feature slots of every word: ``OF_CLASS`` for its class, then those for its member."""
+
+    def back(values: np.ndarray, by: int, start: int) -> np.ndarray:
+        out = np.full(len(values), start, values.dtype)
+        out[by:] = np.where(doc[by:] == doc[:-by], values[:-by], out[by:])
+        return out
+
+    one, two = (back(word, by, _END) for by in (1, 2))
+    ending, group = back(leaf, 1, OWN).astype(np.uint64), (leaf // CLASSES).astype(np.uint64)
+    odd = np.uint64(0x9E3779B97F4A7C15)
+    seen = (ending, one, two, one * odd + two, ending * odd + group, one + group * odd)
+    starts = np.cumsum((0, *WIDTHS))
+    slots = [ending.astype(np.int64)]
+    slots += [(start + (words.mix(x) >> np.uint64(32)).astype(np.int64) % width) for x, start, width in zip(seen[1:], starts[1:], WIDTHS[1:])]
+    return np.stack(slots)
 
 
 def _errors(model: Model, weight: np.ndarray, slots: np.ndarray, leaf: np.ndarray):
     """Log probability of each leaf, and predicted minus true class and member."""
     group, member = np.divmod(leaf, CLASSES)
     row, out, errors = np.arange(len(leaf)), np.zeros(len(leaf)), []
-    for features, start, goal in ((slots[:5], model.start[:1], group), (slots[5:], model.start[1 + group], member)):
-        z = start + weight[features[0]]
+    for features, start, goal in ((slots[:OF_CLASS], model.start[:1], group), (slots[OF_CLASS:], model.start[1 + group], member)):
+        z = start + np.take(weight, features[0], axis=0)
         for feature in features[1:]:
-            z += weight[feature]
+            z += np.take(weight, feature, axis=0)
         z -= z.max(axis=1, keepdims=True)
         true = z[row, goal]
         np.exp(z, out=z)
@@ -237,24 +235,30 @@ def _train(model: Model, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray,
     for batch in words.pieces(batches):
         word, shared, doc = _tokens(batch["text"])
         leaf = _head(model, word, shared)[1]
-        slots = _features(leaf, doc)
+        slots = _features(word, leaf, doc)
         for a in range(0, len(leaf), STEP_WORDS):
             part = slots[:, a : a + STEP_WORDS]
             _, errors = _errors(model, weight, part, leaf[a : a + STEP_WORDS])
-            for features, error in zip((part[:5], part[5:]), errors):
+            for features, error in zip((part[:OF_CLASS], part[OF_CLASS:]), errors):
                 at = features.ravel().astype(np.uint16)
                 order = np.argsort(at, kind="stable")
                 first = np.flatnonzero(np.diff(at[order].astype(np.int64), prepend=-1))
-                slot = at[order[first]]
-                gradient = np.add.reduceat(error[order % features.shape[1]], first, axis=0)
-                squares[slot] += gradient**2
-                weight[slot] -= RATE * gradient / np.sqrt(squares[slot])
-                met[slot] += np.diff(np.append(first, len(at)))
+                slot, times = at[order[first]].astype(np.int64), np.diff(np.append(first, len(at)))
+                rows = np.take(error, order % len(error), axis=0)
+                gradient, several = np.take(rows, first, axis=0), times > 1
+                if several.any():  # pairs of numbers are added as one, which halves the work
+                    held, starts = rows[np.repeat(several, times)], np.cumsum(times[several]) - times[several]
+                    gradient[several] = np.add.reduceat(held.view(np.complex64), starts, axis=0).view(np.float32)
+                gradient += np.float32(1e-12)  # squares of smaller numbers are slow to compute with
+                total = np.take(squares, slot, axis=0) + gradient * gradient
+                squares[slot] = total
+                weight[slot] = np.take(weight, slot, axis=0) - RATE * gradient / np.sqrt(total)
+                met[slot] += times
     return weight, met
 
 
-def train_round(texts: DataFrame, model: Model) -> Model:
-    """One round of distributed gradient steps over the column ``text``.
+def train_round(texts: DataFrame, model: Model, round: int) -> Model:
+    """Distributed gradient steps over the column ``text``, by the tasks whose round this is.
 
     A slot's new weights average what the tasks arrived at, each counted as often as it met
     the slot. The model has a fixed size, and so has what each task hands on.
@@ -264,11 +268,13 @@ def train_round(texts: DataFrame, model: Model) -> Model:
     names = ["slots", "met", "change"]
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if TaskContext.get().partitionId() % ROUNDS != round:
+            return
         weight, met = _train(shared.value, batches)
-        change = (weight - shared.value.weight) * met[:, None]
+        change = (weight - shared.value.weight).astype(np.float16)
         for k in range(0, SLOTS, SLOTS_PER_ROW):
             if met[k : k + SLOTS_PER_ROW].any():
-                blobs = met[k : k + SLOTS_PER_ROW].tobytes(), change[k : k + SLOTS_PER_ROW].astype(np.float32).tobytes()
+                blobs = met[k : k + SLOTS_PER_ROW].tobytes(), change[k : k + SLOTS_PER_ROW].tobytes()
                 yield pa.RecordBatch.from_pydict(
                     {"slots": pa.array([k], pa.int32())} | {n: pa.array([b], pa.binary()) for n, b in zip(names[1:], blobs)}
                 )
@@ -278,8 +284,9 @@ def train_round(texts: DataFrame, model: Model) -> Model:
         for batch in batches:
             for row in batch.to_pylist():
                 k = row["slots"]
-                met = met + np.frombuffer(row["met"], np.int64)
-                change = change + np.frombuffer(row["change"], np.float32).astype(float)
+                times = np.frombuffer(row["met"], np.int64)
+                met = met + times
+                change = change + np.frombuffer(row["change"], np.float16).reshape(-1, CLASSES) * times[:, None].astype(float)
         yield pa.RecordBatch.from_pydict(
             {"slots": pa.array([k], pa.int32()), "met": [met.tobytes()], "change": [change.tobytes()]}
         )
@@ -304,40 +311,31 @@ def score_texts(documents: DataFrame, train: Column, id: str = "doc_id", text: s
     """
     docs = documents.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     learned = docs.where("train")
-    pairs = staged(count_pairs(learned), "word-pairs")
-    vocabulary = staged(_followed(count_words(learned), pairs), "vocabulary")
+    vocabulary = staged(count_words(learned), "vocabulary")
     n, kinds = (int(x or 0) for x in vocabulary.agg(F.sum("n"), F.count("*")).first())
     model = untrained(vocabulary)
+    successors = staged(_successors(learned, vocabulary, model), "rare-successors")
     for k in range(ROUNDS):
-        model = train_round(learned.where(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == k), model)
-    own = [int(w) for w in model.head[model.head_leaf >= 0].view(np.int64)]
-    gains = staged(_gains(pairs, vocabulary, own), "pair-gains")
-    frequent = gains.orderBy(F.desc("n"), "pair").limit(HEAD_PAIRS).toArrow().sort_by("pair")
-    shared = docs.sparkSession.sparkContext.broadcast((model, frequent["pair"].to_numpy(), frequent["gain"].to_numpy()))
+        model = train_round(learned, model, k)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     names = ["id", "n_tokens", "n_known", "counts", "model", "rare", "pairs", "alone"]
     kind = docs.schema["id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, head_pair, head_gain = shared.value
+        m = shared.value
         for batch in words.pieces(batches):
             word, of_rest, doc = _tokens(batch["text"])
             count, leaf = _head(m, word, of_rest)
-            slots, logs = _features(leaf, doc), np.empty(len(leaf))
+            slots, alone = _features(word, leaf, doc), np.empty(len(leaf))
             for a in range(0, len(leaf), STEP_WORDS):
                 b = slice(a, a + STEP_WORDS)
-                logs[b] = _errors(m, m.weight, slots[:, b], leaf[b])[0] - m.log_size[leaf[b]]
+                alone[b] = _errors(m, m.weight, slots[:, b], leaf[b])[0] - m.log_size[leaf[b]]
             seen, rare = count > 0, word[count < 0].view(np.int64)
             counts = np.where(seen, np.log(np.maximum(count, 0) + 1.0), 0)
-            pair, alone = _pairs(word)[0], logs.copy()
-            logs += np.where(leaf < OWN, 0, counts)
-            joined = np.ones(len(pair), bool)
-            if len(head_pair):
-                at = np.minimum(np.searchsorted(head_pair, pair), len(head_pair) - 1)
-                joined = head_pair[at] != pair
-                logs += np.where(joined, 0, np.logaddexp(0, head_gain[at] - alone))
-                # Every word is what the next one follows, and the end of a text what its first word follows.
-                of_head = np.minimum(np.searchsorted(m.head, word), len(m.head) - 1)
-                logs += np.where(m.head[of_head] == word, m.head_left[of_head], 0)
+            # Every word is what the next one follows, and the end of a text what its first word follows.
+            left = np.where(seen & (count <= FEW), np.log(PRIOR / (np.maximum(count, 0) + PRIOR)), 0)
+            logs = alone + np.where(leaf < OWN, 0, counts) + left
+            joined = _after_few(count, word, m)
             n_docs = batch.num_rows
 
             def lists(values, chosen):
@@ -347,7 +345,7 @@ def score_texts(documents: DataFrame, train: Column, id: str = "doc_id", text: s
             sums = [np.bincount(doc, v, n_docs) for v in (counts, logs)]
             sizes = [np.bincount(doc, v, n_docs).astype(np.int64) for v in (np.ones(len(doc)), seen)]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], *map(pa.array, sizes), *map(pa.array, sums), lists(rare, count < 0), lists(pair[joined], joined), lists(alone[joined].astype(np.float32), joined)],
+                [batch["id"], *map(pa.array, sizes), *map(pa.array, sums), lists(rare, count < 0), lists(_pairs(word)[joined], joined), lists(alone[joined].astype(np.float32), joined)],
                 names,
             )
 
@@ -357,14 +355,18 @@ def score_texts(documents: DataFrame, train: Column, id: str = "doc_id", text: s
     )
     rare = (
         scored.select("row", F.explode("rare").alias("word"))
-        .join(vocabulary.select("word", "n", "left"), "word")
+        .join(vocabulary.select("word", "n"), "word")
         .groupBy("row")
-        .agg(F.sum(F.log(F.col("n") + 1.0)).alias("rare_counts"), F.sum("left").alias("rare_left"), F.count("*").alias("rare_known"))
+        .agg(
+            F.sum(F.log(F.col("n") + 1.0)).alias("rare_counts"),
+            F.sum(F.log(PRIOR / (F.col("n") + PRIOR))).alias("rare_left"),
+            F.count("*").alias("rare_known"),
+        )
     )
     followed = (
         scored.select("row", F.explode(F.arrays_zip("pairs", "alone")).alias("at"))
         .select("row", F.col("at.pairs").alias("pair"), "at.alone")
-        .join(gains.select("pair", "gain"), "pair")
+        .join(successors, "pair")
         .groupBy("row")
         .agg(F.sum(F.log1p(F.exp(F.col("gain") - F.col("alone")))).alias("gained"))
     )

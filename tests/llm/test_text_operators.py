@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import pathlib
 import re
 import textwrap
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -25,6 +27,7 @@ from revscope.llm import (
 )
 from revscope.plans import tables
 
+LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SCHEMA = "doc_id bigint, text string, source string"
 LONG = " ".join(f"w{i}" for i in range(60))
 ROWS = [
@@ -227,6 +230,26 @@ def test_language_model_beats_word_counts(spark, medium_dir, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_counts(spark):
+    texts = ["A b  a\n", "B c", None, "", "a\u00a0b \x0bC", "new b", "b " * 20_000]
+    rows = [(i % 6, text, i not in (5,)) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, train boolean").withColumn("score", F.lit("other"))
+
+    def tokens(text):
+        return [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER)), None]
+
+    counts = Counter(token for _, text, train in rows if train for token in tokens(text))
+    total, kinds = sum(counts.values()), len(counts)
+    expected = []
+    for i, text, _ in rows:
+        own = tokens(text)
+        base = sum(math.log10((counts[t] + 1) / (total * 1.0 + kinds + 1)) for t in own)
+        expected.append((i, len(own), sum(t in counts for t in own), total, pytest.approx(base)))
+    got = language_model.score_texts(docs, F.col("train")).collect()
+    assert [tuple(r)[:5] for r in sorted(got, key=lambda r: (r.doc_id, r.n_tokens))] == sorted(expected, key=lambda r: r[:2])
+    assert all(r.score < 0 for r in got)
+
+
 def test_language_model_learns_what_follows_rare_words(spark, monkeypatch):
     # 1,500 pairs of made-up words, each as rare as the others; held-out texts keep or break them.
     rows = [(i, " ".join(f"a{k}x b{k}y" for k in range(i % 50, 1500, 50)), True) for i in range(200)]
@@ -238,6 +261,5 @@ def test_language_model_learns_what_follows_rare_words(spark, monkeypatch):
 
     kept = scores()
     assert kept[1000] > kept[1001] + 4
-    monkeypatch.setattr(language_model, "HEAD_PAIRS", 10)  # the same from the joined table
-    monkeypatch.setattr(language_model, "HEAD_WORDS", 600)
+    monkeypatch.setattr(language_model, "HEAD_WORDS", 600)  # the same from the joined tables
     assert scores() == pytest.approx(kept, rel=1e-3)
