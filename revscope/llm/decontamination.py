@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.llm import words
-from revscope.llm.staging import staged, with_field
+from revscope.llm.staging import staged, unused_name, with_field
 from revscope.plans import tables
 
 WINDOW = 10
@@ -154,7 +154,12 @@ def _scan(text: pa.Array, tests: Tests, before: pa.Array | None) -> pa.Array:
 
 
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text"
+    documents: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    item: str = "item_id",
+    item_text: str = "text",
+    leak: str = "leak",
 ) -> DataFrame:
     """``documents`` with a struct column ``leak`` that says what they share with the benchmark.
 
@@ -174,18 +179,18 @@ def find_leaks(
     ).where("text IS NOT NULL")
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-n_bytes // BENCHMARK_BYTES) or 1
-    found = documents.drop("leak")
+    found = documents.drop(leak)
     columns = found.columns
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == block).distinct()
         tests = spark.sparkContext.broadcast(test_suffixes([tuple(r) for r in part.orderBy("name", "text").collect()]))
-        schema = with_field(documents.drop("leak"), "leak", f"struct<{_FOUND}>")
+        schema = with_field(documents.drop(leak), leak, f"struct<{_FOUND}>")
 
         def scan(batches: Iterator[pa.RecordBatch], tests=tests) -> Iterator[pa.RecordBatch]:
             for batch in words.pieces(batches, text, SHARD_BYTES):
-                before = batch["leak"] if "leak" in batch.schema.names else None
-                leak = _scan(batch[text], tests.value, before)
-                yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), leak], [*columns, "leak"])
+                before = batch[leak] if leak in batch.schema.names else None
+                found = _scan(batch[text], tests.value, before)
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), found], [*columns, leak])
 
         found = found.mapInArrow(scan, schema)
         if block < blocks - 1:
@@ -195,7 +200,9 @@ def find_leaks(
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, **columns) -> DataFrame:
     """The documents that hold no benchmark passage, all columns unchanged."""
-    return find_leaks(documents, benchmark, **columns).where("size(leak.items) = 0").select(documents.columns)
+    leak = unused_name(documents, "leak")
+    found = find_leaks(documents, benchmark, leak=leak, **columns)
+    return found.where(F.size(F.col(leak)["items"]) == 0).select(documents.columns)
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.llm.staging import SPACE, if_small, staged, text_of
+from revscope.llm.staging import SPACE, if_small, staged, text_of, unused_name
 from revscope.plans import tables
 
 
@@ -66,21 +66,15 @@ def find_copies(documents: DataFrame, id: str = "doc_id", text: str = "text") ->
 
 def drop_copies(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without exact copies, all columns unchanged; one row of each group stays."""
-    kept = find_copies(documents, id, text).where("kept")
-    keys = [F.struct(id), F.col("text_sha256"), F.col("text_length")]
-    kept = kept.select(*(k.alias(f"_key{i}") for i, k in enumerate(keys))).distinct()
-    return (
-        documents.withColumns(
-            {
-                "_key0": F.struct(id),
-                "_key1": F.sha2(_content(text), 256),
-                "_key2": F.length(text_of(text)).cast("long"),
-            }
-        )
-        .join(kept, ["_key0", "_key1", "_key2"], "left_semi")
-        .dropDuplicates(["_key0", "_key1", "_key2"])
-        .select(documents.columns)
+    copy = unused_name(documents, "copy")
+    found = find_copies(documents, id, text).where("kept")
+    kept = found.select(F.struct(F.col(id).alias("id"), "text_sha256", "text_length").alias(copy)).distinct()
+    own = F.struct(
+        F.col(id).alias("id"),
+        F.sha2(_content(text), 256).alias("text_sha256"),
+        F.length(text_of(text)).cast("long").alias("text_length"),
     )
+    return documents.withColumn(copy, own).join(kept, copy, "left_semi").dropDuplicates([copy]).select(documents.columns)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Mixing sources to target weights with Pareto order sampling.
 
-Each source gets a target number of words. The whole part of target / size is met by whole
-copies of every document. The rest is a fixed-size sample: each document draws a random
-number ``u`` and is ranked by its odds over the odds of its inclusion probability ``p``,
-``(u / (1 - u)) / (p / (1 - p))``; documents enter in this order until the source's
-remaining words are used up. The draw depends on id and text only, so reruns agree.
+Each source gets a target number of words. A document's expected number of copies is
+target / size of its source, more for long documents and less for short ones, so that the
+source's target is met. Its whole part is certain: so many copies enter. The rest is an
+inclusion probability ``p`` for a fixed-size sample: each document draws a random number ``u``
+and is ranked by its odds over the odds of its ``p``, ``(u / (1 - u)) / (p / (1 - p))``;
+documents enter in this order until the source's remaining words are used up. The draw depends
+on id and text only, so reruns agree.
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ from revscope.plans import tables
 # interval where the sample ends are put in order.
 INTERVALS = 1 << 14
 
+# Documents of this many words are half way between the shortest and the longest in how much
+# they are favoured; FAVOUR (0 to 1) is how far expected copies may move from their average.
+HALF_WORDS, FAVOUR = 500, 0.8
+
 # Documents added after the sample to fill what the last one left open.
 FILLERS = 3
 
@@ -68,6 +74,20 @@ def _rank(p: Column, *identity: Column) -> Column:
     return F.when(p > 0, odds / (1 + odds)).otherwise(1.0)
 
 
+def _length(size: Column) -> Column:
+    """From 0 for an empty document towards 1 for a very long one."""
+    return size / (size + float(HALF_WORDS))
+
+
+def _expected(size: Column, of: Column, most: float) -> Column:
+    """Expected copies of a document, from its source's ``rate``, ``spread`` and ``middle``.
+
+    Weighted by size they average ``rate``, and they stay between 0 and ``most``.
+    """
+    moved = of["rate"] + of["spread"] * (_length(size) - of["middle"])
+    return F.when(of["spread"] > 0, F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(most)))).otherwise(of["rate"])
+
+
 def mix_sources(
     documents: DataFrame,
     weights: list[float],
@@ -95,21 +115,32 @@ def mix_sources(
         ),
         "document-sizes",
     )
-    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
+    lengths = F.sum(F.col("size") * _length(F.col("size"))) / F.nullif(F.sum("size"), F.lit(0))
+    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"), lengths.alias("middle"))
     rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
     targets = staged(
-        source_targets(sizes, weights, share, most)
-        .withColumn("certain", F.floor(rate))
-        .withColumn("p", rate - F.col("certain"))
-        .withColumn("wanted", F.floor(F.col("target") + 1e-6) - F.col("certain") * F.col("source_size"))
-        .withColumn("key", F.struct("source")),
+        source_targets(sizes.select("source", "source_size"), weights, share, most)
+        .withColumn("key", F.struct("source"))
+        .join(sizes.select(F.struct("source").alias("key"), F.coalesce("middle", F.lit(0.0)).alias("middle")), "key")
+        .withColumn("rate", rate)
+        .withColumn("spread", FAVOUR * F.least(F.col("rate"), most - F.col("rate")))
+        .withColumn("of", F.struct("rate", "spread", "middle"))
+        .select("key", "source_size", "target", "of"),
         "source-targets",
     )
-    ranked = staged(
+    expected = _expected(F.col("size"), F.col("of"), most)
+    rated = (
         docs.where("size > 0")
         .withColumn("key", F.struct("source"))
-        .join(if_small(targets.select("key", "p", "wanted")), "key")
-        .where("p > 0")
+        .join(if_small(targets), "key")
+        .select("key", "size", "draw", "target", F.floor(expected).alias("certain"), (expected - F.floor(expected)).alias("p"))
+    )
+    certain = rated.groupBy("key").agg(F.sum(F.col("certain") * F.col("size")).alias("words"))
+    wanted = F.floor(F.col("target") + 1e-6) - F.coalesce("words", F.lit(0))
+    targets = staged(targets.join(certain, "key", "left").withColumn("wanted", wanted).drop("words"), "source-targets")
+    ranked = staged(
+        rated.where("p > 0")
+        .join(if_small(targets.select("key", "wanted")), "key")
         .withColumn("rank", _rank(F.col("p"), F.col("draw")))
         .withColumn("interval", F.floor(F.col("rank") * INTERVALS))
         .select("key", "wanted", "interval", "rank", "draw", "size"),
@@ -145,26 +176,24 @@ def mix_sources(
     )
     for k in range(FILLERS):  # only the last may go beyond the target, by less than it closes
         cuts = staged(_fill(ranked, cuts, 2 if k == FILLERS - 1 else 1), "sample-cuts")
-    inside = (F.col("_rank") > 0) & (
-        F.col("_cut.last").isNull()
-        | (F.struct(F.col("_rank").alias("rank"), F.col("_draw").alias("draw")) <= F.col("_cut.last"))
-        | F.array_contains("_cut.fillers", F.col("_draw"))
-    )
-    cut = cuts.select(F.col("key").alias("_key"), F.struct(*(c for c in cuts.columns if c != "key")).alias("_cut"))
+    cut = F.struct(*(c for c in cuts.columns if c != "key")).alias("cut")
+    own = F.struct("rank", "draw")
+    inside = F.col("cut.last").isNull() | (own <= F.col("cut.last")) | F.array_contains("cut.fillers", F.col("draw"))
     added = ["size", "source_size", "target", "copies", "taken"]
+    expected = _expected(F.col("size"), F.col("cut.of"), most)
     return (
-        documents.withColumns({"_key": key, "size": word_count(text), "_draw": F.xxhash64(*drawn)})
-        .join(if_small(cut), "_key")
-        .withColumn("_rank", F.when(F.col("_cut.p") > 0, _rank(F.col("_cut.p"), F.col("_draw"))).otherwise(0.0))
-        .withColumns({"source_size": F.col("_cut.source_size"), "target": F.col("_cut.target")})
-        .withColumn(
-            "copies",
-            F.when(F.col("size") > 0, F.col("_cut.certain") + F.coalesce(inside, F.lit(False)).cast("long")).otherwise(
-                F.col("_cut.certain")
-            ),
+        documents.select(
+            F.struct(*(c for c in documents.columns if c not in added)).alias("row"),
+            key.alias("key"),
+            word_count(text).alias("size"),
+            F.xxhash64(*drawn).alias("draw"),
         )
-        .withColumn("taken", F.col("copies") * F.col("size"))
-        .select(*(c for c in documents.columns if c not in added), *added)
+        .join(if_small(cuts.select("key", cut)), "key")
+        .withColumns({"certain": F.floor(expected), "p": expected - F.floor(expected)})
+        .withColumn("rank", _rank(F.col("p"), F.col("draw")))
+        .withColumn("sampled", (F.col("size") > 0) & (F.col("p") > 0) & F.coalesce(inside, F.lit(False)))
+        .withColumn("copies", F.col("certain") + F.col("sampled").cast("long"))
+        .select("row.*", "size", "cut.source_size", "cut.target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 
 

@@ -234,10 +234,12 @@ def find_near_copies(
         100 * (F.col("n") - F.coalesce("alone", F.lit(0))) >= percent * F.col("n")
     )
     chosen = if_small(staged(partnered.select(F.col("node").alias("id")).distinct(), "possible-copies"), 1_000_000)
-    sets = _read(docs.join(chosen, "id", "left_semi"), shingle, {"shingles": _ALL}, "shingles array<bigint>")
+    columns = {"name": _NAME, "shingles": _ALL}
+    sets = _read(docs.join(chosen, "id", "left_semi"), shingle, columns, "name binary, shingles array<bigint>")
+    # Different texts of one id are nodes of their own; only their links meet in the id.
+    text = F.struct("id", F.xxhash64("name").alias("set")).alias("node")
     sets = staged(
-        sets.groupBy(F.col("id").alias("node")).agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("shingles")),
-        "possible-copies",
+        sets.where("name IS NOT NULL").groupBy(text).agg(F.first("shingles").alias("shingles")), "possible-copies"
     )
     members = sets.select("node", F.explode("shingles").alias("shingle"))
     counts = members.groupBy("shingle").count().where("count > 1")
@@ -254,6 +256,7 @@ def find_near_copies(
     )
     links = _similar(sets, staged(prefix, "prefix-shingles"), percent)
     equal = names.join(groups.select("name", "node"), "name").where("id IS NOT NULL AND id <> node")
+    links = links.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     links = staged(links.unionByName(equal.select(F.col("id").alias("a"), F.col("node").alias("b"))), "near-copies")
     component = connected_components(links).withColumnRenamed("node", "id")
     return names.join(component, "id", "left").select(

@@ -35,13 +35,18 @@ NUMBERS = re.compile(
     r"|(?P<key>(?<![\w-])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|AIza[\w-]{35}|xox[abprs]-[\w-]{10,}|sk-[\w-]{20,})(?![\w-]))"
     r"|(?P<ipv6>(?<![\w:.])[0-9a-fA-F]{0,4}(?:(?::[0-9a-fA-F]{0,4}){1,7}:[0-9a-fA-F]{1,4}|(?::[0-9a-fA-F]{1,4}){0,6}::)(?!\w|:[\w:]|\.\d))"
 )
+# Numbers of a fixed length are drawn again so many times before they get longer.
+MORE_DIGITS = 8
 _DIGITS = re.compile(r"[0-9]+")
 
-#: Forms of address before a name, by the gender they tell.
+#: Forms of address and phrases before a name, by the gender they tell.
 TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Г-жа", "Госпожа"],
     "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Г-н", "Господин"],
-    "n": ["Dr", "Prof"],
+    "n": [
+        "Dr", "Prof", "name is", "Ich heiße", "ich heiße", "Je m'appelle", "je m'appelle", "Me llamo", "me llamo",
+        "Меня зовут", "меня зовут",
+    ],
 }
 #: Given names that stand in for others, by script and gender.
 GIVEN = {
@@ -76,7 +81,7 @@ def _ipv6(text: str) -> str | None:
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """``start, end, kind, value`` of every entity in order; equal values are one entity.
 
-    Names count after a form of address, and wherever else the same name stands in the text.
+    Names count after a form of address or an introduction, and wherever else the same name stands in the text.
     """
     found = []
     if "@" in text:
@@ -132,11 +137,14 @@ def _luhn(digits: str) -> int:
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
-    """The stand-in for an entity, in the form of ``value``."""
+    """The stand-in for an entity, in the form of ``value``.
+
+    The range it is drawn from grows with ``attempt``, so there are always enough.
+    """
     draws = _Draws(key, kind.split("-")[0], value, attempt)
     script = "cyrillic" if re.search("[а-яё]", value) else "latin"
     if kind.startswith("surname"):
-        name = "".join(SYLLABLES[script][draws.below(len(SYLLABLES[script]))] for _ in range(4))
+        name = "".join(SYLLABLES[script][draws.below(len(SYLLABLES[script]))] for _ in range(4 + attempt))
         if script == "latin":
             return name + "n"
         return name + ("ва" if value[-1] in "ая" else "в" if value[-1] in "внй" else "ко")
@@ -145,7 +153,9 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         more = "".join(SYLLABLES[script][draws.below(len(SYLLABLES[script]))] for _ in range(attempt))
         return names[draws.below(len(names))].lower() + ("-" + more if more else "")
     if kind == "ip":
-        return "10." + ".".join(str(draws.below(256)) for _ in range(3))
+        # Private addresses first, then reserved ones, then any.
+        first = 10 if not attempt else 240 + draws.below(15) if attempt < MORE_DIGITS else 1 + draws.below(255)
+        return f"{first}." + ".".join(str(draws.below(256)) for _ in range(3))
     if kind == "ipv6":  # the range for documentation
         return "2001:db8:" + ":".join(f"{1 + draws.below(65535):x}" for _ in range(6))
     if kind == "key":  # what tells the issuer stays
@@ -159,11 +169,11 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         )
 
     if kind == "email":
-        return f"{alike(value.split('@')[0])}{draws.below(1000):03}@example.{('com', 'net', 'org')[draws.below(3)]}"
+        return f"{alike(value.split('@')[0])}{draws.below(10 ** (3 + attempt)):0{3 + attempt}}@example.{('com', 'net', 'org')[draws.below(3)]}"
     if kind == "secret":
         return "".join("0123456789abcdef"[draws.below(16)] for _ in value)
     kept = 1 if kind in ("card", "phone") else 0
-    digits = value[:kept] + alike(value[kept:])
+    digits = value[:kept] + alike(value[kept:] + "0" * max(attempt - MORE_DIGITS, 0))
     if kind == "card":  # valid card numbers stay valid, others stay invalid
         wanted = _luhn(value)
         digits = next(d for x in range(10) if _luhn(d := digits[:-1] + str(x)) == wanted)
@@ -174,7 +184,7 @@ def _in_form_of(original: str, kind: str, stand_in: str) -> str:
     """The surrogate with the separators and letter case of the place it goes to."""
     if kind in ("card", "phone", "ssn"):
         digits = iter(stand_in)
-        return "".join(next(digits) if c.isdigit() else c for c in original)
+        return "".join([next(digits) if c.isdigit() else c for c in original] + list(digits))
     if kind == "key":
         return stand_in
     if original.isupper():
@@ -250,7 +260,7 @@ def replace_entities(documents: DataFrame, key: bytes, id: str = "doc_id", text:
 
     Finds e-mail addresses, card and social security numbers, IPv4 and IPv6 addresses, long
     hexadecimal secrets, keys of common services by their prefix, and names after a form of
-    address. Telephone numbers are found with a country code, in the North American format, and
+    address or an introduction ("my name is"); a name that no text introduces stays. Telephone numbers are found with a country code, in the North American format, and
     with a leading 0 and a separated area code. Texts without any stay
     byte for byte; a null text stays null with 0 replacements. Repeated ids are no matter.
     An existing column ``n_replaced`` is replaced, all others pass through.
@@ -301,7 +311,10 @@ def replace_entities(documents: DataFrame, key: bytes, id: str = "doc_id", text:
     return joined.select(*columns, "_redrawn").mapInArrow(replace, with_field(documents, "n_replaced", "bigint"))
 
 
-def private_documents(spark: SparkSession, tables_dir: str, key: bytes = b"revscope") -> DataFrame:
-    """Every document's text with surrogates in place of personal data and secrets."""
+def private_documents(spark: SparkSession, tables_dir: str, key: bytes) -> DataFrame:
+    """Every document's text with surrogates in place of personal data and secrets.
+
+    Who knows ``key`` can find out which numbers and addresses the surrogates stand for.
+    """
     documents = tables.load(spark, tables_dir, "documents").select("doc_id", "text")
     return replace_entities(documents, key)

@@ -28,6 +28,14 @@ def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with marks added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_field(df: DataFrame, name: str, kind: str) -> StructType:
     """The schema of ``df`` with one more column."""
     return StructType([*df.schema.fields, *StructType.fromDDL(f"`{name}` {kind}").fields])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import pathlib
+import random
 import re
 import textwrap
 from collections import Counter
@@ -263,3 +264,95 @@ def test_language_model_learns_what_follows_rare_words(spark, monkeypatch):
     assert kept[1000] > kept[1001] + 4
     monkeypatch.setattr(language_model, "HEAD_WORDS", 600)  # the same from the joined tables
     assert scores() == pytest.approx(kept, rel=1e-3)
+
+
+def test_names_after_an_introduction():
+    # Made-up people.
+    for text in ["My name is John Smith.", "Hola, me llamo Juana Perez", "Ich heiße Udo Kern", "Je m'appelle Luc Petit", "Меня зовут Анна Белова"]:
+        assert [kind.split("-")[0] for _, _, kind, _ in pii.find_entities(text)] == ["given", "surname"], text
+    assert pii.find_entities("the name is not known") == []
+
+
+def test_surrogates_never_run_out(spark):
+    # Made-up addresses: 3,100 that all draw from the same 3,000 surrogates at first.
+    marks = ["".join(".%+-"[k // 4**place % 4] for place in range(6)) for k in range(3100)]
+    entities = spark.createDataFrame([("email", f"{m}@mail.example.com") for m in marks], "kind string, value string")
+    drawn = pii._distinct_draws(entities, b"key").collect()
+    assert len({r.surrogate for r in drawn}) == len(drawn) == len(marks)
+    for kind, value in {"ip": "1.2.3.4", "phone": "5551234567", "ssn": "123456789", "surname": "weber"}.items():
+        many = {pii.surrogate(kind, value, b"key", attempt) for attempt in range(40)}
+        assert len(many) == 40
+    assert pii._in_form_of("123-45-6789", "ssn", "98765432101") == "987-65-432101"
+
+
+def test_near_copies_of_different_texts_with_one_id(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(1, a), (1, b), (2, a + " end"), (3, b + " end"), (4, "alone " * 9), (None, a)]
+    got = near_dedup.find_near_copies(spark.createDataFrame(rows, "doc_id int, text string"), 4, 85).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got if r.doc_id) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
+def linked_groups(rows, size, percent):
+    """Smallest id that each id reaches by links, comparing all texts with each other."""
+    sets = []
+    for i, text in rows:
+        w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
+        sets.append((i, {tuple(w[k : k + size]) for k in range(max(len(w) - size + 1, 1))} if w else set()))
+    group = {i: i for i, _ in sets}
+    for i, a in sets:
+        for j, b in sets:
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    return {(i, len(s), group[i]) for i, s in sets}
+
+
+def test_near_copies_of_random_texts(spark):
+    draw = random.Random(4)
+    texts = [" ".join(draw.choice("abcdefgh") + str(draw.randrange(30)) for _ in range(draw.randrange(70))) for _ in range(12)]
+    rows = [(0, None), (1, " "), (2, "One"), (3, "one")]
+    for i in range(4, 120):
+        w = draw.choice(texts).split()
+        for _ in range(draw.randrange(4)):
+            if w:
+                w[draw.randrange(len(w))] = f"new{draw.randrange(5)}"
+        rows.append((draw.choice([i, i, i, 50]), " ".join(w)))  # some share an id
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = {tuple(r) for r in near_dedup.find_near_copies(docs, 4, 85).collect()}
+    assert got == linked_groups(rows, 4, 85)
+
+
+def test_columns_with_names_of_their_own_survive(spark):
+    rows = [(1, LONG, "a", "one"), (2, LONG, None, "two"), (3, "w5 w6 w7 w8 w9 w10 w11 w12 w13 w14", "a", None)]
+    names = ["leak", "copy", "_key0", "_key", "key", "row", "cut", "rank", "draw", "score"]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string, other string")
+    docs = docs.select("*", *(F.col("other").alias(name) for name in names)).drop("other")
+    items = spark.createDataFrame([(7, rows[2][1])], "item_id int, text string")
+    other = {1: "one", 2: "two", 3: None}
+    for kept, ids in (
+        (exact_dedup.drop_copies(docs), {1, 3}),
+        (near_dedup.drop_near_copies(docs), {1, 3}),
+        (decontamination.drop_leaks(docs, items.limit(0)), {1, 2, 3}),
+        (decontamination.drop_leaks(docs, items), set()),
+        (mixing.mix_sources(docs, [1]).select(docs.columns), {1, 2, 3}),
+    ):
+        found = kept.collect()
+        assert kept.columns == docs.columns and {r.doc_id for r in found} == ids
+        assert all(r[name] == other[r.doc_id] for r in found for name in names)
+
+
+def test_mix_takes_long_documents_more_often(spark):
+    # One source is half used, so every document is in the mix or not; sizes are 50 or 2,000 words.
+    docs = spark.range(8000).selectExpr(
+        "id AS doc_id", "repeat('w ', IF(id % 20 = 0, 2000, 50)) AS text", "IF(id < 6000, 'a', NULL) AS source"
+    )
+    rows = mixing.mix_sources(docs, [1], share=0.5).groupBy("source", "size").agg(F.avg("copies"), F.sum("taken"), F.first("target")).collect()
+    length = {size: size / (size + mixing.HALF_WORDS) for size in (50, 2000)}
+    words = {50: 0.95 * 50, 2000: 0.05 * 2000}
+    middle = sum(length[size] * words[size] for size in words) / sum(words.values())
+    for source in ("a", None):
+        mine = [r for r in rows if r.source == source]
+        assert sum(r[3] for r in mine) == pytest.approx(mine[0][4], rel=0.01)
+        rate = mine[0][4] / ((6000 if source else 2000) * sum(words.values()))
+        for r in mine:
+            assert r[2] == pytest.approx(rate + mixing.FAVOUR * min(rate, 2 - rate) * (length[r["size"]] - middle), abs=0.07)
