@@ -8,9 +8,10 @@ folder, writing each result under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revscope.llm import decontamination, exact_dedup, mixing, near_dedup, quality
-from revscope.llm.staging import staged
+from revscope.llm.staging import staged, unused_name
 from revscope.plans import tables
 
 
@@ -19,8 +20,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     sample = quality.label_sample(
         tables.load(spark, sf_dir, "documents"), tables.load(spark, sf_dir, "labels"), "quality"
     )
-    scored = quality.score_quality(docs, quality.train_quality(sample), score="_score")
-    return scored.where("_score >= 0.5").select(docs.columns)
+    score = unused_name(docs, "score")
+    scored = quality.score_quality(docs, quality.train_quality(sample), score=score)
+    return scored.where(F.col(score) >= 0.5).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
