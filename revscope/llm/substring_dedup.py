@@ -5,10 +5,10 @@
    ones, so counting anchors over the corpus finds where repeated windows can be.
 2. Only windows with a repeated anchor are counted themselves. Those seen twice or more are
    confirmed; each belongs to the text and place where it occurs first.
-3. Every text is cut into snippets, the windows around one anchor, and each snippet goes to the
-   shard of its anchor. A shard compiles the confirmed windows of its snippets into an
-   Aho-Corasick automaton and streams all its snippets through it, which locates every
-   occurrence. All but the first are removed.
+3. Every text is cut into snippets, the windows around one anchor. Equal snippets, of copies and
+   common lines, go on as one, to the shard of their anchor. A shard compiles the confirmed
+   windows of its snippets into an Aho-Corasick automaton and streams all its snippets through
+   it, which locates every occurrence. All but the first are removed.
 """
 
 from __future__ import annotations
@@ -121,16 +121,17 @@ def _listed(lists: pa.Array, text: np.ndarray, anchor: np.ndarray) -> np.ndarray
 
 
 def _snippets(texts: DataFrame, owned: DataFrame) -> DataFrame:
-    """``anchor, row, start, text, owned``: the words of all windows around one repeated anchor.
+    """``anchor, words, row, start, text, owned``: the text of all windows around one repeated anchor.
 
-    ``start`` counts words from the start of the text; ``owned`` lists the starts of confirmed
-    windows that occur here first.
+    ``words`` is a hash of its words. ``start`` counts words from the start of the text; ``owned``
+    lists the starts of confirmed windows that occur here first.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.pieces(batches):
             w = words.words(batch["text"])
-            start, text, anchor, where = _anchors(w, words.hash_words(w))
+            code = words.hash_words(w)
+            start, text, anchor, where = _anchors(w, code)
             firsts = batch["starts"].fill_null([])
             owner = np.repeat(np.arange(len(firsts)), firsts.value_lengths().to_numpy(zero_copy_only=False))
             own = np.zeros(len(start), bool)
@@ -148,6 +149,7 @@ def _snippets(texts: DataFrame, owned: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(anchor[a].view(np.int64)),
+                    pa.array(words.hash_spans(code, start[a], start[z] + WINDOW).view(np.int64)),
                     batch["row"].take(pa.array(text[a])),
                     pa.array(place[a].astype(np.int32)),
                     pa.array([raw[i:j] for i, j in spans], pa.binary()).cast(pa.string()),
@@ -155,13 +157,23 @@ def _snippets(texts: DataFrame, owned: DataFrame) -> DataFrame:
                         pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(place[mine].astype(np.int32))
                     ),
                 ],
-                ["anchor", "row", "start", "text", "owned"],
+                ["anchor", "words", "row", "start", "text", "owned"],
             )
 
     return (
         texts.select("row", "text", "anchors")
         .join(owned, "row", "left")
-        .mapInArrow(read, "anchor bigint, row bigint, start int, text string, owned array<int>")
+        .mapInArrow(read, "anchor bigint, words bigint, row bigint, start int, text string, owned array<int>")
+    )
+
+
+def _different(snippets: DataFrame) -> DataFrame:
+    """``anchor, row, start, text, owned``: equal snippets as one, named by ``row``, with places from 0."""
+    owned = F.when(F.size("owned") > 0, F.transform("owned", lambda place: place - F.col("start")))
+    return (
+        snippets.groupBy("anchor", "words")
+        .agg(F.first("text").alias("text"), F.flatten(F.collect_list(owned)).alias("owned"))
+        .select("anchor", F.struct("anchor", "words").alias("row"), F.lit(0).alias("start"), "text", "owned")
     )
 
 
@@ -196,7 +208,7 @@ def _letters(code: np.ndarray, known: np.ndarray) -> str:
 
 
 def _locate(tasks: DataFrame) -> DataFrame:
-    """``row, starts`` of repeated windows, from the snippets ``task, row, start, text, owned``."""
+    """``row, starts`` of confirmed windows, from the snippets ``task, row, start, text, owned``."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         snippets = pa.Table.from_batches(batches).combine_chunks()
@@ -209,11 +221,10 @@ def _locate(tasks: DataFrame) -> DataFrame:
         letters = _letters(code, known)
         lists = phrases["owned"].chunk(0)
         of = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-        first_start = lists.flatten().to_numpy(zero_copy_only=False)
-        first_row = phrases["row"].to_numpy()[of]
+        own = lists.flatten().to_numpy(zero_copy_only=False)
         automaton = ahocorasick.Automaton()
-        for k, at in enumerate((w.first[of] + first_start - phrases["start"].to_numpy()[of]).tolist()):
-            automaton.add_word(letters[at : at + WINDOW], k)
+        for at in (w.first[of] + own - phrases["start"].to_numpy()[of]).tolist():
+            automaton.add_word(letters[at : at + WINDOW], WINDOW)
         automaton.make_automaton()
         for batch in words.pieces(iter(snippets.to_batches())):
             w = words.words(batch["text"])
@@ -223,14 +234,12 @@ def _locate(tasks: DataFrame) -> DataFrame:
             begin = w.first + np.arange(len(w.first))
             text = np.searchsorted(begin, hits[:, 0], side="right") - 1
             start = hits[:, 0] - WINDOW + 1 - begin[text] + batch["start"].to_numpy()[text]
-            row, k = batch["row"].to_numpy()[text], hits[:, 1]
-            again = (row != first_row[k]) | (start != first_start[k])
-            cuts = np.searchsorted(text[again], np.arange(batch.num_rows + 1)).astype(np.int32)
-            starts = pa.ListArray.from_arrays(pa.array(cuts), pa.array(start[again].astype(np.int32)))
+            cuts = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
+            starts = pa.ListArray.from_arrays(pa.array(cuts), pa.array(start.astype(np.int32)))
             found = pa.RecordBatch.from_arrays([batch["row"], starts], ["row", "starts"])
             yield found.filter(pa.array(np.diff(cuts) > 0))
 
-    return tasks.groupBy("task").applyInArrow(locate, "row bigint, starts array<int>")
+    return tasks.groupBy("task").applyInArrow(locate, "row struct<anchor: bigint, words: bigint>, starts array<int>")
 
 
 def _remove(found: DataFrame) -> DataFrame:
@@ -281,7 +290,8 @@ def find_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text") -
     owned = staged(owned, "repeated-windows")
     windows = owned.agg(F.sum(F.size("starts"))).first()[0] or 0
     shards = -(-windows // SHARD_WINDOWS) or 1
-    dealt = _dealt(staged(_snippets(suspect, owned), "snippets"), shards)
+    snippets = staged(_snippets(suspect, owned), "snippets")
+    dealt = _dealt(staged(_different(snippets), "different-snippets"), shards)
     # A shard with many snippets is compiled by several tasks, each streaming some of them.
     parts = staged(
         dealt.groupBy("shard").agg(F.ceil(F.count("*") / STREAMED_SNIPPETS).alias("parts")), "snippet-shards"
@@ -292,7 +302,15 @@ def find_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text") -
         "part", F.explode(F.when(F.size("owned") > 0, every).otherwise(one))
     )
     found = _locate(tasks.select(F.struct("shard", "part").alias("task"), "row", "start", "text", "owned"))
-    starts = found.groupBy("row").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    places = F.array_distinct(F.flatten(F.collect_list("starts"))).alias("places")
+    located = found.groupBy("row").agg(places).select("row.anchor", "row.words", "places")
+    again = F.array_except(F.transform("places", lambda place: place + F.col("start")), F.col("owned"))
+    starts = (
+        snippets.select("anchor", "words", "row", "start", "owned")
+        .join(located, ["anchor", "words"])
+        .groupBy("row")
+        .agg(F.flatten(F.collect_list(again)).alias("starts"))
+    )
     cleaned = _remove(suspect.select("row", "text").join(starts, "row", "left"))
     return texts.drop("text", "anchors").join(cleaned, "row", "left").select(
         F.col("id").alias(id),
