@@ -37,7 +37,7 @@ OWN = CLASSES * CLASSES // 2  # members that hold one frequent word each; as man
 
 # Counts of this many most frequent words travel with every task (16 bytes each); counts of
 # all other words are joined.
-HEAD_WORDS = 500_000
+HEAD_WORDS = 300_000
 
 # What follows a word is counted unless it is one of these and was seen more often than this.
 FEW = 8
@@ -55,7 +55,7 @@ STEP_WORDS, RATE = 4096, 0.25
 
 # Slots whose changes travel in one row, and distinct words a task counts before it hands them on.
 SLOTS_PER_ROW = 512
-COUNTED_WORDS = 1 << 20
+COUNTED_WORDS = 1 << 18
 
 _END = words.mix(np.array([1], np.uint64))[0]
 

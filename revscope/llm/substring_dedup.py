@@ -33,6 +33,9 @@ WINDOW, ANCHOR = 20, 10
 # Windows of one automaton on average, and snippets that one task streams through it.
 SHARD_WINDOWS, STREAMED_SNIPPETS = 25_000, 80_000
 
+# Equal snippets that a task remembers, so as to write their text once.
+REMEMBERED = 1 << 19
+
 # An anchor with more confirmed windows than this (a common line in many contexts) does not
 # keep its windows together: each goes to a shard of its own.
 ANCHOR_WINDOWS = 10_000
@@ -123,11 +126,13 @@ def _listed(lists: pa.Array, text: np.ndarray, anchor: np.ndarray) -> np.ndarray
 def _snippets(texts: DataFrame, owned: DataFrame) -> DataFrame:
     """``anchor, words, row, start, text, owned``: the text of all windows around one repeated anchor.
 
-    ``words`` is a hash of its words. ``start`` counts words from the start of the text; ``owned``
+    ``words`` is a hash of its words; where the same task has written these before, the text is
+    null. ``start`` counts words from the start of the text; ``owned``
     lists the starts of confirmed windows that occur here first.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in words.pieces(batches):
             w = words.words(batch["text"])
             code = words.hash_words(w)
@@ -142,17 +147,24 @@ def _snippets(texts: DataFrame, owned: DataFrame) -> DataFrame:
             z = chosen[np.append(np.flatnonzero(new)[1:], len(chosen)) - 1] if len(a) else a
             raw = w.text.tobytes()
             spans = zip(w.start[start[a]].tolist(), w.end[start[z] + WINDOW - 1].tolist())
+            anchors, spoken = anchor[a].view(np.int64), words.hash_spans(code, start[a], start[z] + WINDOW).view(np.int64)
+            if len(seen) > REMEMBERED:
+                seen.clear()
+            bodies = []
+            for name, (i, j) in zip(zip(anchors.tolist(), spoken.tolist()), spans):
+                bodies.append(None if name in seen else raw[i:j])
+                seen.add(name)
             place = start - w.first[text]
             cuts = np.append(0, np.cumsum(own))
             mine = chosen[own[chosen]]
             sizes = cuts[z + 1] - cuts[a]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(anchor[a].view(np.int64)),
-                    pa.array(words.hash_spans(code, start[a], start[z] + WINDOW).view(np.int64)),
+                    pa.array(anchors),
+                    pa.array(spoken),
                     batch["row"].take(pa.array(text[a])),
                     pa.array(place[a].astype(np.int32)),
-                    pa.array([raw[i:j] for i, j in spans], pa.binary()).cast(pa.string()),
+                    pa.array(bodies, pa.binary()).cast(pa.string()),
                     pa.ListArray.from_arrays(
                         pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(place[mine].astype(np.int32))
                     ),
@@ -172,7 +184,7 @@ def _different(snippets: DataFrame) -> DataFrame:
     owned = F.when(F.size("owned") > 0, F.transform("owned", lambda place: place - F.col("start")))
     return (
         snippets.groupBy("anchor", "words")
-        .agg(F.first("text").alias("text"), F.flatten(F.collect_list(owned)).alias("owned"))
+        .agg(F.first("text", ignorenulls=True).alias("text"), F.flatten(F.collect_list(owned)).alias("owned"))
         .select("anchor", F.struct("anchor", "words").alias("row"), F.lit(0).alias("start"), "text", "owned")
     )
 
@@ -230,10 +242,10 @@ def _locate(tasks: DataFrame) -> DataFrame:
             w = words.words(batch["text"])
             # A character that no phrase has ends each snippet.
             spaced = np.insert(words.hash_words(w), w.first[1:], np.uint64(0))
-            hits = np.array(list(automaton.iter(_letters(spaced, known))), np.int64).reshape(-1, 2)
+            hits = np.fromiter((end for end, _ in automaton.iter(_letters(spaced, known))), np.int64)
             begin = w.first + np.arange(len(w.first))
-            text = np.searchsorted(begin, hits[:, 0], side="right") - 1
-            start = hits[:, 0] - WINDOW + 1 - begin[text] + batch["start"].to_numpy()[text]
+            text = np.searchsorted(begin, hits, side="right") - 1
+            start = hits - WINDOW + 1 - begin[text] + batch["start"].to_numpy()[text]
             cuts = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
             starts = pa.ListArray.from_arrays(pa.array(cuts), pa.array(start.astype(np.int32)))
             found = pa.RecordBatch.from_arrays([batch["row"], starts], ["row", "starts"])
@@ -291,7 +303,7 @@ def find_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text") -
     windows = owned.agg(F.sum(F.size("starts"))).first()[0] or 0
     shards = -(-windows // SHARD_WINDOWS) or 1
     snippets = staged(_snippets(suspect, owned), "snippets")
-    dealt = _dealt(staged(_different(snippets), "different-snippets"), shards)
+    dealt = _dealt(_different(snippets), shards)
     # A shard with many snippets is compiled by several tasks, each streaming some of them.
     parts = staged(
         dealt.groupBy("shard").agg(F.ceil(F.count("*") / STREAMED_SNIPPETS).alias("parts")), "snippet-shards"
