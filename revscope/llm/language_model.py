@@ -51,7 +51,7 @@ SLOTS = sum(WIDTHS)
 
 # Tasks are dealt into this many rounds; each round's changes are averaged before the next.
 ROUNDS = 3
-STEP_WORDS, RATE = 4096, 0.25
+STEP_WORDS, RATE = 8192, 0.25
 
 # Slots whose changes travel in one row, and distinct words a task counts before it hands them on.
 SLOTS_PER_ROW = 512
