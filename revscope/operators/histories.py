@@ -135,23 +135,32 @@ def editor_word_contributions(revisions: DataFrame) -> DataFrame:
     )
 
 
-def article_revert_candidates(revisions: DataFrame, reach: str = REVERT_REACH) -> DataFrame:
-    """Revisions that bring back the categories of an older revision at most ``reach`` earlier.
-
-    ``revisions`` have a time, an id and a category line. The order, repeats and spacing of
-    categories don't matter. ``n_undone`` counts the revisions in between.
-    """
+def _category_states(revisions: DataFrame) -> DataFrame:
+    """Every revision's sorted categories (``state``), whether they ``changed``, and its ``place`` in the title's history."""
     states = revisions.withColumn("state", F.array_sort(F.array_distinct("categories")))
     states = last_delivered(states, ["title", "rev_id"], ["ts", "editor", "state"])
     day, order = F.to_date("ts"), ["ts", "rev_id"]
-    placed = (
+    return (
         with_previous(states, ["title"], day, order, ["state"])
         .withColumn("changed", F.col("previous.state") != F.col("state"))
         .drop("previous")
         .withColumnRenamed("position", "place")
     )
-    same = with_previous(placed, ["title", "state"], day, order, ["rev_id", "ts", "place"])
-    return same.where(F.col("changed") & (F.col("ts") <= F.col("previous.ts") + F.expr(f"INTERVAL {reach}"))).select(
+
+
+def _returns(states: DataFrame, reach: str) -> DataFrame:
+    """States that return after a change within ``reach``, with the revision they restore as ``previous``."""
+    same = with_previous(states, ["title", "state"], F.to_date("ts"), ["ts", "rev_id"], ["rev_id", "ts", "place"])
+    return same.where(F.col("changed") & (F.col("ts") <= F.col("previous.ts") + F.expr(f"INTERVAL {reach}")))
+
+
+def article_revert_candidates(revisions: DataFrame, reach: str = REVERT_REACH) -> DataFrame:
+    """Revisions that bring back the categories of an older revision at most ``reach`` earlier.
+
+    ``revisions`` have a time, an id and a category line. The order, repeats and spacing of
+    categories don't matter. ``n_undone`` counts the revisions in between.
+    """
+    return _returns(_category_states(revisions), reach).select(
         "title",
         "rev_id",
         "ts",
@@ -161,6 +170,52 @@ def article_revert_candidates(revisions: DataFrame, reach: str = REVERT_REACH) -
     )
 
 
+def edit_war_pairs(revisions: DataFrame, reach: str = REVERT_REACH) -> DataFrame:
+    """Who undoes whose edits on a title, how often, and how often the other one returns it.
+
+    Reverts are those of ``article_revert_candidates``. One that undoes several revisions of an
+    editor counts once for this editor: it meets only the first of them, the one whose editor
+    has no other revision since the restored state. Reverts look for them day by day, so a
+    title that is fought over for years is no single group.
+    """
+    states = tables.staged(_category_states(revisions), "category-states")
+    day = F.to_date("ts")
+    reverts = _returns(states, reach).select(
+        "title",
+        "editor",
+        F.col("previous.place").alias("restored"),
+        F.col("place").alias("reverted_at"),
+        F.explode(F.sequence(F.to_date("previous.ts"), day)).alias("day"),
+    )
+    edits = with_previous(states.select("title", "editor", "ts", "place"), ["title", "editor"], day, ["place"], ["place"])
+    edits = edits.select(
+        "title",
+        day.alias("day"),
+        F.col("editor").alias("undone_editor"),
+        "place",
+        F.coalesce("previous.place", F.lit(0)).alias("own_previous"),
+    )
+    undone = reverts.join(edits, ["title", "day"]).where(
+        "place > restored AND place < reverted_at AND own_previous <= restored AND editor <> undone_editor"
+    )
+    # Both directions of a pair meet in one row, which then gives a row for each that occurs.
+    a, b = F.least("editor", "undone_editor"), F.greatest("editor", "undone_editor")
+    pairs = undone.groupBy("title", a.alias("a"), b.alias("b")).agg(
+        F.count_if(F.col("editor") == a).alias("by_a"), F.count_if(F.col("editor") == b).alias("by_b")
+    )
+
+    def direction(editor: str, other: str) -> Column:
+        return F.struct(
+            F.col(editor).alias("editor"),
+            F.col(other).alias("undone_editor"),
+            F.col(f"by_{editor}").alias("n_times"),
+            F.col(f"by_{other}").alias("n_returned"),
+        )
+
+    both = F.inline(F.array(direction("a", "b"), direction("b", "a")))
+    return pairs.select("title", both).where("n_times > 0")
+
+
 def edit_sessions(revisions: DataFrame, pause: str = SESSION_PAUSE) -> DataFrame:
     """Runs of an editor's edits without a break longer than ``pause``.
 

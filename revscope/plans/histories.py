@@ -50,9 +50,12 @@ SELECT editor, count(*) AS n_revisions, CAST(sum(greatest(change, 0)) AS BIGINT)
 FROM changes GROUP BY editor
 """
 
-ARTICLE_REVERT_CANDIDATES_SQL = REVISIONS_CTE.replace(
+# Revisions of both dumps.
+ALL_REVISIONS_CTE = REVISIONS_CTE.replace(
     "FROM revision_dump", "FROM (SELECT * FROM revision_dump UNION ALL BY NAME SELECT * FROM watch_dump)"
-) + """
+)
+
+_REVERTS_CTE = ALL_REVISIONS_CTE + """
 , kept AS (
     SELECT title, rev_id, ts, editor, list_sort(list_distinct(categories)) AS state FROM revisions
     WHERE rev_id IS NOT NULL AND ts IS NOT NULL AND coalesce(_lines[2], '') NOT IN ('', chr(13))
@@ -63,9 +66,24 @@ ARTICLE_REVERT_CANDIDATES_SQL = REVISIONS_CTE.replace(
 ), paired AS (
     SELECT *, lag(rev_id) OVER alike AS restored_rev_id, lag(ts) OVER alike AS restored_ts, lag(place) OVER alike AS restored_place
     FROM placed WINDOW alike AS (PARTITION BY title, state ORDER BY ts, rev_id)
+), reverts AS (
+    SELECT * FROM paired WHERE before <> state AND ts <= restored_ts + INTERVAL 24 HOUR
+)
+"""
+
+ARTICLE_REVERT_CANDIDATES_SQL = _REVERTS_CTE + """
+SELECT title, rev_id, ts, editor, restored_rev_id, place - restored_place - 1 AS n_undone FROM reverts
+"""
+
+EDIT_WAR_PAIRS_SQL = _REVERTS_CTE + """
+, undone AS (
+    SELECT r.title, r.editor, u.editor AS undone_editor, count(DISTINCT r.rev_id) AS n_times
+    FROM reverts r JOIN placed u
+      ON u.title = r.title AND u.place > r.restored_place AND u.place < r.place AND u.editor <> r.editor
+    GROUP BY ALL
 )
-SELECT title, rev_id, ts, editor, restored_rev_id, place - restored_place - 1 AS n_undone
-FROM paired WHERE before <> state AND ts <= restored_ts + INTERVAL 24 HOUR
+SELECT u.*, coalesce(v.n_times, 0) AS n_returned
+FROM undone u LEFT JOIN undone v ON v.title = u.title AND v.editor = u.undone_editor AND v.undone_editor = u.editor
 """
 
 EDIT_SESSIONS_SQL = REVISIONS_CTE + """
@@ -127,14 +145,21 @@ def editor_word_contributions(spark: SparkSession, tables_dir: str) -> DataFrame
     return histories.editor_word_contributions(tables.revisions(spark, tables_dir, full=True, carry=DELIVERY))
 
 
-def article_revert_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Returns to earlier categories within a day, over the dump and the watched articles."""
+def categorized_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revisions of the dump and of the watched articles that have an id and a category line."""
     dumps = tables.dump(spark, tables_dir).unionByName(tables.dump(spark, tables_dir, tables.WATCHED))
     category_line = first_lines(without_leading_newlines("record"))[1]
-    revisions = parse_revisions(dumps, carry=DELIVERY).where(
-        F.col("ts").isNotNull() & F.col("rev_id").isNotNull() & (category_line != "")
-    )
-    return histories.article_revert_candidates(revisions)
+    return parse_revisions(dumps, carry=DELIVERY).where(F.col("rev_id").isNotNull() & (category_line != ""))
+
+
+def article_revert_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns to earlier categories within a day, over the dump and the watched articles."""
+    return histories.article_revert_candidates(categorized_revisions(spark, tables_dir).where("ts IS NOT NULL"))
+
+
+def edit_war_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of editors who undo each other's edits, over the dump and the watched articles."""
+    return histories.edit_war_pairs(categorized_revisions(spark, tables_dir).where("ts IS NOT NULL"))
 
 
 def edit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,6 +52,28 @@ SELECT s.run_id, e.editor, s.n AS n_edits, e.external_value
 FROM saved s JOIN ext e ON s.report = 'editors_by_edits' AND s.key = e.editor
 """
 
+REPORT_RUN_CHANGES_SQL = f"""
+WITH saved AS ({READ_SAVED_REPORTS_SQL}), keys AS (
+    SELECT report, run_id, key, max(n) AS n FROM saved GROUP BY ALL
+), placed AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY report, run_id ORDER BY n DESC, key) AS INTEGER) AS place FROM keys
+), runs AS (
+    SELECT report, run_id, lag(run_id) OVER (PARTITION BY report ORDER BY max(run_at), run_id) AS previous
+    FROM saved GROUP BY report, run_id
+), compared AS (
+    SELECT r.run_id, report, key, place, NULL AS previous_place
+    FROM runs r JOIN placed p USING (report, run_id) WHERE previous IS NOT NULL
+    UNION ALL
+    SELECT r.run_id, r.report, key, NULL, place FROM runs r JOIN placed p ON p.report = r.report AND p.run_id = r.previous
+), places AS (
+    SELECT run_id, report, key, max(place) AS place, CAST(max(previous_place) AS INTEGER) AS previous_place
+    FROM compared GROUP BY ALL
+)
+SELECT *, CASE WHEN previous_place IS NULL THEN 'entered' WHEN place IS NULL THEN 'left'
+               WHEN place < previous_place THEN 'up' WHEN place > previous_place THEN 'down' ELSE 'same' END AS status
+FROM places
+"""
+
 _VERDICT = """
        CASE WHEN o.n_edits IS NULL THEN 'missing_ours'
             WHEN e.external_value IS NULL THEN 'missing_external'
@@ -84,6 +106,11 @@ def read_saved_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _saved_reports(tables.load(spark, tables_dir, tables.REPORT_LINES))
 
 
+def report_run_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which keys entered, left, rose or fell in every saved report since the run before."""
+    return validation.report_run_changes(read_saved_reports(spark, tables_dir))
+
+
 def validate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """External article counts beside the saved article report's counts, by exact title."""
     external = read_external_article_counts(spark, tables_dir)
