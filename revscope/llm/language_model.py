@@ -38,6 +38,8 @@ OWN = CLASSES * CLASSES // 2  # members that hold one frequent word each; as man
 # Counts of this many most frequent words travel with every task (16 bytes each); counts of
 # all other words are joined.
 HEAD_WORDS = 300_000
+# A word is looked for from the first one that shares this many leading bits of the hash.
+HEAD_BITS = 20
 
 # What follows a word is counted unless it is one of these and was seen more often than this.
 FEW = 8
@@ -61,8 +63,9 @@ _END = words.mix(np.array([1], np.uint64))[0]
 
 
 class Model(NamedTuple):
-    head: np.ndarray  # hashes of the most frequent words, sorted
-    head_count: np.ndarray
+    head: np.ndarray  # hashes of the most frequent words, sorted; the largest hash ends them
+    head_start: np.ndarray  # where words with the same leading bits start
+    head_count: np.ndarray  # -1 for the end
     head_leaf: np.ndarray  # -1 where the word shares a member
     log_size: np.ndarray  # log of words and kinds in each leaf, for the last step
     start: np.ndarray  # (1 + CLASSES, CLASSES) logs of class and member frequencies
@@ -117,12 +120,6 @@ def count_words(texts: DataFrame) -> DataFrame:
     return _counted(texts, keys, ["word", "leaf"])
 
 
-def _pairs(word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word with the one before it, and that one; the end of a text starts the next."""
-    before = np.concatenate([np.array([_END], np.uint64), word[:-1]])
-    return words.mix(before * np.uint64(0x9E3779B97F4A7C15) + word).view(np.int64), before
-
-
 def _pairs(word: np.ndarray) -> np.ndarray:
     """Hash of each word with the one before it; the end of a text starts the next."""
     before = np.concatenate([np.array([_END], np.uint64), word[:-1]])
@@ -172,22 +169,33 @@ def untrained(vocabulary: DataFrame) -> Model:
     member = total.reshape(CLASSES, CLASSES)
     start = np.vstack([np.log(member.sum(axis=1) / total.sum()), np.log(member / member.sum(axis=1, keepdims=True))])
     order = np.argsort(word.view(np.uint64))
+    known = np.append(word.view(np.uint64)[order], np.uint64(2**64 - 1))
+    first = np.searchsorted(known, np.arange(1 << HEAD_BITS, dtype=np.uint64) << np.uint64(64 - HEAD_BITS))
     log_size = np.log(total)
     log_size[:OWN] = 0
     return Model(
-        word.view(np.uint64)[order], n[order], leaf[order], log_size, start.astype(np.float32),
-        np.zeros((SLOTS, CLASSES), np.float32),
-    )
+        head=known,
+        head_start=first.astype(np.int32),
+        head_count=np.append(n[order], -1),
+        head_leaf=np.append(leaf[order], -1),
+        log_size=log_size,
+        start=start.astype(np.float32),
+        weight=np.zeros((SLOTS, CLASSES), np.float32),
+    )
 
 
 def _head(model: Model, word: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Count (-1 where it is not known here) and leaf of each word."""
-    if not len(model.head):
-        return np.full(len(word), -1), shared
-    at = np.minimum(np.searchsorted(model.head, word), len(model.head) - 1)
-    known = model.head[at] == word
-    leaf = np.where(known, model.head_leaf[at], -1)
-    return np.where(known, model.head_count[at], -1), np.where(leaf >= 0, leaf, shared)
+    at = np.take(model.head_start, (word >> np.uint64(64 - HEAD_BITS)).view(np.int64))
+    found = np.take(model.head, at)
+    behind = np.flatnonzero(found < word)
+    while len(behind):
+        at[behind] += 1
+        found[behind] = model.head[at[behind]]
+        behind = behind[found[behind] < word[behind]]
+    known = found == word
+    leaf = np.where(known, np.take(model.head_leaf, at), -1)
+    return np.where(known, np.take(model.head_count, at), -1), np.where(leaf >= 0, leaf, shared)
 
 
 def _features(word: np.ndarray, leaf: np.ndarray, doc: np.ndarray) -> np.ndarray:
