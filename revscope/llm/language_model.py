@@ -252,10 +252,11 @@ def _train(model: Model, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray,
                 order = np.argsort(at, kind="stable")
                 first = np.flatnonzero(np.diff(at[order].astype(np.int64), prepend=-1))
                 slot, times = at[order[first]].astype(np.int64), np.diff(np.append(first, len(at)))
-                rows = np.take(error, order % len(error), axis=0)
-                gradient, several = np.take(rows, first, axis=0), times > 1
+                row, several = order % len(error), times > 1
+                gradient = np.take(error, row[first], axis=0)
                 if several.any():  # pairs of numbers are added as one, which halves the work
-                    held, starts = rows[np.repeat(several, times)], np.cumsum(times[several]) - times[several]
+                    held = np.take(error, row[np.repeat(several, times)], axis=0)
+                    starts = np.cumsum(times[several]) - times[several]
                     gradient[several] = np.add.reduceat(held.view(np.complex64), starts, axis=0).view(np.float32)
                 gradient += np.float32(1e-12)  # squares of smaller numbers are slow to compute with
                 total = np.take(squares, slot, axis=0) + gradient * gradient
