@@ -7,8 +7,10 @@ prefix shingles under several different orders before their similarity is comput
 1. A quarter of all shingles, chosen by hash, comes first in the first order, and among
    these the ones that occur in one text only. Texts whose whole prefix is such shingles have
    no partner. In most collections this settles nearly all texts from counts alone.
-2. The others are ordered by rarity. Texts that share prefix shingles form neighbourhoods.
-3. Within a neighbourhood, pairs pass the prefix filters of further orders, and what is left
+2. The others are ordered by rarity. A prefix shingle of a few texts makes pairs of them, which
+   are compared exactly. In a large collection most texts share such a shingle with an unrelated
+   one, so these must not be chained together.
+3. Texts that share more frequent prefix shingles form neighbourhoods. Within a neighbourhood, pairs pass the prefix filters of further orders, and what is left
    is compared exactly. Pairs that are already connected need no comparison, since the
    result is which texts hang together. Large neighbourhoods are compared in blocks of
    bounded size: first all against one block, then only the texts that this leaves apart.
@@ -31,6 +33,7 @@ from revscope.operators.graph import connected_components
 from revscope.plans import tables
 
 COUNTED_FIRST = 4  # one in so many shingles is counted over all texts
+PAIRED_TEXTS = 8  # a prefix shingle of at most so many texts makes pairs
 BLOCK_SHINGLES = 1_000_000  # shingles of one side of a comparison task (8 bytes each)
 ORDERS = 3
 
@@ -156,6 +159,17 @@ def _compare(tasks: DataFrame, percent: int) -> DataFrame:
     return tasks.groupBy("task").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
+def _similar_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: the similar ones among all pairs of nodes that have a ``shingle`` in common."""
+    groups = members.groupBy("shingle").agg(F.sort_array(F.collect_set("node")).alias("nodes")).select("nodes").distinct()
+    first = groups.select("nodes", F.posexplode("nodes").alias("place", "a"))
+    pairs = first.select("a", F.explode(F.expr("slice(nodes, place + 2, size(nodes))")).alias("b")).distinct()
+    of_a, of_b = (sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}")) for end in "ab")
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    similar = 100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)
+    return pairs.join(of_a, "a").join(of_b, "b").where(similar).select("a", "b")
+
+
 def _blocks(column: str):
     """The block of a node among as many as ``column`` says."""
     return F.pmod(F.xxhash64("node"), F.col(column))
@@ -164,7 +178,9 @@ def _blocks(column: str):
 def _similar(sets: DataFrame, prefix: DataFrame, percent: int) -> DataFrame:
     """``a, b``: enough links between ``sets`` to connect all that hang together."""
     first = prefix.groupBy("shingle").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    near = prefix.join(first, "shingle").select(F.col("node").alias("a"), "b").distinct()
+    shared = prefix.join(first, "shingle")
+    pairs = _similar_pairs(shared.where(F.col("n") <= PAIRED_TEXTS), sets, percent)
+    near = shared.where(F.col("n") > PAIRED_TEXTS).select(F.col("node").alias("a"), "b").distinct()
     area = connected_components(near).withColumnRenamed("component", "area")
     placed = sets.select("node", F.size("shingles").alias("n")).join(area, "node")
     size = placed.groupBy("area").agg(
@@ -181,7 +197,7 @@ def _similar(sets: DataFrame, prefix: DataFrame, percent: int) -> DataFrame:
         (F.col("with") == 0).alias("inner"),
         F.col("node").cast("string").alias("part"),
     )
-    found = staged(_compare(tasks.join(sets, "node"), percent), "similar-texts")
+    found = staged(pairs.unionByName(_compare(tasks.join(sets, "node"), percent)), "similar-texts")
 
     # Neighbourhoods of several blocks: what is not connected to the largest part, against all.
     large = placed.where("blocks > 1")

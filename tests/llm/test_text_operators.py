@@ -322,6 +322,22 @@ def test_near_copies_of_random_texts(spark):
     assert got == linked_groups(rows, 4, 85)
 
 
+def test_texts_that_quote_each_other_make_no_neighbourhood(spark, monkeypatch):
+    """Half of each text is in the next one, so all hang together though none are similar."""
+    passages = [" ".join(f"p{i}w{k}" for k in range(30)) for i in range(41)]
+    rows = [(i, f"{passages[i]} {passages[i + 1]}") for i in range(40)] + [(40, f"{passages[7]} {passages[8]} end")]
+    compared, compare = [], near_dedup._compare
+
+    def counted(tasks, percent):
+        compared.append(tasks.count())
+        return compare(tasks, percent)
+
+    monkeypatch.setattr(near_dedup, "_compare", counted)
+    got = near_dedup.find_near_copies(spark.createDataFrame(rows, "doc_id int, text string"), 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(40)} | {40: 7}
+    assert sum(compared) == 0
+
+
 def test_columns_with_names_of_their_own_survive(spark):
     rows = [(1, LONG, "a", "one"), (2, LONG, None, "two"), (3, "w5 w6 w7 w8 w9 w10 w11 w12 w13 w14", "a", None)]
     names = ["leak", "copy", "_key0", "_key", "key", "row", "cut", "rank", "draw", "score"]
