@@ -201,6 +201,8 @@ def _similar(sets: DataFrame, prefix: DataFrame, percent: int) -> DataFrame:
 
     # Neighbourhoods of several blocks: what is not connected to the largest part, against all.
     large = placed.where("blocks > 1")
+    if large.isEmpty():
+        return found
     part = large.join(connected_components(found), "node", "left").withColumn("part", F.coalesce("component", "node"))
     part = staged(part.select("node", "n", "area", "blocks", "block", "part"), "connected-neighbours")
     main = part.groupBy("area", "part").count().groupBy("area").agg(F.max_by("part", F.struct("count", "part")).alias("main"))

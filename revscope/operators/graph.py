@@ -80,8 +80,10 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS, hub_edg
     def both_ways(e: DataFrame) -> DataFrame:
         return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
-    def with_least(e: DataFrame, least: DataFrame) -> DataFrame:
+    def with_least(e: DataFrame, least: DataFrame, n_links: int) -> DataFrame:
         """``e`` with the value ``m`` of its node ``u``; the edges of hubs are not moved."""
+        if n_links <= hub_edges:  # too few for any hub
+            return e.join(least.drop("n"), "u")
         hubs = F.broadcast(least.where(F.col("n") > hub_edges).drop("n"))
         rest = least.where(F.col("n") <= hub_edges).drop("n")
         return e.join(hubs, "u").unionByName(e.join(rest, "u"))
@@ -96,7 +98,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS, hub_edg
         sym = both_ways(links)
         low = sym.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"), F.count("*").alias("n"))
         large = (
-            with_least(sym.where("v > u"), low)
+            with_least(sym.where("v > u"), low, before[0])
             .select(F.col("v").alias("u"), F.col("m").alias("v"))
             .where("u <> v")
             .distinct()
@@ -105,7 +107,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS, hub_edg
         # Small star: u and its smaller neighbours are attached to the smallest of them.
         low = large.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
         small = (
-            with_least(large, low)
+            with_least(large, low, before[0])
             .select(F.col("v").alias("u"), F.col("m").alias("v"))
             .unionByName(low.select("u", F.col("m").alias("v")))
             .where("u <> v")

@@ -338,6 +338,24 @@ def test_texts_that_quote_each_other_make_no_neighbourhood(spark, monkeypatch):
     assert sum(compared) == 0
 
 
+@pytest.mark.parametrize("block, searches", [(near_dedup.BLOCK_SHINGLES, 2), (100, 3)])
+def test_only_large_neighbourhoods_are_compared_in_two_passes(spark, monkeypatch, block, searches):
+    """A second pass needs to know what the first one connected, which takes a component search."""
+    started, search = [], near_dedup.connected_components
+
+    def counted(edges):
+        started.append(edges)
+        return search(edges)
+
+    monkeypatch.setattr(near_dedup, "connected_components", counted)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
+    same = " ".join(f"w{k}" for k in range(40))
+    rows = [(i, f"{same} end{i}") for i in range(20)] + [(20, "quite another text")]
+    got = {tuple(r) for r in near_dedup.find_near_copies(spark.createDataFrame(rows, "doc_id int, text string"), 4, 85).collect()}
+    assert got == linked_groups(rows, 4, 85)
+    assert len(started) == searches
+
+
 def test_columns_with_names_of_their_own_survive(spark):
     rows = [(1, LONG, "a", "one"), (2, LONG, None, "two"), (3, "w5 w6 w7 w8 w9 w10 w11 w12 w13 w14", "a", None)]
     names = ["leak", "copy", "_key0", "_key", "key", "row", "cut", "rank", "draw", "score"]

@@ -89,6 +89,14 @@ def test_link_components_chain_and_isolated(spark):
     assert got["E"] == ("E", 1) and got["F"] == ("F", 1)
 
 
+def test_components_are_the_same_with_hubs_and_without(spark):
+    edges = [(0, i) for i in range(1, 12)] + [(11, 12), (12, 13), (20, 21)]
+    df = spark.createDataFrame(edges, "a int, b int")
+    expected = {i: 0 for i in range(14)} | {20: 20, 21: 20}
+    for hub_edges in (2, graph.HUB_EDGES):
+        assert {r.node: r.component for r in graph.connected_components(df, hub_edges=hub_edges).collect()} == expected
+
+
 def test_link_components_match_search(spark, medium_dir):
     full = revisions.parse_revisions_full(spark, medium_dir).select("title", "main_links").collect()
     nodes = {r.title for r in full}
