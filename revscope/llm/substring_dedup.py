@@ -3,12 +3,13 @@
 1. Every window of ``WINDOW`` words is represented by its anchor, the smallest hash among its
    runs of ``ANCHOR`` words. Neighbouring windows share anchors, and equal windows have equal
    ones, so counting anchors over the corpus finds where repeated windows can be.
-2. Only windows with a repeated anchor are counted themselves. Those seen twice or more are
-   confirmed; each belongs to the text and place where it occurs first.
-3. Every text is cut into snippets, the windows around one anchor. Equal snippets, of copies and
-   common lines, go on as one, to the shard of their anchor. A shard compiles the confirmed
-   windows of its snippets into an Aho-Corasick automaton and streams all its snippets through
-   it, which locates every occurrence. All but the first are removed.
+2. Every text is cut into snippets, the windows around one repeated anchor. Equal snippets, of
+   copies and common lines, go on as one, with their number and the place of the first.
+3. The windows of different snippets are counted. Those seen twice or more are repeated; each
+   belongs to the snippet and place where it occurs first.
+4. Where a repeated window stands in a single snippet, its places are those of that snippet. Those
+   in several go to the shard of their anchor, which compiles them into an Aho-Corasick automaton
+   and streams all its snippets through it. All occurrences but the first are removed.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ SHARD_WINDOWS, STREAMED_SNIPPETS = 25_000, 80_000
 # Equal snippets that a task remembers, so as to write their text once.
 REMEMBERED = 1 << 19
 
-# An anchor with more confirmed windows than this (a common line in many contexts) does not
+# An anchor with more sought windows than this (a common line in many contexts) does not
 # keep its windows together: each goes to a shard of its own.
 ANCHOR_WINDOWS = 10_000
 
@@ -92,28 +93,6 @@ def _with_suspects(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     return joined.mapInArrow(read, fields).withColumn("row", F.monotonically_increasing_id())
 
 
-def _suspect_windows(texts: DataFrame) -> DataFrame:
-    """``window, row, start`` of every window with a repeated anchor."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.pieces(batches):
-            w = words.words(batch["text"])
-            code = words.hash_words(w)
-            start, text, anchor, _ = _anchors(w, code)
-            chosen = _listed(batch["anchors"], text, anchor)
-            start, text = start[chosen], text[chosen]
-            window = words.hash_spans(code, start, start + WINDOW).view(np.int64)
-            place = [batch[c].take(pa.array(text)) for c in ("id", "row")]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(window), *place, pa.array((start - w.first[text]).astype(np.int32))], ["window", "id", "row", "start"]
-            )
-
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.select("id", "row", "text", "anchors").mapInArrow(
-        read, f"window bigint, id {kind}, row bigint, start int"
-    )
-
-
 def _listed(lists: pa.Array, text: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     """Which windows have an anchor that is in their own text's list."""
     owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
@@ -123,12 +102,11 @@ def _listed(lists: pa.Array, text: np.ndarray, anchor: np.ndarray) -> np.ndarray
     return known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own if len(known) else np.zeros(len(own), bool)
 
 
-def _snippets(texts: DataFrame, owned: DataFrame) -> DataFrame:
-    """``anchor, words, row, start, text, owned``: the text of all windows around one repeated anchor.
+def _snippets(texts: DataFrame) -> DataFrame:
+    """``words, id, row, start, anchor, text``: the text of all windows around one repeated anchor.
 
-    ``words`` is a hash of its words; where the same task has written these before, the text is
-    null. ``start`` counts words from the start of the text; ``owned``
-    lists the starts of confirmed windows that occur here first.
+    ``words`` is a hash of its words; where the same task has written these before, anchor and
+    text are null. ``start`` counts words from the start of the text.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,61 +115,79 @@ def _snippets(texts: DataFrame, owned: DataFrame) -> DataFrame:
             w = words.words(batch["text"])
             code = words.hash_words(w)
             start, text, anchor, where = _anchors(w, code)
-            firsts = batch["starts"].fill_null([])
-            owner = np.repeat(np.arange(len(firsts)), firsts.value_lengths().to_numpy(zero_copy_only=False))
-            own = np.zeros(len(start), bool)
-            own[np.searchsorted(text, owner) + firsts.flatten().to_numpy(zero_copy_only=False)] = True
             chosen = np.flatnonzero(_listed(batch["anchors"], text, anchor))
             new = np.diff(where[chosen], prepend=-1) > 0
             a = chosen[new]
             z = chosen[np.append(np.flatnonzero(new)[1:], len(chosen)) - 1] if len(a) else a
             raw = w.text.tobytes()
             spans = zip(w.start[start[a]].tolist(), w.end[start[z] + WINDOW - 1].tolist())
-            anchors, spoken = anchor[a].view(np.int64), words.hash_spans(code, start[a], start[z] + WINDOW).view(np.int64)
+            spoken = words.hash_spans(code, start[a], start[z] + WINDOW).view(np.int64)
             if len(seen) > REMEMBERED:
                 seen.clear()
             bodies = []
-            for name, (i, j) in zip(zip(anchors.tolist(), spoken.tolist()), spans):
+            for name, (i, j) in zip(spoken.tolist(), spans):
                 bodies.append(None if name in seen else raw[i:j])
                 seen.add(name)
-            place = start - w.first[text]
-            cuts = np.append(0, np.cumsum(own))
-            mine = chosen[own[chosen]]
-            sizes = cuts[z + 1] - cuts[a]
+            bodies = pa.array(bodies, pa.binary()).cast(pa.string())
+            anchors = pa.array(anchor[a].view(np.int64), mask=bodies.is_null().to_numpy(zero_copy_only=False))
+            place = [batch[c].take(pa.array(text[a])) for c in ("id", "row")]
+            starts = pa.array((start[a] - w.first[text[a]]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(anchors),
-                    pa.array(spoken),
-                    batch["row"].take(pa.array(text[a])),
-                    pa.array(place[a].astype(np.int32)),
-                    pa.array(bodies, pa.binary()).cast(pa.string()),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(place[mine].astype(np.int32))
-                    ),
-                ],
-                ["anchor", "words", "row", "start", "text", "owned"],
+                [pa.array(spoken), *place, starts, anchors, bodies], ["words", "id", "row", "start", "anchor", "text"]
             )
 
-    return (
-        texts.select("row", "text", "anchors")
-        .join(owned, "row", "left")
-        .mapInArrow(read, "anchor bigint, words bigint, row bigint, start int, text string, owned array<int>")
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", "row", "text", "anchors").mapInArrow(
+        read, f"words bigint, id {kind}, row bigint, start int, anchor bigint, text string"
     )
 
 
 def _different(snippets: DataFrame) -> DataFrame:
-    """``anchor, row, start, text, owned``: equal snippets as one, named by ``row``, with places from 0."""
-    owned = F.when(F.size("owned") > 0, F.transform("owned", lambda place: place - F.col("start")))
-    return (
-        snippets.groupBy("anchor", "words")
-        .agg(F.first("text", ignorenulls=True).alias("text"), F.flatten(F.collect_list(owned)).alias("owned"))
-        .select("anchor", F.struct("anchor", "words").alias("row"), F.lit(0).alias("start"), "text", "owned")
+    """``words, anchor, text, first, n``: equal snippets as one, with the place of the first and their number."""
+    return snippets.groupBy("words").agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("anchor", "text")),
+        F.min(F.struct("id", "row", "start")).alias("first"),
+        F.count("*").alias("n"),
+    )
+
+
+def _repeated_windows(different: DataFrame) -> DataFrame:
+    """``words, anchor, row, start, owned, sought`` of snippets in which repeated windows occur first.
+
+    ``row`` and ``start`` are the place of the first such snippet. ``owned`` lists where these
+    windows start in it, ``sought`` those of them that other snippets have too.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.pieces(batches):
+            w = words.words(batch["text"])
+            code = words.hash_words(w)
+            begin, snippet = words.windows(w, WINDOW)
+            window = words.hash_spans(code, begin, begin + WINDOW).view(np.int64)
+            at = (begin - w.first[snippet]).astype(np.int32)
+            names = ["id", "row", "n"]
+            start = pa.array(batch["start"].to_numpy()[snippet] + at)
+            columns = [batch[c].take(pa.array(snippet)) for c in names]
+            yield pa.RecordBatch.from_arrays([pa.array(window), start, pa.array(at), *columns], ["window", "start", "at", *names])
+
+    kind = different.schema["first"].dataType["id"].dataType.simpleString()
+    windows = different.select("text", "first.*", "n").mapInArrow(
+        read, f"window bigint, start int, at int, id {kind}, row bigint, n bigint"
+    )
+    owned = (
+        windows.groupBy("window")
+        .agg(F.min(F.struct("id", "row", "start", "at")).alias("first"), F.sum("n").alias("n"), F.count("*").alias("places"))
+        .where("n > 1")
+        .select("first.row", (F.col("first.start") - F.col("first.at")).alias("start"), "first.at", "places")
+        .groupBy("row", "start")
+        .agg(F.collect_list("at").alias("owned"), F.collect_list(F.when(F.col("places") > 1, F.col("at"))).alias("sought"))
     )
+    return different.select("words", "anchor", "first.row", "first.start").join(owned, ["row", "start"])
 
 
 def _dealt(snippets: DataFrame, shards: int) -> DataFrame:
-    """``shard, row, start, text, owned``: equal windows meet in one shard, whose automaton stays small."""
-    wide = snippets.groupBy("anchor").agg(F.sum(F.size("owned")).alias("n")).where(F.col("n") > ANCHOR_WINDOWS)
+    """``shard, words, start, text, sought``: equal windows meet in one shard, whose automaton stays small."""
+    wide = snippets.groupBy("anchor").agg(F.sum(F.size("sought")).alias("n")).where(F.col("n") > ANCHOR_WINDOWS)
     wide = if_small(staged(wide.select("anchor", F.lit(True).alias("wide")), "wide-anchors"))
     own_words = F.split("text", f"{SPACE}+")
 
@@ -200,16 +196,16 @@ def _dealt(snippets: DataFrame, shards: int) -> DataFrame:
         return F.struct(
             start.alias("start"),
             F.array_join(F.slice(own_words, i + 1, WINDOW), " ").alias("text"),
-            F.filter("owned", lambda s: s == start).alias("owned"),
+            F.filter("sought", lambda s: s == start).alias("sought"),
         )
 
     singles = F.transform(F.sequence(F.lit(0), F.size(own_words) - WINDOW), single)
-    parts = F.when(F.col("wide"), singles).otherwise(F.array(F.struct("start", "text", "owned")))
+    parts = F.when(F.col("wide"), singles).otherwise(F.array(F.struct("start", "text", "sought")))
     key = F.when(F.col("wide"), F.xxhash64("part.text")).otherwise(F.xxhash64("anchor"))
     return (
         snippets.join(wide, "anchor", "left")
-        .select("anchor", "wide", "row", F.explode(parts).alias("part"))
-        .select(F.pmod(key, F.lit(shards)).alias("shard"), "row", "part.*")
+        .select("anchor", "wide", "words", F.explode(parts).alias("part"))
+        .select(F.pmod(key, F.lit(shards)).alias("shard"), "words", "part.*")
     )
 
 
@@ -220,18 +216,18 @@ def _letters(code: np.ndarray, known: np.ndarray) -> str:
 
 
 def _locate(tasks: DataFrame) -> DataFrame:
-    """``row, starts`` of confirmed windows, from the snippets ``task, row, start, text, owned``."""
+    """``words, starts`` of sought windows, from the snippets ``task, words, start, text, sought``."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         snippets = pa.Table.from_batches(batches).combine_chunks()
-        phrases = snippets.filter(pc.greater(pc.list_value_length(snippets["owned"]), 0)).combine_chunks()
+        phrases = snippets.filter(pc.greater(pc.list_value_length(snippets["sought"]), 0)).combine_chunks()
         if not phrases.num_rows:
             return
         w = words.words(phrases["text"].chunk(0))
         code = words.hash_words(w)
         known = np.unique(code)
         letters = _letters(code, known)
-        lists = phrases["owned"].chunk(0)
+        lists = phrases["sought"].chunk(0)
         of = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
         own = lists.flatten().to_numpy(zero_copy_only=False)
         automaton = ahocorasick.Automaton()
@@ -248,10 +244,10 @@ def _locate(tasks: DataFrame) -> DataFrame:
             start = hits - WINDOW + 1 - begin[text] + batch["start"].to_numpy()[text]
             cuts = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
             starts = pa.ListArray.from_arrays(pa.array(cuts), pa.array(start.astype(np.int32)))
-            found = pa.RecordBatch.from_arrays([batch["row"], starts], ["row", "starts"])
+            found = pa.RecordBatch.from_arrays([batch["words"], starts], ["words", "starts"])
             yield found.filter(pa.array(np.diff(cuts) > 0))
 
-    return tasks.groupBy("task").applyInArrow(locate, "row struct<anchor: bigint, words: bigint>, starts array<int>")
+    return tasks.groupBy("task").applyInArrow(locate, "words bigint, starts array<int>")
 
 
 def _remove(found: DataFrame) -> DataFrame:
@@ -291,39 +287,45 @@ def find_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text") -
     suspects = anchors.join(repeated, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
     texts = staged(_with_suspects(docs, suspects), "suspect-texts")
     suspect = texts.where("text IS NOT NULL")
-    owned = (
-        _suspect_windows(suspect)
-        .groupBy("window")
-        .agg(F.min(F.struct("id", "row", "start")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .groupBy(F.col("first.row").alias("row"))
-        .agg(F.collect_list("first.start").alias("starts"))
+    snippets = staged(_snippets(suspect), "snippets")
+    different = staged(_different(snippets), "different-snippets")
+    owned = staged(_repeated_windows(different), "repeated-windows")
+    sought = owned.where(F.size("sought") > 0).select("words", "anchor", "sought")
+    shards = -(-(sought.agg(F.sum(F.size("sought"))).first()[0] or 0) // SHARD_WINDOWS) or 1
+    none = F.array().cast("array<int>")
+    # Equal windows have equal anchors, so only snippets with these can hold them.
+    streamed = (
+        different.select("words", "anchor", "text", F.lit(0).alias("start"))
+        .join(sought.select("anchor").distinct(), "anchor", "left_semi")
+        .join(sought.drop("anchor"), "words", "left")
+        .withColumn("sought", F.coalesce("sought", none))
     )
-    owned = staged(owned, "repeated-windows")
-    windows = owned.agg(F.sum(F.size("starts"))).first()[0] or 0
-    shards = -(-windows // SHARD_WINDOWS) or 1
-    snippets = staged(_snippets(suspect, owned), "snippets")
-    dealt = _dealt(staged(_different(snippets), "different-snippets"), shards)
+    dealt = _dealt(staged(streamed, "streamed-snippets"), shards)
     # A shard with many snippets is compiled by several tasks, each streaming some of them.
     parts = staged(
         dealt.groupBy("shard").agg(F.ceil(F.count("*") / STREAMED_SNIPPETS).alias("parts")), "snippet-shards"
     )
     every = F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)
-    one = F.array(F.pmod(F.xxhash64("row"), F.col("parts")))
+    one = F.array(F.pmod(F.xxhash64("words"), F.col("parts")))
     tasks = dealt.join(if_small(parts), "shard").withColumn(
-        "part", F.explode(F.when(F.size("owned") > 0, every).otherwise(one))
+        "part", F.explode(F.when(F.size("sought") > 0, every).otherwise(one))
     )
-    found = _locate(tasks.select(F.struct("shard", "part").alias("task"), "row", "start", "text", "owned"))
-    places = F.array_distinct(F.flatten(F.collect_list("starts"))).alias("places")
-    located = found.groupBy("row").agg(places).select("row.anchor", "row.words", "places")
-    again = F.array_except(F.transform("places", lambda place: place + F.col("start")), F.col("owned"))
+    found = _locate(tasks.select(F.struct("shard", "part").alias("task"), "words", "start", "text", "sought"))
+    located = found.groupBy("words").agg(F.flatten(F.collect_list("starts")).alias("located"))
+    places = F.array_union(F.coalesce("owned", none), F.coalesce("located", none))
+    repeats = owned.select("words", F.struct("row", "start").alias("first"), "owned").join(located, "words", "full")
+    repeats = repeats.select("words", "first", places.alias("places"), F.array_except(places, "owned").alias("again"))
+    is_first = F.struct("row", "start").eqNullSafe(F.col("first"))
+    again = F.transform(F.when(is_first, F.col("again")).otherwise(F.col("places")), lambda at: at + F.col("start"))
     starts = (
-        snippets.select("anchor", "words", "row", "start", "owned")
-        .join(located, ["anchor", "words"])
+        snippets.select("words", "row", "start")
+        .join(repeats, "words")
+        .select("row", again.alias("again"))
+        .where(F.size("again") > 0)
         .groupBy("row")
-        .agg(F.flatten(F.collect_list(again)).alias("starts"))
+        .agg(F.flatten(F.collect_list("again")).alias("starts"))
     )
-    cleaned = _remove(suspect.select("row", "text").join(starts, "row", "left"))
+    cleaned = _remove(suspect.select("row", "text").join(staged(starts, "repeats"), "row", "left"))
     return texts.drop("text", "anchors").join(cleaned, "row", "left").select(
         F.col("id").alias(id),
         "n_words",

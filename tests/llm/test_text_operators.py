@@ -8,6 +8,7 @@ import pathlib
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
@@ -24,6 +25,7 @@ from revscope.llm import (
     near_dedup,
     pii,
     quality,
+    staging,
     substring_dedup,
 )
 from revscope.plans import tables
@@ -108,6 +110,31 @@ def test_repeated_passages_around_a_common_line(spark, monkeypatch):
     assert removed_repeats(docs) == expected
 
 
+def test_repeated_passages_that_repeat_themselves(spark):
+    # Made-up texts: a phrase of three words over and over, copies of it, and one that shares its middle only.
+    loop, tail = "one two three " * 15, " ".join(f"t{k}" for k in range(25))
+    rows = [(3, loop + tail), (1, loop), (2, loop + tail), (5, f"x {tail} y {loop}"), (None, tail[:-4] + " z"), (4, "two " + tail)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = removed_repeats(docs)
+    named = [(-1 if i is None else i, text) for i, text in rows]  # a null id comes first
+    assert {-1 if i is None else i: row for i, row in got.items()} == without_repeats(sorted(named))
+
+
+def test_staged_tables_leave_no_shuffled_rows(spark):
+    store = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return set(re.findall(r"shuffle_\d+_", store.getAllFiles().mkString(" ")))
+
+    before = shuffles()
+    table = staging.staged(spark.range(1000).groupBy(F.col("id") % 100).count(), "counts")
+    for _ in range(50):
+        if shuffles() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffles() <= before and table.count() == 100
+
+
 def test_benchmark_leaks(spark, docs, empty):
     items = spark.createDataFrame([(7, "W5, w6 w7 w8 w9 w10 w11 w12 w13 w14 w15 zz"), (8, "SHORT!"), (9, None)], "item_id int, text string")
     got = {r.doc_id: r.leak for r in decontamination.find_leaks(docs, items).collect()}
