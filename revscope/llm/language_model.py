@@ -24,12 +24,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.llm import words
-from revscope.llm.staging import staged
+from revscope.llm.staging import sent, staged
 from revscope.plans import tables
 
 CLASSES = 32
@@ -132,13 +132,12 @@ def _after_few(count: np.ndarray, word: np.ndarray, model: Model) -> np.ndarray:
     return np.concatenate([start, count[:-1]]) <= FEW
 
 
-def _successors(texts: DataFrame, vocabulary: DataFrame, model: Model) -> DataFrame:
+def _successors(texts: DataFrame, vocabulary: DataFrame, shared: Broadcast[Model]) -> DataFrame:
     """``pair, gain``: what a pair seen in training adds to the probability of its second word.
 
     The gain is the log of its count against that of the second word, which scoring has not
     put in yet where words share a member.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def keys(text: pa.Array) -> list[np.ndarray]:
         word, of_rest, _ = _tokens(text)
@@ -272,7 +271,6 @@ def train_round(texts: DataFrame, model: Model, round: int) -> Model:
     A slot's new weights average what the tasks arrived at, each counted as often as it met
     the slot. The model has a fixed size, and so has what each task hands on.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(model)
     fields = "slots int, met binary, change binary"
     names = ["slots", "met", "change"]
 
@@ -301,7 +299,9 @@ def train_round(texts: DataFrame, model: Model, round: int) -> Model:
         )
 
     weight = model.weight.copy()
-    for row in texts.select("text").mapInArrow(step, fields).groupBy("slots").applyInArrow(add, fields).collect():
+    with sent(texts.sparkSession, model) as shared:
+        changes = texts.select("text").mapInArrow(step, fields).groupBy("slots").applyInArrow(add, fields).collect()
+    for row in changes:
         met = np.frombuffer(row["met"], np.int64)
         change = np.frombuffer(row["change"], float).reshape(-1, CLASSES)
         weight[row["slots"] : row["slots"] + len(met)] += (change / np.maximum(met, 1)[:, None]).astype(np.float32)
@@ -323,10 +323,10 @@ def score_texts(documents: DataFrame, train: Column, id: str = "doc_id", text: s
     vocabulary = staged(count_words(learned), "vocabulary")
     n, kinds = (int(x or 0) for x in vocabulary.agg(F.sum("n"), F.count("*")).first())
     model = untrained(vocabulary)
-    successors = staged(_successors(learned, vocabulary, model), "rare-successors")
+    with sent(docs.sparkSession, model) as known:
+        successors = staged(_successors(learned, vocabulary, known), "rare-successors")
     for k in range(ROUNDS):
         model = train_round(learned, model, k)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     names = ["id", "n_tokens", "n_known", "counts", "model", "rare", "pairs", "alone"]
     kind = docs.schema["id"].dataType.simpleString()
 
@@ -359,9 +359,9 @@ def score_texts(documents: DataFrame, train: Column, id: str = "doc_id", text: s
             )
 
     fields = f"id {kind}, n_tokens bigint, n_known bigint, counts double, model double, rare array<bigint>, pairs array<bigint>, alone array<float>"
-    scored = staged(
-        docs.select("id", "text").mapInArrow(score, fields).withColumn("row", F.monotonically_increasing_id()), "text-scores"
-    )
+    with sent(docs.sparkSession, model) as shared:
+        scores = docs.select("id", "text").mapInArrow(score, fields)
+        scored = staged(scores.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = (
         scored.select("row", F.explode("rare").alias("word"))
         .join(vocabulary.select("word", "n"), "word")

@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from revscope.llm import (
@@ -278,6 +279,13 @@ def test_language_model_counts(spark):
     assert all(r.score < 0 for r in got)
 
 
+def test_language_model_is_dropped_after_use(spark, docs, monkeypatch):
+    sent, send = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: sent.append(send(self, value)) or sent[-1])
+    assert language_model.score_texts(docs, F.lit(True)).count() == len(ROWS)
+    assert sent and not any(shared._jbroadcast.isValid() for shared in sent)
+
+
 def test_language_model_learns_what_follows_rare_words(spark, monkeypatch):
     # 1,500 pairs of made-up words, each as rare as the others; held-out texts keep or break them.
     rows = [(i, " ".join(f"a{k}x b{k}y" for k in range(i % 50, 1500, 50)), True) for i in range(200)]
